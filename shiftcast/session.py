@@ -45,3 +45,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder of this library."""
     return os.path.join(checkpoint_root(spark), "shiftcast", *parts)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers.
+
+    Operators that run Python inside tasks call this once per session; the package is zipped
+    into the shared work folder and added with ``addPyFile``. Nothing happens when the
+    executors can already import it from an installed copy.
+    """
+    if spark.conf.get("spark.shiftcast.shipped", "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_path(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(dir=target), "shiftcast"),
+        "zip",
+        root_dir=os.path.dirname(package_dir),
+        base_dir=os.path.basename(package_dir),
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.shiftcast.shipped", "true")
