@@ -111,3 +111,19 @@ SELECT d.site, d.date,
        (SELECT min(holiday_name) FROM holidays h WHERE h.holiday_date = d.date) AS holiday_name
 FROM d
 """
+
+
+ENCODE_FEATURES_SQL = f"""
+WITH f AS ({CALENDAR_FEATURES_SQL}), h AS ({HOLIDAY_FLAGS_SQL})
+SELECT f.site, f.ts, f.hour, f.month, f.iso_week, CAST(f.weekend AS INTEGER) AS is_weekend,
+       CAST(coalesce(h.is_holiday, false) AS INTEGER) AS is_holiday, CAST(coalesce(h.near_holiday, false) AS INTEGER) AS near_holiday,
+       CAST(f.peak AS INTEGER) AS peak,
+       CAST(f.weekday = 'Monday' AS INTEGER) AS wd_mon, CAST(f.weekday = 'Tuesday' AS INTEGER) AS wd_tue,
+       CAST(f.weekday = 'Wednesday' AS INTEGER) AS wd_wed, CAST(f.weekday = 'Thursday' AS INTEGER) AS wd_thu,
+       CAST(f.weekday = 'Friday' AS INTEGER) AS wd_fri, CAST(f.weekday = 'Saturday' AS INTEGER) AS wd_sat,
+       CAST(f.weekday = 'Sunday' AS INTEGER) AS wd_sun,
+       CAST(f.season = 'Winter' AS INTEGER) AS s_winter, CAST(f.season = 'Spring' AS INTEGER) AS s_spring,
+       CAST(f.season = 'Summer' AS INTEGER) AS s_summer, CAST(f.season = 'Fall' AS INTEGER) AS s_fall,
+       f.workable AS label
+FROM f LEFT JOIN h ON h.site = f.site AND h.date = f.date
+"""
