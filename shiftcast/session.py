@@ -8,10 +8,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with adaptive execution and UTC, for tests and single-machine runs."""
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with adaptive execution and UTC, for tests and single-machine runs.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``; a private folder is used when none is given.
+    """
+    checkpoint_dir = checkpoint_dir or tempfile.mkdtemp(prefix="shiftcast-")
     return (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.checkpoint.dir", checkpoint_dir)
         .appName("shiftcast")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -33,13 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     never loses them. Only when the session names none (a local run) is a private folder
     created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="shiftcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -57,6 +61,7 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.shiftcast.shipped", "false") == "true":
         return
+    checkpoint_root(spark)
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))

@@ -176,3 +176,94 @@ def curve(parsed: DataFrame, name: str) -> DataFrame:
 def first_per_time(entries: DataFrame) -> DataFrame:
     """One entry per ``ts``: the first in array order."""
     return entries.groupBy("doc_id", "site", "ts").agg(F.min_by("value", "pos").alias("value"), F.min("pos").alias("pos"))
+
+
+# Publishing ---------------------------------------------------------------------------------
+
+
+def curve_entries(curve: DataFrame) -> DataFrame:
+    """``(site, ts, value)`` rows gathered into one time-ordered array of ``{Time, value}`` per site.
+
+    A curve is at most a few dozen hours per site, so the array is bounded.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("ts", "value")))
+    entries = F.transform(
+        ordered, lambda e: F.struct(F.date_format(e["ts"], "yyyy-MM-dd'T'HH:00").alias("Time"), e["value"].alias("value"))
+    )
+    return curve.groupBy("site").agg(entries.alias("entries"))
+
+
+def assemble_snapshots(
+    sites: DataFrame,
+    curves: dict[str, DataFrame],
+    targets: DataFrame,
+    ledger: DataFrame,
+    history: DataFrame,
+    as_of: datetime,
+) -> DataFrame:
+    """One nested document per site for the run slot of ``as_of``.
+
+    ``curves`` holds ``nowcast``, ``baseline``, ``prior_year``, ``actuals``, ``next_day``,
+    ``next_prior_year`` and ``extended`` as ``(site, ts, value)``; ``ledger`` is the day's long
+    ledger ``(site, hour, metric, value)``; ``history`` is one row per site with a ``history``
+    struct. A missing curve becomes an empty array.
+    """
+    frame = sites.select("site").distinct()
+    for name, curve in curves.items():
+        frame = frame.join(curve_entries(curve).withColumnRenamed("entries", name), "site", "left")
+    hours = ledger.select("site", "hour").distinct().groupBy("site").agg(F.sort_array(F.collect_list("hour")).alias("hours"))
+    per_metric = ledger.groupBy("site", "metric").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("hour", "value"))), lambda e: e["value"]).alias("values")
+    )
+    metrics = per_metric.groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("metric", "values"))).alias("metrics"))
+    frame = (
+        frame.join(targets.select("site", "target"), "site", "left")
+        .join(hours, "site", "left")
+        .join(metrics, "site", "left")
+        .join(history, "site", "left")
+    )
+
+    def arr(name: str):
+        return F.coalesce(F.col(name), F.array())
+
+    today = as_of.date()
+    tomorrow = today + timedelta(days=1)
+    body = F.struct(
+        F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).alias("time"),
+        F.struct(
+            F.lit(today.isoformat()).alias("date"),
+            F.col("target").alias("target"),
+            arr("nowcast").alias("nowcast"),
+            arr("baseline").alias("baseline"),
+            arr("prior_year").alias("prior_year"),
+            arr("actuals").alias("actuals"),
+        ).alias("current_day"),
+        F.struct(
+            F.lit(tomorrow.isoformat()).alias("date"),
+            arr("next_day").alias("forecast"),
+            arr("next_prior_year").alias("prior_year"),
+        ).alias("next_day"),
+        arr("extended").alias("extended"),
+        F.struct(
+            F.transform(F.coalesce("hours", F.array().cast("array<int>")), lambda h: F.format_string("%02d:00", h)).alias("time_points"),
+            F.col("metrics").alias("metrics"),
+        ).alias("ledger"),
+        F.col("history").alias("history"),
+    )
+    return frame.select(
+        "site",
+        F.lit(today).alias("run_date"),
+        F.lit(as_of.hour).alias("run_hour"),
+        ntz_lit(as_of).alias("stored_at"),
+        F.to_json(body).alias("body"),
+    )
+
+
+def write_snapshots(snapshots: DataFrame, path: str) -> None:
+    """Store documents under their run date and hour; rerunning a slot replaces that slot only."""
+    (
+        snapshots.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date", "run_hour")
+        .parquet(path)
+    )

@@ -15,12 +15,8 @@ from shiftcast.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, shuffle_partitions=8)
+    session = local_session(4, shuffle_partitions=8, checkpoint_dir=tempfile.mkdtemp(prefix="shiftcast-tests-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shiftcast-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
