@@ -9,10 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from shiftcast.functions import ntz_lit
 
 
+# Columns of a delivered readings file.
+RAW_READINGS_SCHEMA = StructType(
+    [
+        StructField("reading_id", LongType()),
+        StructField("site", StringType()),
+        StructField("ts", TimestampNTZType()),
+        StructField("workable", DoubleType()),
+        StructField("loaded_at", TimestampNTZType()),
+        StructField("source_file", StringType()),
+    ]
+)
+
+
 def usable(col: str = "workable"):
     """The value is present and a number."""
     return F.col(col).isNotNull() & ~F.isnan(F.col(col))

@@ -34,8 +34,7 @@ from pyspark.sql.types import (
 
 from shiftcast.operators.trends import block_volumes
 from shiftcast.session import ship_package, work_path
-from shiftcast.sources.readings import clean_readings, usable
-from shiftcast.sources.tables import read_table
+from shiftcast.sources.readings import RAW_READINGS_SCHEMA, clean_readings, usable
 from shiftcast.streaming.tables import readings_source, upsert_by_date
 
 CLEAN_SCHEMA = StructType(
@@ -50,10 +49,6 @@ CLEAN_SCHEMA = StructType(
 )
 
 
-def _raw_schema(spark: SparkSession, root: str):
-    return read_table(spark, root, "readings").schema
-
-
 def _run(query_writer, checkpoint: str, available_now: bool):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -92,7 +87,7 @@ def stream_clean_readings(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_by_date(_clean_batch(batch), table, _latest_wins)
 
-    source = readings_source(spark, root, _raw_schema(spark, root), max_files)
+    source = readings_source(spark, root, RAW_READINGS_SCHEMA, max_files)
     _run(source.writeStream.foreachBatch(upsert), f"{out}/checkpoint", available_now)
     return spark.read.schema(CLEAN_SCHEMA).parquet(table).select(*CLEAN_SCHEMA.fieldNames())
 
@@ -160,7 +155,7 @@ def stream_increments(
     ship_package(spark)
     out = out or work_path(spark, "stream_increments")
     table = f"{out}/table"
-    source = readings_source(spark, root, _raw_schema(spark, root), max_files)
+    source = readings_source(spark, root, RAW_READINGS_SCHEMA, max_files)
     keyed = (
         source.where(usable())
         .select("site", "ts", "reading_id", "workable", F.to_date("ts").alias("date"))
@@ -241,7 +236,7 @@ def stream_block_volumes(
         )
         upsert_by_date(volumes, volumes_path, _replace_days)
 
-    source = readings_source(spark, root, _raw_schema(spark, root), max_files)
+    source = readings_source(spark, root, RAW_READINGS_SCHEMA, max_files)
     _run(source.writeStream.foreachBatch(upsert), f"{out}/checkpoint", available_now)
     return spark.read.schema(VOLUME_SCHEMA).parquet(volumes_path).select(
         "site", "date", F.col("block").cast("int").alias("block"), "volume"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftcast.plans.common import RUN_AS_OF
 from shiftcast.plans.run_jobs import publish_snapshots
 from shiftcast.session import work_path
-from shiftcast.sources.tables import read_table
+from shiftcast.sources.readings import RAW_READINGS_SCHEMA
 from shiftcast.streaming.readings import _run
 from shiftcast.streaming.tables import existing, readings_source
 
@@ -49,6 +49,6 @@ def stream_refresh(
         built = publish_snapshots(spark, root, as_of, out=f"{staging}/{batch_id}")
         merge_slot(built.join(touched, "site", "left_semi"), store)
 
-    source = readings_source(spark, root, read_table(spark, root, "readings").schema)
+    source = readings_source(spark, root, RAW_READINGS_SCHEMA)
     _run(source.writeStream.foreachBatch(refresh), f"{out}/checkpoint", available_now)
     return spark.read.parquet(store).select("site", "run_date", "run_hour", "stored_at", "body")
