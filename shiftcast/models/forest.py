@@ -2,6 +2,14 @@
 
 Labels are divided by each site's mean daily total, so one forest learns the shape of a day
 for every site at once; predictions are scaled back per site. MLlib distributes the training.
+
+Every feature is a calendar feature, so the distinct feature vectors are bounded by the calendar
+(at most 24 a day of history), not by the number of readings or sites. Training rows are first
+reduced, with map-side partial aggregation, to one row per distinct vector carrying the mean
+label and the row count as its weight. Variance-impurity gains and leaf means computed from
+(weight, weighted sum) equal those of the raw rows, so every split candidate is scored exactly
+as on the raw rows; only the bootstrap differs, drawing whole calendar vectors instead of single
+readings. The forest then trains on thousands of rows whatever the data size.
 """
 
 from __future__ import annotations
@@ -33,13 +41,22 @@ def site_scale(days: DataFrame) -> DataFrame:
     )
 
 
+def weighted_training_rows(encoded: DataFrame, scales: DataFrame) -> DataFrame:
+    """One row per distinct feature vector: mean scaled label ``target`` and row count ``weight``."""
+    scaled = encoded.join(scales, "site").withColumn("target", F.col("label") / F.col("scale"))
+    return scaled.groupBy(*FEATURES).agg(
+        F.avg("target").alias("target"), F.count(F.lit(1)).cast("double").alias("weight")
+    )
+
+
 def fit_forest(encoded: DataFrame, scales: DataFrame, spec: ForestSpec = ForestSpec()) -> PipelineModel:
     """Train on ``encoded`` rows (the features and ``label``), labels divided by the site scale."""
-    train = encoded.join(scales, "site").withColumn("target", F.col("label") / F.col("scale"))
+    train = weighted_training_rows(encoded, scales)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="target",
+        weightCol="weight",
         numTrees=spec.trees,
         maxDepth=spec.max_depth,
         maxBins=spec.max_bins,

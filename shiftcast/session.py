@@ -55,20 +55,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors' Python workers.
 
-    Operators that run Python inside tasks call this once per session; the package is zipped
-    into the shared work folder and added with ``addPyFile``. Nothing happens when the
-    executors can already import it from an installed copy.
+    Operators that run Python inside tasks call this once per session. The package is zipped on
+    the driver and handed to ``addPyFile``, which serves it to every executor, as ``--py-files``
+    would at submit time; the zip is not data and is never read from a shared folder.
     """
     if spark.conf.get("spark.shiftcast.shipped", "false") == "true":
         return
-    checkpoint_root(spark)
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(
-        os.path.join(tempfile.mkdtemp(dir=target), "shiftcast"),
+        os.path.join(tempfile.mkdtemp(prefix="shiftcast-pyfiles-"), "shiftcast"),
         "zip",
         root_dir=os.path.dirname(package_dir),
         base_dir=os.path.basename(package_dir),

@@ -104,3 +104,33 @@ def test_backtest_scores_every_forecaster(spark, sf0001):
     forecasters = {r["forecaster"] for r in scores.select("forecaster").distinct().collect()}
     assert forecasters == {"calendar", "week_ago", "autoregression"}
     assert scores.where((F.col("pairs") <= 0) | (F.col("mae") < 0)).count() == 0
+
+
+def test_weighted_vectors_grow_the_same_tree_as_raw_rows(spark):
+    """A single unbootstrapped tree on one weighted row per feature vector equals the tree on raw rows."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    from shiftcast.models.forest import weighted_training_rows
+    from shiftcast.operators.calendar import FEATURES
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(600):
+        hour, month = int(rng.integers(0, 6)), int(rng.integers(1, 4))
+        flags = [int(v) for v in rng.integers(0, 2, 2)] + [0] * (len(FEATURES) - 4)
+        label = hour * 10.0 + month + 5.0 * flags[0] + float(rng.normal(0, 3))
+        rows.append(("S" + str(i % 3), hour, month, *flags, label))
+    schema = "site string, " + ", ".join(f"{f} int" for f in FEATURES) + ", label double"
+    encoded = spark.createDataFrame(rows, schema)
+    scales = spark.createDataFrame([("S0", 1.0), ("S1", 1.0), ("S2", 1.0)], "site string, scale double")
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    raw = assembler.transform(encoded.withColumnRenamed("label", "target"))
+    reduced_rows = weighted_training_rows(encoded, scales)
+    assert reduced_rows.count() <= 72
+    weighted = assembler.transform(reduced_rows)
+    plain = DecisionTreeRegressor(labelCol="target", maxDepth=6, maxBins=64).fit(raw)
+    reduced = DecisionTreeRegressor(labelCol="target", weightCol="weight", maxDepth=6, maxBins=64).fit(weighted)
+    a = [r["prediction"] for r in plain.transform(raw).orderBy(*FEATURES).collect()]
+    b = [r["prediction"] for r in reduced.transform(raw).orderBy(*FEATURES).collect()]
+    assert np.allclose(a, b, rtol=1e-9, atol=1e-9)
