@@ -25,6 +25,7 @@ from pyspark.sql.types import (
     ArrayType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -42,7 +43,7 @@ CLEAN_SCHEMA = StructType(
         StructField("site", StringType()),
         StructField("ts", TimestampNTZType()),
         StructField("date", DateType()),
-        StructField("hour", LongType()),
+        StructField("hour", IntegerType()),
         StructField("workable", DoubleType()),
         StructField("reading_id", LongType()),
     ]
@@ -65,7 +66,7 @@ def _clean_batch(batch: DataFrame) -> DataFrame:
     return (
         clean_readings(batch)
         .withColumn("date", F.to_date("ts"))
-        .withColumn("hour", F.hour("ts").cast("long"))
+        .withColumn("hour", F.hour("ts"))
         .select(*CLEAN_SCHEMA.fieldNames())
     )
 
