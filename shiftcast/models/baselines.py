@@ -116,24 +116,44 @@ def calendar_baseline(hourly: DataFrame, days: list[date], origin: datetime) ->
     )
 
 
+def _calendar_sums(history: DataFrame, keys: list[str], part: str) -> DataFrame:
+    """``(keys, part, hour, total, n)``: sum and count of increments per calendar cell."""
+    cell = weekday_name("hour_ts") if part == "weekday" else F.month("hour_ts")
+    return history.groupBy(*keys, cell.alias(part), F.hour("hour_ts").alias("hour")).agg(
+        F.sum("increment").alias("total"), F.count("increment").alias("n")
+    )
+
+
 def rolling_origin_baseline(hourly: DataFrame, origins: list[date]) -> DataFrame:
     """The calendar baseline re-fitted at each origin date ``D`` on history before ``D`` and
     used to forecast ``D`` itself; ``(site, origin, ts, y)``.
 
-    Each history row is copied once to every later origin, so the work grows with the number of
-    origins, not with their square; all origins are fitted in one aggregation.
+    Averages are sums over counts, so the history before the first origin is aggregated once
+    per calendar cell and only those sums (sites x 168 or 288 cells) are copied to every origin;
+    just the hours between the first and the last origin are copied to each later origin.
+    The work is one pass over the history plus a few days, whatever the number of origins.
     """
+    first_start = datetime(origins[0].year, origins[0].month, origins[0].day)
     last_end = datetime(origins[-1].year, origins[-1].month, origins[-1].day)
-    history = hourly.where(F.col("hour_ts") < ntz_lit(last_end))
     origin_list = F.array(*[F.lit(d) for d in origins])
-    expanded = history.select(
-        "site",
-        "hour_ts",
-        "increment",
-        F.explode(F.filter(origin_list, lambda d: d > F.to_date("hour_ts"))).alias("origin"),
-    )
-    weekday_avg, month_avg = _calendar_means(expanded, ["site", "origin"])
-    sites = expanded.select("site", "origin").distinct()
+    early = hourly.where(F.col("hour_ts") < ntz_lit(first_start))
+    recent = hourly.where((F.col("hour_ts") >= ntz_lit(first_start)) & (F.col("hour_ts") < ntz_lit(last_end))).select(
+        "site", "hour_ts", "increment", F.explode(F.filter(origin_list, lambda d: d > F.to_date("hour_ts"))).alias("origin")
+    )
+
+    def means(part: str) -> DataFrame:
+        before = _calendar_sums(early, ["site"], part).withColumn("origin", F.explode(origin_list))
+        inside = _calendar_sums(recent, ["site", "origin"], part)
+        return (
+            before.unionByName(inside)
+            .groupBy("site", "origin", part, "hour")
+            .agg((F.sum("total") / F.sum("n")).alias(f"{part}_avg"))
+        )
+
+    weekday_avg, month_avg = means("weekday"), means("month")
+    sites = early.select("site").distinct().select("site", F.explode(origin_list).alias("origin")).unionByName(
+        recent.select("site", "origin")
+    ).distinct()
     grid = sites.select(
         "site", "origin", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
     ).select(

@@ -44,16 +44,16 @@ def curve_increments(clean: DataFrame) -> DataFrame:
     )
 
 
-def site_hour_grid(readings: DataFrame) -> DataFrame:
-    """Every whole hour from each site's first reading hour to its last, as ``(site, hour_ts)``."""
-    span = readings.groupBy("site").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
+def site_hour_grid(hourly: DataFrame) -> DataFrame:
+    """Every whole hour from each site's first hour to its last, as ``(site, hour_ts)``.
+
+    ``hourly`` is already reduced to ``(site, hour_ts)`` rows, so the span is taken from the
+    same aggregation the series joins, and the feed is read once.
+    """
+    span = hourly.groupBy("site").agg(F.min("hour_ts").alias("first_hour"), F.max("hour_ts").alias("last_hour"))
     return span.select(
         "site",
-        F.explode(
-            F.sequence(hour_floor("first_ts"), hour_floor("last_ts"), F.expr("INTERVAL 1 HOUR"))
-        ).alias("hour_ts"),
+        F.explode(F.sequence("first_hour", "last_hour", F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"),
     )
 
 
@@ -66,7 +66,7 @@ def resample_increments(increments: DataFrame) -> DataFrame:
         F.sum("increment").alias("increment")
     )
     return (
-        site_hour_grid(increments)
+        site_hour_grid(hourly)
         .join(hourly, ["site", "hour_ts"], "left")
         .select("site", "hour_ts", F.coalesce("increment", F.lit(0.0)).alias("increment"))
     )
@@ -82,7 +82,7 @@ def resample_levels(clean: DataFrame) -> DataFrame:
     )
     fill = Window.partitionBy("site").orderBy("hour_ts").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        site_hour_grid(clean)
+        site_hour_grid(hourly)
         .join(hourly, ["site", "hour_ts"], "left")
         .select(
             "site",

@@ -17,11 +17,14 @@ from shiftcast.operators import calendar as C
 from shiftcast.operators import increments as I
 from shiftcast.operators import trends as T
 from shiftcast.plans.common import RUN_AS_OF, clean, today
+from shiftcast.session import materialize
 from shiftcast.sources.tables import read_table
 
 
 def hourly_increments(spark: SparkSession, root: str) -> DataFrame:
-    return I.resample_increments(I.counter_increments(clean(spark, root)))
+    """The hourly increment series of every site, stored once per job: fits, baselines and scores
+    all read it in several branches."""
+    return materialize(I.resample_increments(I.counter_increments(clean(spark, root))))
 
 
 def calendar_baseline(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
@@ -47,6 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Store ``frame`` in the shared checkpoint folder and continue from the stored copy.
+
+    Used for small derived tables that several branches of one job read (the hourly series),
+    so the feed behind them is read once and a lost executor never replays the whole lineage.
+    """
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder of this library."""
     return os.path.join(checkpoint_root(spark), "shiftcast", *parts)
