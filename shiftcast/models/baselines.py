@@ -38,7 +38,9 @@ def week_ago_increments(raw: DataFrame, clean: DataFrame, day: date, lag_days: i
     """
     source_day = day - timedelta(days=lag_days)
     start, end = _day_bounds(source_day)
-    span = raw.where(usable()).groupBy("site").agg(
+    # The explicit non-null site keeps this span's plan identical wherever it is used, so a job
+    # that needs several days shares one scan of the history.
+    span = raw.where(usable() & F.col("site").isNotNull()).groupBy("site").agg(
         hour_floor(F.min("ts")).alias("first_hour"), hour_floor(F.max("ts")).alias("last_hour")
     )
     covering = span.where((F.col("first_hour") < ntz_lit(end)) & (F.col("last_hour") >= ntz_lit(start)))
