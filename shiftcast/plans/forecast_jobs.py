@@ -36,7 +36,7 @@ def scaling_audit(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, o
     """The scale factors chosen for each site; appended to an audit table when ``out`` is given."""
     audit = S.scaling_audit(IN.targets_for(spark, root, as_of), IN.latest_plan(spark, root), today(as_of).date())
     if out:
-        audit.write.mode("append").partitionBy("run_date").parquet(out)
+        audit.hint("rebalance", "run_date").write.mode("append").partitionBy("run_date").parquet(out)
     return audit
 
 

@@ -24,7 +24,7 @@ def ingest_ledger(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """
     out = out or work_path(spark, "ledger")
     cells = read_table(spark, root, "ledger_cells")
-    L.ledger_long(cells).write.mode("overwrite").partitionBy("ledger_date").parquet(f"{out}/long")
+    L.ledger_long(cells).hint("rebalance", "ledger_date").write.mode("overwrite").partitionBy("ledger_date").parquet(f"{out}/long")
     L.superseded_deliveries(cells).write.mode("overwrite").parquet(f"{out}/superseded")
     return spark.read.parquet(f"{out}/long").select("site", "ledger_date", "hour", "metric", "value", "raw_blank")
 

@@ -59,7 +59,7 @@ def headcount_plan(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF,
     """Headcount per site, period, line and station; written partitioned by site and period."""
     out = out or work_path(spark, "headcount")
     plan = _stations(spark, root, as_of).select("site", "period", "line", "station", "volume", "heads")
-    plan.write.mode("overwrite").partitionBy("site", "period").parquet(out)
+    plan.hint("rebalance", "site", "period").write.mode("overwrite").partitionBy("site", "period").parquet(out)
     return spark.read.parquet(out).select("site", "period", "line", "station", "volume", "heads")
 
 

@@ -262,7 +262,8 @@ def assemble_snapshots(
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
     """Store documents under their run date and hour; rerunning a slot replaces that slot only."""
     (
-        snapshots.write.mode("overwrite")
+        snapshots.hint("rebalance", "run_date", "run_hour")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", "run_hour")
         .parquet(path)

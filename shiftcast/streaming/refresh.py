@@ -29,7 +29,8 @@ def merge_slot(fresh: DataFrame, path: str) -> None:
     )
     merged = kept.unionByName(fresh).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "run_date", "run_hour")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", "run_hour")
         .parquet(path)

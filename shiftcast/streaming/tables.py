@@ -35,7 +35,8 @@ def upsert_by_date(
     stored_touched = stored.join(touched, "date", "left_semi").select(*batch.columns)
     merged = merge(stored_touched, batch).select(*batch.columns).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(path)
