@@ -23,16 +23,14 @@ PACK_STATIONS = ["pack_a", "pack_b", "pack_c"]
 def effective_rates(card: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site, every default ``(department, station)`` with the site's latest valid override.
 
-    The defaults are the network card, a handful of rows; they are gathered into one row and
-    attached to every site, so each site is handled on its own and the site list is never
-    collected or broadcast.
+    The defaults are the network card, a fixed handful of rows. They are gathered by a scalar
+    subquery into one array value that every site row carries, so there is no join between
+    sites and defaults, and each site is handled on its own.
     """
-    defaults = card.where(F.col("site").isNull())
-    default_row = defaults.agg(
-        F.collect_list(F.struct("department", "station", "share", "rate")).alias("defaults")
-    )
-    per_site = sites.select("site").join(F.broadcast(default_row), how="cross")
-    grid = per_site.select("site", F.inline("defaults"))
+    defaults = card.where(F.col("site").isNull()).agg(
+        F.collect_list(F.struct("department", "station", "share", "rate"))
+    ).scalar()
+    grid = sites.select("site", F.inline(defaults))
     overrides = (
         card.where(F.col("site").isNotNull())
         .groupBy("site", "department", "station")
