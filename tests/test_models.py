@@ -134,3 +134,21 @@ def test_weighted_vectors_grow_the_same_tree_as_raw_rows(spark):
     a = [r["prediction"] for r in plain.transform(raw).orderBy(*FEATURES).collect()]
     b = [r["prediction"] for r in reduced.transform(raw).orderBy(*FEATURES).collect()]
     assert np.allclose(a, b, rtol=1e-9, atol=1e-9)
+
+
+def test_spark_design_matches_fitted_design(spark):
+    """Scoring builds the design row in Spark; it must equal the matrix the fit used."""
+    import pandas as pd
+
+    t0 = datetime(2023, 1, 1, 0, 0)
+    stamps = [datetime(2023, 1, 1, 5, 0), datetime(2023, 6, 3, 13, 0), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 15, 23, 0)]
+    span = 10_000.0
+    frame = spark.createDataFrame([(t0, ts) for ts in stamps], "t0 timestamp_ntz, ts timestamp_ntz")
+    hours = F.expr("timestampdiff(SECOND, t0, ts)") / F.lit(3600.0)
+    how = F.weekday("ts") * 24 + F.hour("ts") + F.minute("ts") / F.lit(60.0)
+    for spec in (SE.INCREMENT_MODEL, SE.LEVEL_MODEL):
+        got = frame.select(F.array(*SE.design_columns(hours, F.lit(span), how, spec)).alias("x")).collect()
+        series = pd.Series(pd.to_datetime(stamps))
+        h = ((series - pd.Timestamp(t0)).dt.total_seconds() / 3600.0).to_numpy()
+        want = SE.design(h, span, SE._hour_of_week(series), spec)
+        assert np.allclose(np.array([r["x"] for r in got]), want, rtol=1e-12, atol=1e-12)
