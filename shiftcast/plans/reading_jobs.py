@@ -47,8 +47,9 @@ def ingest_readings(spark: SparkSession, root: str, out: str | None = None) -> D
     cleaned = R.with_day_parts(R.clean_readings(raw)).select("site", "ts", "date", "hour", "workable", "reading_id")
     cleaned.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(f"{out}/clean")
     R.rejected_readings(read_table(spark, root, "readings")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    R.reading_counts(raw).write.mode("overwrite").parquet(f"{out}/counts")
-    return spark.read.parquet(f"{out}/clean").select("site", "ts", "date", "hour", "workable", "reading_id")
+    stored = spark.read.parquet(f"{out}/clean").select("site", "ts", "date", "hour", "workable", "reading_id")
+    R.reading_counts(raw, stored).write.mode("overwrite").parquet(f"{out}/counts")
+    return stored
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:

@@ -72,20 +72,24 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def reading_counts(raw: DataFrame) -> DataFrame:
-    """Per site: input rows, rejected rows and duplicate rows (re-sent or copied usable rows)."""
-    per_key = (
-        raw.groupBy("site", "ts")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(~usable()).alias("rejected"),
-            F.count_if(usable()).alias("usable_rows"),
-        )
+def reading_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per site: input rows, rejected rows and duplicate rows (re-sent or copied usable rows).
+
+    Duplicates are usable rows beyond the first of each ``(site, ts)``, i.e. usable rows minus
+    clean rows. Both sides are per-site counts with map-side partial aggregation, so the raw
+    feed is not shuffled again by ``(site, ts)``; ``clean`` is the table already written.
+    """
+    per_site = raw.groupBy("site").agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if(~usable()).alias("rejected_rows"),
+        F.count_if(usable()).alias("usable_rows"),
     )
-    return per_key.groupBy("site").agg(
-        F.sum("rows").alias("input_rows"),
-        F.sum("rejected").alias("rejected_rows"),
-        F.sum(F.greatest(F.col("usable_rows") - 1, F.lit(0))).alias("duplicate_rows"),
+    kept = clean.groupBy("site").agg(F.count(F.lit(1)).alias("clean_rows"))
+    return per_site.join(kept, "site", "left").select(
+        "site",
+        "input_rows",
+        "rejected_rows",
+        (F.col("usable_rows") - F.coalesce("clean_rows", F.lit(0))).alias("duplicate_rows"),
     )
 
 

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from shiftcast.plans import forecast_jobs, ledger_jobs, reading_jobs, shift_jobs, snapshot_jobs, trend_jobs
+from shiftcast.plans import forecast_jobs, ledger_jobs, reading_jobs, shift_jobs, snapshot_jobs, staffing_jobs, trend_jobs
 
 
 def _plan(frame) -> str:
@@ -27,6 +27,8 @@ JOBS = [
     forecast_jobs.weighted_nowcast,
     snapshot_jobs.comparison_curves,
     shift_jobs.shift_labour_plan,
+    staffing_jobs.effective_rates,
+    staffing_jobs.pick_headcount,
 ]
 
 
@@ -46,3 +48,29 @@ def test_lookback_filter_reaches_the_scan(spark, sf0001):
 def test_projection_is_pruned(spark, sf0001):
     plan = _plan(reading_jobs.clean_readings(spark, sf0001))
     assert "loaded_at" not in plan.split("ReadSchema:")[1].splitlines()[0]
+
+
+def test_ingest_counts_equal_a_per_key_count(spark, data_root, tmp_path):
+    """Counts from per-site totals equal counting every (site, ts) key, on tables with copies and nulls."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from shiftcast.sources.readings import usable
+
+    root = os.path.join(data_root, "odd")
+    out = str(tmp_path / "ingest")
+    reading_jobs.ingest_readings(spark, root, out=out)
+    got = {r["site"]: (r["input_rows"], r["rejected_rows"], r["duplicate_rows"]) for r in spark.read.parquet(f"{out}/counts").collect()}
+    raw = spark.read.parquet(os.path.join(root, "readings.parquet"))
+    per_key = raw.groupBy("site", "ts").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~usable()).alias("bad"), F.count_if(usable()).alias("good")
+    )
+    want = {
+        r["site"]: (r["i"], r["r"], r["d"])
+        for r in per_key.groupBy("site").agg(
+            F.sum("rows").alias("i"), F.sum("bad").alias("r"), F.sum(F.greatest(F.col("good") - 1, F.lit(0))).alias("d")
+        ).collect()
+    }
+    assert got == want
+    assert sum(v[2] for v in got.values()) > 0
