@@ -4,6 +4,7 @@
 * ``week_ago_levels``: the counter level of the same hour one week earlier.
 * ``calendar_baseline``: mean of the (weekday, hour) and (month, hour) averages of history.
 * ``seasonal_autoregression``: each hour regressed on the same hour a day earlier.
+* ``rolling_origin_autoregression``: the same regression re-fitted at many origins at once.
 """
 
 from __future__ import annotations
@@ -221,3 +222,65 @@ def seasonal_autoregression(hourly: DataFrame, origin: datetime, min_pairs: int
         "slope",
         "intercept",
     ).select("site", "ts", "slope", "intercept", "y")
+
+
+def rolling_origin_autoregression(hourly: DataFrame, origins: list[date], min_pairs: int = 48) -> DataFrame:
+    """``seasonal_autoregression`` fitted at each origin ``D`` on history before ``D`` and used to
+    forecast ``D`` itself; ``(site, origin, ts, y)``.
+
+    Least squares needs only ``n, sum x, sum z, sum x^2, sum xz``. Pairs before the first origin
+    are summed once per site and those five numbers copied to every origin; only pairs between
+    the first and the last origin are copied to each later origin. One join and one aggregation
+    serve all origins. ``x`` counts as constant when its spread is below 1e-12 of its mean
+    square, where the sums can no longer tell a slope.
+    """
+    first_start = datetime(origins[0].year, origins[0].month, origins[0].day)
+    last_end = datetime(origins[-1].year, origins[-1].month, origins[-1].day)
+    origin_list = F.array(*[F.lit(d) for d in origins])
+    history = hourly.where(F.col("hour_ts") < ntz_lit(last_end)).select("site", "hour_ts", "increment")
+    earlier = history.select(
+        "site", (F.col("hour_ts") + F.expr("INTERVAL 24 HOURS")).alias("hour_ts"), F.col("increment").alias("x")
+    )
+    pairs = history.join(earlier, ["site", "hour_ts"]).select("site", "hour_ts", "x", F.col("increment").alias("z"))
+
+    def sums():
+        return [
+            F.count(F.lit(1)).alias("n"),
+            F.sum("x").alias("sx"),
+            F.sum("z").alias("sz"),
+            F.sum(F.col("x") * F.col("x")).alias("sxx"),
+            F.sum(F.col("x") * F.col("z")).alias("sxz"),
+        ]
+
+    before = (
+        pairs.where(F.col("hour_ts") < ntz_lit(first_start))
+        .groupBy("site")
+        .agg(*sums())
+        .withColumn("origin", F.explode(origin_list))
+    )
+    inside = (
+        pairs.where(F.col("hour_ts") >= ntz_lit(first_start))
+        .withColumn("origin", F.explode(F.filter(origin_list, lambda d: d > F.to_date("hour_ts"))))
+        .groupBy("site", "origin")
+        .agg(*sums())
+    )
+    totals = before.unionByName(inside).groupBy("site", "origin").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sz", "sxx", "sxz")]
+    )
+    n, sx, sz, sxx, sxz = (F.col(c) for c in ("n", "sx", "sz", "sxx", "sxz"))
+    spread = n * sxx - sx * sx
+    flat = spread <= F.lit(1e-12) * n * sxx
+    slope = F.when(flat, F.lit(0.0)).otherwise((n * sxz - sx * sz) / spread)
+    coef = totals.where(n >= min_pairs).select(
+        "site", "origin", slope.alias("slope"), F.when(flat, sz / n).otherwise((sz - slope * sx) / n).alias("intercept")
+    )
+    last_days = history.where(F.col("hour_ts") >= ntz_lit(first_start - timedelta(days=1))).select(
+        "site", F.date_add(F.to_date("hour_ts"), 1).alias("origin"), F.hour("hour_ts").alias("hour"), F.col("increment").alias("x")
+    )
+    grid = coef.select("site", "origin", "slope", "intercept", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return grid.join(last_days, ["site", "origin", "hour"], "left").select(
+        "site",
+        "origin",
+        at_hour(F.col("origin"), F.col("hour")).alias("ts"),
+        (F.col("intercept") + F.col("slope") * F.coalesce("x", F.lit(0.0))).alias("y"),
+    )

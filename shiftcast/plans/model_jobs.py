@@ -64,12 +64,9 @@ def backtest_forecasts(spark: SparkSession, root: str, as_of: datetime = RUN_AS_
         F.col("increment").alias("y"),
         F.lit("week_ago").alias("forecaster"),
     )
-    autoreg = None
-    for origin in origins:
-        at = datetime(origin.year, origin.month, origin.day)
-        one = BL.seasonal_autoregression(hourly, at).where(F.to_date("ts") == F.lit(origin))
-        one = one.select("site", "ts", "y", F.lit("autoregression").alias("forecaster"))
-        autoreg = one if autoreg is None else autoreg.unionByName(one)
+    autoreg = BL.rolling_origin_autoregression(hourly, origins).select(
+        "site", "ts", "y", F.lit("autoregression").alias("forecaster")
+    )
     forecasts = calendar.unionByName(week_ago).unionByName(autoreg)
     return error_scores(forecasts.join(actual, ["site", "ts"]), ["site", "forecaster"])
 

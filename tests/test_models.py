@@ -152,3 +152,24 @@ def test_spark_design_matches_fitted_design(spark):
         h = ((series - pd.Timestamp(t0)).dt.total_seconds() / 3600.0).to_numpy()
         want = SE.design(h, span, SE._hour_of_week(series), spec)
         assert np.allclose(np.array([r["x"] for r in got]), want, rtol=1e-12, atol=1e-12)
+
+
+def test_rolling_origin_autoregression_equals_one_fit_per_origin(spark, data_root):
+    import os
+
+    from shiftcast.models import baselines as BL
+
+    root = os.path.join(data_root, "odd")
+    hourly = MJ.hourly_increments(spark, root)
+    origins = [datetime(2024, 3, 7) + timedelta(days=i) for i in range(7)]
+    joint = {
+        (r["site"], r["ts"]): r["y"]
+        for r in BL.rolling_origin_autoregression(hourly, [o.date() for o in origins]).collect()
+    }
+    single = {}
+    for origin in origins:
+        for r in BL.seasonal_autoregression(hourly, origin).where(F.to_date("ts") == F.lit(origin.date())).collect():
+            single[(r["site"], r["ts"])] = r["y"]
+    assert joint.keys() == single.keys() and joint
+    for key, value in single.items():
+        assert math.isclose(joint[key], value, rel_tol=1e-6, abs_tol=1e-6), key
