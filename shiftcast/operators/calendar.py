@@ -1,7 +1,7 @@
 """Calendar features, holiday flags and the forest's feature encoding.
 
-Holidays are a small fixed calendar (a few dozen dates a year), so joins against it are
-broadcast; everything else stays partitioned by site.
+Holidays are a small calendar (a few dozen dates a year); joins against it are left to adaptive
+execution, which broadcasts it from its measured size. Everything else stays partitioned by site.
 """
 
 from __future__ import annotations
@@ -59,7 +59,8 @@ def holiday_flags(dates: DataFrame, holidays: DataFrame, days: int = 3) -> DataF
     """``is_holiday``, ``near_holiday`` (a holiday within +-``days``) and the holiday's name.
 
     The band join is an equi-join: each holiday is expanded to the ``2 * days + 1`` dates it is
-    near, de-duplicated and broadcast. The holiday calendar is fixed-size by nature.
+    near and de-duplicated, so both sides hold at most one row per calendar date. No hint is
+    given: adaptive execution broadcasts them once it has measured how small they are.
     """
     on_date = holidays.groupBy(F.col("holiday_date").alias("date")).agg(
         F.min("holiday_name").alias("holiday_name")
@@ -74,8 +75,8 @@ def holiday_flags(dates: DataFrame, holidays: DataFrame, days: int = 3) -> DataF
         .withColumn("near_holiday", F.lit(True))
     )
     return (
-        dates.join(F.broadcast(on_date), "date", "left")
-        .join(F.broadcast(near), "date", "left")
+        dates.join(on_date, "date", "left")
+        .join(near, "date", "left")
         .select(
             "site",
             "date",
