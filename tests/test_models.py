@@ -173,3 +173,19 @@ def test_rolling_origin_autoregression_equals_one_fit_per_origin(spark, data_roo
     assert joint.keys() == single.keys() and joint
     for key, value in single.items():
         assert math.isclose(joint[key], value, rel_tol=1e-6, abs_tol=1e-6), key
+
+
+def test_forest_training_rows_are_bounded_by_the_calendar(spark, sf0001):
+    """The forest sees at most one row per hour of history, however many sites and readings there are."""
+    from shiftcast.models import forest as FR
+    from shiftcast.operators import trends as T
+    from shiftcast.plans.common import RUN_AS_OF
+
+    readings = clean(spark, sf0001)
+    history = readings.where(F.col("ts") < F.lit(RUN_AS_OF.replace(hour=0)).cast("timestamp_ntz"))
+    encoded = MJ._encoded(history, spark.read.parquet(f"{sf0001}/holidays.parquet"))
+    scales = FR.site_scale(T.daily_totals(T.block_volumes(readings)))
+    rows = FR.weighted_training_rows(encoded, scales)
+    days = history.select(F.to_date("ts")).distinct().count()
+    assert rows.count() <= min(24 * days, encoded.count())
+    assert rows.agg(F.sum("weight")).first()[0] == encoded.join(scales, "site").count()
