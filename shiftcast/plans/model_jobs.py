@@ -125,8 +125,11 @@ def train_forest(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, sp
 
 def forest_forecast(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Forest forecast of the counter for every hour of today and tomorrow."""
-    model, scales, train = train_forest(spark, root, as_of)
-    grid = _two_day_grid(train.select("site").distinct(), as_of).withColumn("workable", F.lit(None).cast("double"))
+    model, scales, _ = train_forest(spark, root, as_of)
+    # Sites with training rows are the sites with a clean reading before the run date; taken
+    # from the readings, not from the encoded features, to skip the holiday joins.
+    trained = clean(spark, root).where(F.col("ts") < ntz_lit(today(as_of))).select("site").distinct()
+    grid = _two_day_grid(trained, as_of).withColumn("workable", F.lit(None).cast("double"))
     encoded = _encoded(grid, read_table(spark, root, "holidays"))
     return FR.predict_forest(model, encoded, scales)
 
