@@ -20,7 +20,7 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words and block offsets (index of each block's first word, and the total at the end)."""
     size = len(values)
     blocks = -(-size // BLOCK)
-    padded = np.zeros(blocks * BLOCK + COUNTS[0], np.uint64)
+    padded = np.zeros(blocks * BLOCK + COUNTS[0], np.uint32 if values.dtype.itemsize <= 4 else np.uint64)
     padded[:size] = values
     choice = _densest_selectors(padded, blocks * BLOCK)
     counts = np.array([*COUNTS, 0, 1])[choice]
@@ -51,7 +51,7 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             first = starts[chosen]
             word = np.full(len(chosen), selector << 60, np.uint64)
             for i in range(count):
-                word |= padded[first + i] << np.uint64(i * (60 // count))
+                word |= padded[first + i].astype(np.uint64) << np.uint64(i * (60 // count))
             words[place[chosen]] = word
     escaped = np.flatnonzero(picked == ESCAPE)
     words[place[escaped]] = ESCAPE << 60
@@ -70,7 +70,7 @@ def _densest_selectors(padded: np.ndarray, size: int) -> np.ndarray:
             step = min(width, count - width)
             joined[: len(joined) - step] |= joined[step:].copy()
             width += step
-        fits = joined[:size] < np.uint64(1 << (60 // count))
+        fits = joined[:size] >> (60 // count) == 0 if 60 // count < 8 * joined.itemsize else np.ones(size, bool)
         if not fits.any():
             break
         choice[fits] = selector

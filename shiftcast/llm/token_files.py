@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from shiftcast.llm.common import read_table
+from shiftcast.llm.common import read_table, stored
 from shiftcast.llm.simple8b import decode, encode
 from shiftcast.llm.tokens import tokenizer_file, word_ids
 from shiftcast.session import ship_package, work_path
@@ -75,6 +75,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shards = runs.groupBy("shard").agg(F.sum("n_ids").alias("n_shard"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("n_shard").over(earlier), F.lit(0)).alias("shard_start"))
+    shards = stored(shards, "shard-starts")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,9 +13,11 @@ import struct
 
 #: Words made of these letters only are one piece to the tokenizer and composed already, so its
 #: model can be asked directly.
-LETTERS = re.compile("[a-zA-ZÀ-ÖØ-öø-įı-ňŊ-ž]+")
-#: Bound on remembered words in one worker process, about 100 MB.
-REMEMBERED_WORDS = 400_000
+LETTERS = "[a-zA-ZÀ-ÖØ-öø-įı-ňŊ-ž]+"
+#: Such a word, and the marks behind it, which are a piece of their own.
+MARKED = re.compile(f"({LETTERS})([!-/:-@\\[-`{{-~]*)")
+#: Bound on remembered words in one worker process, about 150 MB.
+REMEMBERED_WORDS = 700_000
 
 _encoders: dict[str, "WordIds"] = {}
 
@@ -42,29 +44,32 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.characters = _Characters(self.tokenizer)
-        probe = ["Thé", "a,b.", "Ünder", "42", "it's", "zzq."]
+        self.model, self.characters = self.tokenizer.model, _Characters(self.tokenizer)
+        self.coded = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
+        probe = ["Thé", "a,b.", "Ünder", "42", "it's", "zzq.", "Thé***"]
         joined = self._encode(" ".join(probe[:3]) + "\n" + "  ".join(probe[3:]))
         self.by_word = joined == b"".join(map(self._encode, probe))
-        self.by_letters = self.by_word and all(self._letters(w) == self._encode(w) for w in ("Thé", "Ünder", "zzq"))
+        self.by_letters = self.by_word and all(self._letters(w) == self._encode(w) for w in ("Thé", "Ünder", "zzQ"))
 
     def _encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _letters(self, word: str) -> bytes:
-        ids = [piece.id for piece in self.tokenizer.model.tokenize(word.lower().translate(self.characters))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        word = word.lower()
+        pieces = self.model.tokenize(word if word.isascii() else word.translate(self.characters))
+        return b"".join([self.coded[piece.id] for piece in pieces])
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if self.by_letters and LETTERS.fullmatch(word):
-            ids = self._letters(word)
-        elif self.by_letters and word[-1:] in (".", ",") and LETTERS.fullmatch(word, 0, len(word) - 1):
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
+        parts = MARKED.fullmatch(word) if self.by_letters else None
+        if not parts:
             ids = self._encode(word) if word else b""
+        elif parts[2]:
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            ids = self._letters(word)
         self[word] = ids
         return ids
 
