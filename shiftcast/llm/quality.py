@@ -69,15 +69,23 @@ class OrdinalModel:
         return np.diff(below, axis=1, prepend=0, append=1)
 
 
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, passes: int = 150, least: int = 3, sparsity: float = 3e-5) -> OrdinalModel:
-    """Maximum likelihood with an L1 penalty, by full-gradient steps scaled per weight.
+def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, sparsity: float = 0.2, least: int = 3) -> OrdinalModel:
+    """Fit twice: an L1 penalty picks the features that tell grades apart, and those are then
+    weighted almost without penalty.
 
-    Buckets seen in fewer than ``least`` documents stay at weight 0.
+    The penalty falls with the root of the number of documents, as chance differences do. Buckets
+    seen in fewer than ``least`` documents stay at weight 0.
     """
+    counts = np.bincount(np.concatenate([*features, np.zeros(0, np.int32)]), minlength=BUCKETS)
+    picked = _fit(features, grades, counts >= least, sparsity / np.sqrt(max(1, len(grades))))
+    return _fit(features, grades, picked.weights != 0, 1e-5, passes=600)
+
+
+def _fit(features: list[np.ndarray], grades: np.ndarray, usable: np.ndarray, penalty: float, passes: int = 150) -> OrdinalModel:
+    """Maximum likelihood with an L1 penalty, by full-gradient steps scaled per weight."""
     buckets = np.concatenate([*features, np.zeros(0, np.int32)])
     rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    common = np.bincount(buckets, minlength=BUCKETS) >= least
-    buckets, rows = buckets[common[buckets]], rows[common[buckets]]
+    buckets, rows = buckets[usable[buckets]], rows[usable[buckets]]
     shares = np.array([(np.sum(grades <= j) + 1) / (len(grades) + GRADES) for j in range(GRADES - 1)])
     model = OrdinalModel(np.zeros(BUCKETS), np.log(shares / (1 - shares)))
     seen, seen_cuts, n = np.full(BUCKETS, 1e-8), np.full(GRADES - 1, 1e-8), max(1, len(grades))
@@ -93,7 +101,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, passes: int = 15
         seen_cuts += cuts**2
         rate = 0.3 / np.sqrt(seen)
         moved = model.weights - rate * step
-        model.weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * sparsity, 0)
+        model.weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
         model.thresholds = np.sort(model.thresholds - 0.3 / np.sqrt(seen_cuts) * cuts)
     return model
 
