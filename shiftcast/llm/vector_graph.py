@@ -22,12 +22,15 @@ from shiftcast.llm.common import components, read_table, stored
 from shiftcast.llm.vectors import matrix, usable_vectors, vector_width
 from shiftcast.session import ship_package
 
-#: Vectors in a shard, about; a shard of more than ``PART`` is compared part by part.
-SHARD, PART = 1_000, 2_000
+#: Vectors in a shard, overlaps included, about; a shard of more than twice ``PART`` is compared
+#: part by part, two parts at a time.
+SHARD, PART = 1_000, 1_000
 #: Centres per level; more shards than that take further levels, so the centres stay few.
 CENTRES = 256
 #: Edges per vector beyond those that lead to near duplicates.
 EDGES = 12
+#: Vectors of a shard that search at a time, which bounds a task's memory.
+ASKED = 32
 #: Vectors compared exhaustively in the audit.
 AUDITED = 256
 
@@ -89,21 +92,23 @@ def range_search(units: np.ndarray, edges: np.ndarray, near: float) -> np.ndarra
         moving = moving[better]
         at[moving], best[moving] = options[better, pick[better]], value[better]
 
-    # Expansion from where the walk ended and from the vector's own node.
+    # Expansion from where the walk ended and from the vector's own node, for some vectors at a
+    # time: in a large group of copies each of them reaches all others.
     wide = 2 * near**2 - 1 - 1e-9  # cosine of twice the angle
-    seen, linked = np.zeros((size, size), bool), np.zeros((size, size), bool)
-    asked, nodes = np.tile(np.arange(size), 2), np.concatenate([np.arange(size), at])
-    while len(asked):
-        keys = np.unique(asked * size + nodes)
-        keys = keys[~seen.ravel()[keys]]
-        asked, nodes = keys // size, keys % size
-        seen[asked, nodes] = True
-        cosine = np.concatenate([
-            np.einsum("nd,nd->n", units[asked[i : i + 65536]], units[nodes[i : i + 65536]]) for i in range(0, len(asked), 65536)
-        ] or [np.zeros(0)])
-        linked[asked, nodes] = cosine >= near
-        inside = cosine >= wide
-        nodes, asked = beside[nodes[inside]].ravel(), np.repeat(asked[inside], degree)
+    linked = np.zeros((size, size), bool)
+    for first in range(0, size, ASKED):
+        own = np.arange(first, min(first + ASKED, size))
+        seen = np.zeros((len(own), size), bool)
+        asked, nodes = np.tile(own, 2), np.concatenate([own, at[own]])
+        while len(asked):
+            keys = np.unique((asked - first) * size + nodes)
+            keys = keys[~seen.ravel()[keys]]
+            asked, nodes = first + keys // size, keys % size
+            seen[asked - first, nodes] = True
+            cosine = np.einsum("nd,nd->n", units[asked], units[nodes])
+            linked[asked, nodes] = cosine >= near
+            inside = cosine >= wide
+            nodes, asked = beside[nodes[inside]].ravel(), np.repeat(asked[inside], degree)
     linked |= linked.T
     np.fill_diagonal(linked, False)
     return linked
@@ -121,7 +126,7 @@ def _smallest_linked(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 
 def _graph_links(vectors: DataFrame, width: int, near: float, overlap: int) -> tuple[DataFrame, DataFrame]:
     """Per vector its number of links to others, copies counted, and links that join the groups."""
-    shards = max(1, vectors.count() // SHARD)
+    shards = max(1, overlap * vectors.count() // SHARD)
     depth = max(1, math.ceil(math.log(shards, CENTRES)))
     each = max(1, math.ceil(shards ** (1 / depth)))
     sample = vectors.orderBy(F.xxhash64("node"), "node").select("embedding").limit(each * depth).collect()
@@ -138,7 +143,7 @@ def _graph_links(vectors: DataFrame, width: int, near: float, overlap: int) -> t
     fields = "node long, copies long, embedding array<double>, shards array<long>"
     members = stored(vectors.mapInArrow(dealt, fields), "shard-members")
     members = members.withColumn("shard", F.explode("shards"))
-    parts = members.groupBy("shard").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    parts = members.groupBy("shard").agg(F.when(F.count("*") <= 2 * PART, 1).otherwise(F.ceil(F.count("*") / PART)).cast("int").alias("parts"))
     members = members.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     members = members.withColumn("other", other).select(
