@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftcast.functions import hour_floor, plus_hours
+from shiftcast.functions import hour_floor
 
 
 def day_window() -> Window:
@@ -129,25 +129,24 @@ def value_before(clean: DataFrame) -> DataFrame:
 def interval_volume(increments: DataFrame, intervals: DataFrame) -> DataFrame:
     """Volume of ``[start_ts, end_ts)`` intervals from per-reading increments.
 
-    Interval join as an equi-join: increments are first summed per hour, each interval is
-    expanded to its hours, and the two meet on ``(site, hour_ts)``. Intervals must start and end
-    on whole hours; they may cross midnight. An interval with no increments has volume 0.
+    Interval join as an equi-join: each interval is expanded to the hours it touches and meets the
+    increments on ``(site, hour_ts)``; the exact bounds then decide, so an interval may start or end
+    within an hour. It may cross midnight. An interval with no increments has volume 0.
     """
-    hourly = increments.groupBy("site", hour_floor("ts").alias("hour_ts")).agg(
-        F.sum("increment").alias("increment")
-    )
+    timed = increments.select(F.col("site").alias("of_site"), hour_floor("ts").alias("of_hour"), "ts", "increment")
+    last = F.col("end_ts") - F.expr("INTERVAL 1 SECOND")
     hours = intervals.select(
         "site",
         "start_ts",
         "end_ts",
-        F.explode(
-            F.sequence(
-                "start_ts", plus_hours("end_ts", -1), F.expr("INTERVAL 1 HOUR")
-            )
-        ).alias("hour_ts"),
+        F.explode(F.sequence(hour_floor("start_ts"), hour_floor(last), F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"),
+    )
+    inside = (
+        (F.col("site") == F.col("of_site")) & (F.col("hour_ts") == F.col("of_hour"))
+        & (F.col("ts") >= F.col("start_ts")) & (F.col("ts") < F.col("end_ts"))
     )
     return (
-        hours.join(hourly, ["site", "hour_ts"], "left")
+        hours.join(timed, inside, "left")
         .groupBy("site", "start_ts", "end_ts")
         .agg(F.coalesce(F.sum("increment"), F.lit(0.0)).alias("volume"))
     )
