@@ -18,17 +18,19 @@ def day_window() -> Window:
     return Window.partitionBy("site", "date").orderBy("ts")
 
 
+def with_increments(clean: DataFrame) -> DataFrame:
+    """``clean`` with its ``date`` and ``increment``, see ``counter_increments``."""
+    rise = F.col("workable") - F.lag("workable").over(day_window())
+    # ``greatest`` skips nulls, so the day's first reading counts 0.
+    return clean.withColumn("date", F.to_date("ts")).withColumn("increment", F.greatest(rise, F.lit(0.0)))
+
+
 def counter_increments(clean: DataFrame) -> DataFrame:
     """``max(0, workable - previous workable)`` within each day; the day's first reading counts 0.
 
     After a gap the whole rise lands on the next reading; after a dip the rise counts from the dip.
     """
-    prev = F.lag("workable").over(day_window())
-    return (
-        clean.withColumn("date", F.to_date("ts"))
-        .withColumn("increment", F.coalesce(F.greatest(F.col("workable") - prev, F.lit(0.0)), F.lit(0.0)))
-        .select("site", "date", "ts", "workable", "increment")
-    )
+    return with_increments(clean).select("site", "date", "ts", "workable", "increment")
 
 
 def curve_increments(clean: DataFrame) -> DataFrame:
@@ -72,6 +74,22 @@ def resample_increments(increments: DataFrame) -> DataFrame:
     )
 
 
+def reading_gaps(clean: DataFrame) -> DataFrame:
+    """Unbroken runs of hours without a reading between each site's first and last reading.
+
+    ``caught_up`` is the increment of the first reading after the gap. The window runs over the
+    hours that have readings, so its size is set by the time span, not by the feed.
+    """
+    hourly = counter_increments(clean).groupBy("site", hour_floor("ts").alias("gap_end")).agg(
+        F.min_by("increment", "ts").alias("caught_up")
+    )
+    hour = F.expr("INTERVAL 1 HOUR")
+    before = F.lag("gap_end").over(Window.partitionBy("site").orderBy("gap_end"))
+    gaps = hourly.withColumn("gap_start", before + hour).where(F.col("gap_start") < F.col("gap_end"))
+    hours = F.timestamp_diff("HOUR", F.col("gap_start"), F.col("gap_end"))
+    return gaps.select("site", "gap_start", "gap_end", hours.cast("bigint").alias("hours"), "caught_up")
+
+
 def resample_levels(clean: DataFrame) -> DataFrame:
     """Hourly mean level per site on a full grid; empty hours carry the previous level, across midnight.
 

@@ -17,7 +17,7 @@ from shiftcast.operators import scaling as S
 from shiftcast.plans import inputs as IN
 from shiftcast.plans.common import RUN_AS_OF, clean, today
 from shiftcast.plans.reading_jobs import prior_year_curve
-from shiftcast.session import work_path
+from shiftcast.session import output_path
 from shiftcast.sources.readings import day_actuals
 
 
@@ -36,7 +36,7 @@ def strong_scaling(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF)
 def scaling_audit(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None) -> DataFrame:
     """The scale factors chosen for each site, appended to the audit table at ``out``."""
     audit = S.scaling_audit(IN.targets_for(spark, root, as_of), IN.latest_plan(spark, root), today(as_of).date())
-    out = out or work_path(spark, "scaling_audit")
+    out = out or output_path(spark, root, "scaling_audit")
     audit.hint("rebalance", "run_date").write.mode("append").partitionBy("run_date").parquet(out)
     return audit
 

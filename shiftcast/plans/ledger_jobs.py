@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftcast.functions import half_up
 from shiftcast.plans.common import RUN_AS_OF, today
-from shiftcast.session import work_path
+from shiftcast.session import output_path
 from shiftcast.sources import feeds as FD
 from shiftcast.sources import ledger as L
 from shiftcast.sources import shift_plans as P
@@ -22,7 +22,7 @@ def ingest_ledger(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
     Also writes the superseded deliveries. Unknown metrics pass through unchanged.
     """
-    out = out or work_path(spark, "ledger")
+    out = out or output_path(spark, root, "ledger")
     cells = read_table(spark, root, "ledger_cells")
     L.ledger_long(cells).hint("rebalance", "ledger_date").write.mode("overwrite").partitionBy("ledger_date").parquet(f"{out}/long")
     L.superseded_deliveries(cells).write.mode("overwrite").parquet(f"{out}/superseded")
@@ -42,7 +42,7 @@ def day_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_shift_plans(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean shift plan by site, date and shift; unknown labels quarantined, duplicates counted."""
-    out = out or work_path(spark, "shift_plans")
+    out = out or output_path(spark, root, "shift_plans")
     plans = read_table(spark, root, "shift_plans")
     P.clean_shift_plans(plans).write.mode("overwrite").parquet(f"{out}/clean")
     P.rejected_shift_plans(plans).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -56,7 +56,7 @@ def latest_shift_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_feed_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Accept a delivery only when both of its files pass; writes accepted files and rejections."""
-    out = out or work_path(spark, "deliveries")
+    out = out or output_path(spark, root, "deliveries")
     files = read_table(spark, root, "feed_files")
     deliveries = FD.validate_deliveries(files)
     FD.accepted_files(files, deliveries).write.mode("overwrite").parquet(f"{out}/accepted_files")

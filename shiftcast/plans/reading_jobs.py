@@ -12,7 +12,7 @@ from shiftcast.operators import calendar as C
 from shiftcast.operators import increments as I
 from shiftcast.operators.reconcile import same_day_slope as slope_op
 from shiftcast.plans.common import RUN_AS_OF, clean, raw_readings, today, tomorrow
-from shiftcast.session import work_path
+from shiftcast.session import output_path
 from shiftcast.sources import readings as R
 from shiftcast.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def ingest_readings(spark: SparkSession, root: str, out: str | None = None) -> D
 
     Returns the clean table as read back from storage, which also cuts the lineage.
     """
-    out = out or work_path(spark, "readings")
+    out = out or output_path(spark, root, "readings")
     raw = raw_readings(spark, root)
     cleaned = R.with_day_parts(R.clean_readings(raw)).select("site", "ts", "date", "hour", "workable", "reading_id")
     cleaned.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(f"{out}/clean")
@@ -80,6 +80,11 @@ def resample_increments(spark: SparkSession, root: str) -> DataFrame:
     return I.resample_increments(I.counter_increments(clean(spark, root)))
 
 
+def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """When each site's feed was silent, and the volume that landed on the first reading afterwards."""
+    return I.reading_gaps(clean(spark, root))
+
+
 def resample_levels(spark: SparkSession, root: str) -> DataFrame:
     return I.resample_levels(clean(spark, root))
 

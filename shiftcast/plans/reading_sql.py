@@ -127,3 +127,11 @@ SELECT f.site, f.ts, f.hour, f.month, f.iso_week, CAST(f.weekend AS INTEGER) AS
        f.workable AS label
 FROM f LEFT JOIN h ON h.site = f.site AND h.date = f.date
 """
+
+READING_GAPS_SQL = f"""
+WITH i AS ({COUNTER_INCREMENTS_SQL}),
+n AS (SELECT site, ts, increment, date_trunc('hour', ts) AS gap_end,
+             date_trunc('hour', lag(ts) OVER (PARTITION BY site ORDER BY ts)) + INTERVAL 1 HOUR AS gap_start FROM i)
+SELECT site, gap_start, gap_end, CAST(date_diff('hour', gap_start, gap_end) AS BIGINT) AS hours, increment AS caught_up
+FROM n WHERE gap_start < gap_end
+"""

@@ -22,7 +22,7 @@ from shiftcast.plans.common import RUN_AS_OF, clean, today
 from shiftcast.plans.ledger_jobs import ledger_today
 from shiftcast.plans.reading_jobs import prior_year_curve
 from shiftcast.plans.trend_jobs import block_trends, overall_summary, weekday_trends
-from shiftcast.session import work_path
+from shiftcast.session import output_path
 from shiftcast.sources import snapshots as SN
 from shiftcast.sources.readings import day_actuals
 
@@ -73,7 +73,7 @@ def publish_snapshots(spark: SparkSession, root: str, as_of: datetime = RUN_AS_O
         "next_day": FJ.next_day_forecast(spark, root, as_of),
         "extended": FJ.rolling_forecast(spark, root, as_of),
     }
-    return _publish(spark, root, as_of, curves, out or work_path(spark, "snapshots"))
+    return _publish(spark, root, as_of, curves, out or output_path(spark, root, "snapshots"))
 
 
 def _model_increments(spark: SparkSession, root: str, as_of: datetime, days: int = 3) -> DataFrame:
@@ -101,7 +101,7 @@ def _long(kind: str, frame: DataFrame, as_of: datetime) -> DataFrame:
 def increment_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None) -> DataFrame:
     """The hourly run on increments: fit the seasonal model per site, reconcile its forecast with
     targets, plan and actuals, publish the snapshot, and return every curve in long form."""
-    out = out or work_path(spark, "increment_run")
+    out = out or output_path(spark, root, "increment_run")
     raw = _model_increments(spark, root, as_of).cache()
     origin = today(as_of)
 
@@ -136,7 +136,7 @@ def increment_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN
 def level_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None) -> DataFrame:
     """The hourly run on the counter level: the seasonal level model and the forest, blended
     with targets and same-day actuals, plus block trends; every curve in long form."""
-    out = out or work_path(spark, "level_run")
+    out = out or output_path(spark, root, "level_run")
     origin = today(as_of)
     levels = MJ.level_forecast(spark, root, as_of).select("site", "ts", F.greatest(F.col("y"), F.lit(0.0)).alias("b")).cache()
     b_today = levels.where(F.to_date("ts") == F.lit(origin.date()))

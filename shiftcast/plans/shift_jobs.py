@@ -14,7 +14,7 @@ from shiftcast.plans.common import RUN_AS_OF, today
 from shiftcast.plans.reading_jobs import interval_volumes, year_earlier
 from shiftcast.plans.snapshot_jobs import chosen, extended_curve
 from shiftcast.plans.trend_jobs import block_trends
-from shiftcast.session import work_path
+from shiftcast.session import output_path
 from shiftcast.sources import snapshots as SN
 from shiftcast.sources.tables import read_table
 
@@ -113,7 +113,7 @@ def planned_quarters(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF
 def shift_labour_plan(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None) -> DataFrame:
     """Per quarter of the next three shifts: forecast volume, planned and required hours,
     throughput and capacity. Writes the quarter plan and the per-shift totals."""
-    out = out or work_path(spark, "labour_plan")
+    out = out or output_path(spark, root, "labour_plan")
     labour = LB.saved_labour(read_table(spark, root, "labour_entries"))
     plan = LB.quarter_plan(planned_quarters(spark, root, as_of), labour, _sites(spark, root))
     plan.write.mode("overwrite").parquet(f"{out}/quarters")
@@ -134,7 +134,7 @@ def balance_hours(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -
 
 def merge_labour(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None) -> DataFrame:
     """Saved labour entries with proposed hours filled into quarters that have none."""
-    out = out or work_path(spark, "labour_merged")
+    out = out or output_path(spark, root, "labour_merged")
     saved = LB.saved_labour(read_table(spark, root, "labour_entries"))
     merged = LB.merge_labour(saved, balance_hours(spark, root, as_of), "fill")
     merged.write.mode("overwrite").parquet(out)

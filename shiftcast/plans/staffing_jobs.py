@@ -13,7 +13,7 @@ from shiftcast.plans.common import RUN_AS_OF
 from shiftcast.plans.inputs import targets_for
 from shiftcast.plans.ledger_jobs import ledger_today
 from shiftcast.plans.snapshot_jobs import chosen
-from shiftcast.session import work_path
+from shiftcast.session import output_path
 from shiftcast.sources import snapshots as SN
 from shiftcast.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def singles_headcount(spark: SparkSession, root: str, as_of: datetime = RUN_AS_O
 
 def headcount_plan(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None) -> DataFrame:
     """Headcount per site, period, line and station; written partitioned by site and period."""
-    out = out or work_path(spark, "headcount")
+    out = out or output_path(spark, root, "headcount")
     plan = _stations(spark, root, as_of).select("site", "period", "line", "station", "volume", "heads")
     plan.hint("rebalance", "site", "period").write.mode("overwrite").partitionBy("site", "period").parquet(out)
     return spark.read.parquet(out).select("site", "period", "line", "station", "volume", "heads")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and stream checkpoints below it, so that a lost executor
-    never loses them. Only when the session names none (a local run) is a private folder
-    created and registered.
+    never loses them. A local session that names none gets a private folder; on a cluster that
+    folder would be another one on every machine, so a missing setting is an error there.
     """
     context = spark.sparkContext
     root = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="shiftcast-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
@@ -62,6 +66,18 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "shiftcast", *parts)
 
 
+def output_path(spark: SparkSession, source: str, name: str) -> str:
+    """Where a job publishes ``name`` for the tables in ``source`` when its caller names no folder.
+
+    The path is the same in every session with the same ``spark.checkpoint.dir``, so streams resume
+    and reruns replace what they published; each ``source`` has a folder of its own.
+    """
+    session_folder = checkpoint_root(spark)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or os.path.dirname(session_folder)
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(root, "shiftcast-published", key, name)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors' Python workers.
 

@@ -14,6 +14,7 @@ TABLES = (
     "rate_card",
     "snapshot_docs",
     "feed_files",
+    "delivered_files",
     "sites",
     "holidays",
 )

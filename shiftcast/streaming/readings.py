@@ -3,9 +3,8 @@
 * ``stream_clean_readings``: upserts each micro-batch into the clean table by ``(site, ts)``,
   the largest ``reading_id`` winning. Late and re-sent rows are merged whenever they arrive;
   nothing is dropped by a watermark.
-* ``stream_increments``: event-time state per ``(site, date)`` holds the day's readings until
-  the watermark passes the day's end plus the allowed lateness; every time a day changes, its
-  increments are re-emitted and upserted.
+* ``stream_increments``: the stored readings of each site and day are the stream's state; a batch
+  is merged into the days it touches and their increments are counted anew, however late it is.
 * ``stream_block_volumes``: the last reading of each 3-hour block is an associative summary, so
   micro-batches merge into a block table and the touched days' volumes are re-emitted.
 
@@ -15,14 +14,9 @@ restarts from its checkpoint without losing or doubling rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    ArrayType,
     DateType,
     DoubleType,
     IntegerType,
@@ -33,8 +27,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from shiftcast.operators.increments import with_increments
 from shiftcast.operators.trends import block_volumes
-from shiftcast.session import ship_package, work_path
+from shiftcast.session import output_path
 from shiftcast.sources.readings import RAW_READINGS_SCHEMA, clean_readings, usable
 from shiftcast.streaming.tables import readings_source, upsert_by_date
 
@@ -82,7 +77,7 @@ def stream_clean_readings(
     spark: SparkSession, root: str, out: str | None = None, available_now: bool = True, max_files: int | None = None
 ) -> DataFrame:
     """Keep the clean readings table current as reading files arrive; returns the table."""
-    out = out or work_path(spark, "stream_clean")
+    out = out or output_path(spark, root, "stream_clean")
     table = f"{out}/table"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -105,43 +100,13 @@ INCREMENT_SCHEMA = StructType(
     ]
 )
 
-DAY_STATE = StructType(
-    [
-        StructField("ts", ArrayType(TimestampNTZType())),
-        StructField("reading_id", ArrayType(LongType())),
-        StructField("workable", ArrayType(DoubleType())),
-    ]
-)
+STORED_INCREMENTS = INCREMENT_SCHEMA.fieldNames() + ["reading_id"]
 
-LATENESS = "4 days"
-LATENESS_MS = 4 * 24 * 3600 * 1000
-
-
-def _day_increments(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Merge the day's new readings into its state and re-emit the day's increments."""
-    site, day = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b[["ts", "reading_id", "workable"]] for b in batches]
-    if state.exists:
-        ts, rid, w = state.get
-        frames.append(pd.DataFrame({"ts": list(ts), "reading_id": list(rid), "workable": list(w)}))
-    day_rows = pd.concat(frames, ignore_index=True)
-    day_rows["ts"] = pd.to_datetime(day_rows["ts"])
-    day_rows = (
-        day_rows.sort_values(["ts", "reading_id"]).drop_duplicates("ts", keep="last").reset_index(drop=True)
-    )
-    prev = day_rows["workable"].shift(1)
-    inc = (day_rows["workable"] - prev).clip(lower=0.0).fillna(0.0)
-    state.update((day_rows["ts"].tolist(), day_rows["reading_id"].astype("int64").tolist(), day_rows["workable"].tolist()))
-    day_end_ms = int(pd.Timestamp(day).timestamp() * 1000) + 24 * 3600 * 1000
-    state.setTimeoutTimestamp(day_end_ms + LATENESS_MS)
-    yield pd.DataFrame(
-        {"site": site, "date": day, "ts": day_rows["ts"], "workable": day_rows["workable"], "increment": inc}
-    )
+
+def _merge_increments(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch's readings into their stored days and count those days' increments anew."""
+    both = stored.unionByName(batch).select("site", "ts", "workable", "reading_id")
+    return with_increments(clean_readings(both))
 
 
 def _replace_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -152,25 +117,16 @@ def _replace_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def stream_increments(
     spark: SparkSession, root: str, out: str | None = None, available_now: bool = True, max_files: int | None = None
 ) -> DataFrame:
-    """Counter increments per reading, maintained by event-time state per site and day."""
-    ship_package(spark)
-    out = out or work_path(spark, "stream_increments")
+    """Counter increments per reading, kept per site and day; a late row is merged however late."""
+    out = out or output_path(spark, root, "stream_increments")
     table = f"{out}/table"
-    source = readings_source(spark, root, RAW_READINGS_SCHEMA, max_files)
-    keyed = (
-        source.where(usable())
-        .select("site", "ts", "reading_id", "workable", F.to_date("ts").alias("date"))
-        .withColumn("event_time", F.col("ts").cast("timestamp"))
-        .withWatermark("event_time", LATENESS)
-    )
-    days = keyed.groupBy("site", "date").applyInPandasWithState(
-        _day_increments, INCREMENT_SCHEMA, DAY_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_date(batch.select(*INCREMENT_SCHEMA.fieldNames()), table, _replace_days)
+        rows = clean_readings(batch).withColumn("date", F.to_date("ts")).withColumn("increment", F.lit(0.0))
+        upsert_by_date(rows.select(*STORED_INCREMENTS), table, _merge_increments)
 
-    _run(days.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/checkpoint", available_now)
+    source = readings_source(spark, root, RAW_READINGS_SCHEMA, max_files)
+    _run(source.writeStream.foreachBatch(upsert), f"{out}/checkpoint", available_now)
     return spark.read.schema(INCREMENT_SCHEMA).parquet(table).select(*INCREMENT_SCHEMA.fieldNames())
 
 
@@ -216,7 +172,7 @@ def stream_block_volumes(
     spark: SparkSession, root: str, out: str | None = None, available_now: bool = True, max_files: int | None = None
 ) -> DataFrame:
     """Block volumes of every day with readings, re-emitted for each day a micro-batch touches."""
-    out = out or work_path(spark, "stream_blocks")
+    out = out or output_path(spark, root, "stream_blocks")
     lasts_path, volumes_path = f"{out}/lasts", f"{out}/volumes"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftcast.plans.common import RUN_AS_OF
 from shiftcast.plans.run_jobs import publish_snapshots
-from shiftcast.session import work_path
+from shiftcast.session import output_path
 from shiftcast.sources.readings import RAW_READINGS_SCHEMA
 from shiftcast.streaming.readings import _run
 from shiftcast.streaming.tables import existing, readings_source
@@ -41,7 +41,7 @@ def stream_refresh(
     spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None, available_now: bool = True
 ) -> DataFrame:
     """On each arrival of readings, republish the snapshot of every site the rows touch."""
-    out = out or work_path(spark, "stream_refresh")
+    out = out or output_path(spark, root, "stream_refresh")
     store = f"{out}/snapshots"
     staging = f"{out}/staging"
 

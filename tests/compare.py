@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["readings", "ledger_cells", "shift_plans", "labour_entries", "rate_card", "snapshot_docs",
-          "feed_files", "sites", "holidays"]
+          "feed_files", "delivered_files", "sites", "holidays"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -42,3 +42,24 @@ def test_shift_plan_files_keep_labels(spark):
     _write(folder, "plan.csv", "Site,Shift,Value,Date\nS1,DAY_SHIFT,100,2024-03-15\nS1,Night_Shift,50,2024-03-15\n")
     plans = {r["shift"]: r["volume"] for r in read_shift_plan_csv(spark, folder).collect()}
     assert plans == {"DAY_SHIFT": 100.0, "Night_Shift": 50.0}
+
+
+def test_the_later_file_wins_a_repeated_reading(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    _write(folder, "S1_readings_20240301_b.csv", "Time,Workable\r\n2024-03-01 01:00,30\r\n\r\n")
+    _write(folder, "S1_readings_20240301.csv", "Time,Workable,Source\n2024-03-01 01:00,10,\"dock 1, lane 2\"\n2024-03-01 02:00,15,x\n")
+    os.utime(os.path.join(folder, "S1_readings_20240301.csv"), (1_709_300_000, 1_709_300_000))
+    os.utime(os.path.join(folder, "S1_readings_20240301_b.csv"), (1_709_400_000, 1_709_400_000))
+    rows = {r["ts"].hour: r["workable"] for r in read_readings_csv(spark, folder).collect()}
+    assert rows == {1: 30.0, 2: 15.0}
+
+
+def test_each_ledger_file_is_read_by_its_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    _write(folder, "S1_ledger_20240313.csv", "Hour,target,shipped\n0,1000,5\n")
+    _write(folder, "S2_ledger_20240313.csv", "Hour,shipped,extra,target\n0,7,9,2000\n")
+    long = {(r["site"], r["metric"]): r["value"] for r in ledger_long(read_ledger_csv(spark, folder)).collect()}
+    assert long == {
+        ("S1", "target"): 1000.0, ("S1", "shipped"): 5.0,
+        ("S2", "target"): 2000.0, ("S2", "shipped"): 7.0, ("S2", "extra"): 9.0,
+    }

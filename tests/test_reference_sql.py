@@ -27,6 +27,10 @@ CASES = [
     ("reading", "calendar_features", "site,ts"),
     ("reading", "holiday_flags", "site,date"),
     ("reading", "encode_features", "site,ts"),
+    ("reading", "reading_gaps", "site,gap_start"),
+    ("file", "ingest_reading_files", "site,ts"),
+    ("file", "ingest_ledger_files", "site,ledger_date,hour,metric"),
+    ("file", "ingest_plan_files", "site,plan_date,shift"),
     ("trend", "value_before", "site,date,boundary_hour"),
     ("trend", "block_volumes", "site,date,block"),
     ("trend", "daily_totals", "site,date"),

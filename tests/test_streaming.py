@@ -7,7 +7,10 @@ counter and an odd-minute reading.
 
 from __future__ import annotations
 
+import json
 import os
+import subprocess
+import sys
 import tempfile
 from datetime import datetime
 
@@ -107,3 +110,50 @@ def test_stream_block_volumes_equals_batch_after_restart(spark, landing):
     got = _deliver_and_restart(spark, landing, SR.stream_block_volumes)
     want = block_volumes(clean_readings(_all_rows(spark))).select("site", "date", "block", "volume")
     assert _sorted(got, ["site", "date", "block"]) == _sorted(want, ["site", "date", "block"])
+
+
+def test_stream_increments_keeps_rows_that_are_many_days_late(spark, landing):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    _land(spark, landing, 2)
+    SR.stream_increments(spark, landing, out=out)
+    late = [_row(20, "B", datetime(2024, 2, 20, h, 0), 10.0 * h) for h in (1, 3)]
+    late += [_row(22, "B", datetime(2024, 3, 2, 7, 0), 5.0)]
+    spark.createDataFrame(late, RAW_READINGS_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "readings_late.parquet"))
+    got = SR.stream_increments(spark, landing, out=out).where("site = 'B'")
+    assert {(r["ts"].month, r["ts"].day, r["ts"].hour): r["increment"] for r in got.collect()} == {
+        (2, 20, 1): 0.0, (2, 20, 3): 20.0, (3, 2, 7): 0.0, (3, 2, 8): 10.0,
+    }
+
+
+RESUME = """
+import json, sys
+from shiftcast.session import local_session
+from shiftcast.streaming import readings
+spark = local_session(2, shuffle_partitions=2, checkpoint_dir=sys.argv[2])
+rows = getattr(readings, sys.argv[3])(spark, sys.argv[1]).collect()
+print("ROWS", json.dumps(sorted([r["site"], str(r["ts"]), r["workable"]] for r in rows)))
+"""
+
+
+@pytest.mark.parametrize("job", ["stream_clean_readings", "stream_increments"])
+def test_streams_resume_in_a_new_session(spark, landing, job):
+    """Each call is a Spark application of its own; the second one sees a delivery that the first did not."""
+    shared = tempfile.mkdtemp(prefix="shared-")
+    package_home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+    def run():
+        env = {**os.environ, "PYTHONPATH": package_home}
+        done = subprocess.run([sys.executable, "-c", RESUME, landing, shared, job], env=env, capture_output=True, text=True, timeout=180)
+        assert done.returncode == 0, done.stderr[-2000:]
+        return json.loads(done.stdout.split("ROWS ")[1])
+
+    _land(spark, landing, 0)
+    _land(spark, landing, 1)
+    first = run()
+    # Without its first files a stream that started anew could not return their rows.
+    os.replace(os.path.join(landing, "readings_000.parquet"), os.path.join(landing, "seen_000.parquet"))
+    _land(spark, landing, 2)
+    second = run()
+    want = clean_readings(_all_rows(spark)).collect()
+    assert len(first) < len(second)
+    assert second == sorted([r["site"], str(r["ts"]), r["workable"]] for r in want)
