@@ -3,7 +3,8 @@
 Pieces are dealt at random to groups of bounded size, and each group is packed by itself: the
 longest piece first, each into the open sequence with the least room that still holds it. A
 segment tree over remaining capacities finds that sequence in logarithmic time. A group leaves
-about one sequence part-filled, a small share of the thousands it fills.
+about one sequence part-filled, a small share of the thousands it fills. Only lengths go into the
+groups; Spark joins the places found to the token ids.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from shiftcast.llm.common import read_table, stored
 from shiftcast.llm.tokens import tokenizer_file, word_ids
 from shiftcast.session import ship_package
 
-#: Mean number of pieces packed together; bounds a task's memory at about 64 MB of ids.
+#: Mean number of pieces packed together.
 GROUP_PIECES = 8_192
 
 
@@ -103,19 +104,21 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
     gaps and never longer than ``capacity``. Repeated rows are packed as often as they occur; an
     empty table gives no pieces.
     """
-    pieces = stored(token_pieces(documents, tokenizer, end_id, capacity), "pieces")
+    pieces = token_pieces(documents, tokenizer, end_id, capacity)
+    pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(groups)))
+    # By the stored number, so that repeated rows spread over all groups too.
+    dealt = pieces.select("piece_id", "length", F.pmod(F.xxhash64("piece_id"), F.lit(groups)).alias("pack_group"))
 
     def packed(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
+        frame = frame.sort_values("piece_id")
         bins, offsets = best_fit(frame["length"].tolist(), capacity)
         frame["sequence_id"] = np.array(bins, "i8") * groups + frame["pack_group"].to_numpy("i8")
         frame["offset"] = np.array(offsets, "i8")
-        return frame.drop(columns="pack_group")
+        return frame[["piece_id", "sequence_id", "offset"]]
 
-    fields = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
-    return dealt.groupBy("pack_group").applyInPandas(packed, fields)
+    places = dealt.groupBy("pack_group").applyInPandas(packed, "piece_id long, sequence_id long, offset long")
+    return pieces.join(places, "piece_id").drop("piece_id")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
