@@ -124,6 +124,34 @@ def dashboard_kpis(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF)
     )
 
 
+def network_report(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Dashboard figures summed over each region and over the network, with the silent sites counted.
+
+    Targets and closes count only for sites that have a forecast close, so that the deviation
+    compares like with like; it comes from the sums and is not a mean of the sites' deviations.
+    """
+    sites = read_table(spark, root, "sites").where("site IS NOT NULL").select("site", "region").distinct()
+    figures = dashboard_kpis(spark, root, as_of).select("site", "doc_id", "target", "baseline_close", "backlog")
+    closed = F.when(F.col("baseline_close").isNotNull(), F.col("target"))
+    sums = (
+        sites.join(figures, "site", "left")
+        .rollup("region")
+        .agg(
+            F.when(F.grouping("region") == 1, "network").otherwise("region").alias("level"),
+            F.count(F.lit(1)).alias("sites"),
+            F.count_if(F.col("doc_id").isNull()).alias("silent"),
+            F.coalesce(F.sum(closed), F.lit(0.0)).alias("target"),
+            F.coalesce(F.sum("baseline_close"), F.lit(0.0)).alias("forecast_close"),
+            F.coalesce(F.sum("backlog"), F.lit(0.0)).alias("backlog"),
+        )
+    )
+    gap = F.lit(100.0) * (F.col("forecast_close") - F.col("target")) / F.col("target")
+    deviation = F.when(F.col("target") > 0, gap).otherwise(F.lit(0.0))
+    return sums.select(
+        "level", "region", "sites", "silent", "target", "forecast_close", deviation.alias("deviation_pct"), "backlog"
+    )
+
+
 def comparison_curves(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Actual, nowcast, baseline, tomorrow, prior year and shipped by hour of the chosen day."""
     parsed = chosen(spark, root, as_of).withColumn("day", SN.text("$.current_day.date").try_cast("date"))

@@ -106,6 +106,18 @@ SELECT k.site, k.doc_id, k.target, b.baseline_close,
 FROM k LEFT JOIN b USING (site)
 """
 
+NETWORK_REPORT_SQL = f"""
+WITH s AS (SELECT DISTINCT site, region FROM sites WHERE site IS NOT NULL),
+j AS (SELECT s.site, s.region, k.* EXCLUDE (site) FROM s LEFT JOIN ({DASHBOARD_KPIS_SQL}) k ON k.site = s.site),
+l AS (SELECT 'region' AS level, * FROM j UNION ALL SELECT 'network', * REPLACE (NULL AS region) FROM j),
+t AS (SELECT level, region, count(*) AS sites, count(*) - count(doc_id) AS silent,
+             coalesce(sum(target) FILTER (WHERE baseline_close IS NOT NULL), 0.0) AS target,
+             coalesce(sum(baseline_close), 0.0) AS forecast_close, coalesce(sum(backlog), 0.0) AS backlog
+      FROM l GROUP BY level, region)
+SELECT level, region, sites, silent, target, forecast_close,
+       CASE WHEN target > 0 THEN 100.0 * (forecast_close - target) / target ELSE 0.0 END AS deviation_pct, backlog FROM t
+"""
+
 COMPARISON_CURVES_SQL = f"""
 WITH c AS (SELECT *, TRY_CAST(json_extract_string(body, '$.current_day.date') AS DATE) AS day FROM ({chosen_sql()})),
 h AS (SELECT site, day, body, unnest(range(0, 24)) AS hour FROM c),

@@ -72,6 +72,7 @@ CASES = [
     ("snapshot", "end_of_day_summary", "site"),
     ("snapshot", "target_deviation", "site"),
     ("snapshot", "dashboard_kpis", "site"),
+    ("snapshot", "network_report", "level,region"),
     ("snapshot", "comparison_curves", "site,hour"),
     ("snapshot", "split_horizon", "site,ts"),
     ("snapshot", "horizon_summary", "site"),
