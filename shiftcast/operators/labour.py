@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftcast.functions import round_half_up
+from shiftcast.functions import ntz_lit, round_half_up
 
 DEFAULT_RATE = 65.0
 DEFAULT_TPH = 60.0
@@ -85,12 +87,8 @@ def balance_hours(quarters: DataFrame, sites: DataFrame, rate: float = DEFAULT_R
     )
 
 
-def merge_labour(saved: DataFrame, proposed: DataFrame, mode: str = "fill") -> DataFrame:
-    """Merge proposed hours into saved entries.
-
-    * ``fill``: proposed quarters with no saved entry are added; saved entries stay as they are.
-    * ``rebalance``: proposed hours replace saved hours where both exist; saved rates are kept.
-    """
+def merge_labour(saved: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Adds the proposed quarters that have no saved entry; saved entries stay as they are."""
     keys = ["site", "quarter_start"]
     kept = saved.select(*keys, "planned_hours", "planned_rate", F.lit("saved").alias("source"))
     new = proposed.select(
@@ -99,17 +97,41 @@ def merge_labour(saved: DataFrame, proposed: DataFrame, mode: str = "fill") -> D
         F.col("proposed_rate").alias("planned_rate"),
         F.lit("proposed").alias("source"),
     )
-    if mode == "fill":
-        return kept.unionByName(new.join(saved.select(*keys), keys, "left_anti"))
-    if mode == "rebalance":
-        both = kept.alias("s").join(new.alias("p"), keys, "full_outer")
-        return both.select(
-            *keys,
-            F.coalesce("p.planned_hours", "s.planned_hours").alias("planned_hours"),
-            F.coalesce("s.planned_rate", "p.planned_rate").alias("planned_rate"),
-            F.when(F.col("p.planned_hours").isNotNull(), "proposed").otherwise("saved").alias("source"),
-        )
-    raise ValueError(f"unknown merge mode {mode!r}")
+    return kept.unionByName(new.join(saved.select(*keys), keys, "left_anti"))
+
+
+def rebalance_hours(labour: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Proposed hours replace the planned ones; the planned rate stays, even a missing one.
+
+    ``labour`` is ``(site, quarter_start, planned_hours, planned_rate, change)``. A quarter without
+    an entry gets one at the proposed rate.
+    """
+    old = labour.withColumn("entered", F.lit(True))
+    both = old.join(proposed.select("site", "quarter_start", "proposed_hours", "proposed_rate"), ["site", "quarter_start"], "full_outer")
+    touched = F.col("proposed_hours").isNotNull()
+    return both.select(
+        "site",
+        "quarter_start",
+        F.when(touched, F.col("proposed_hours")).otherwise(F.col("planned_hours")).alias("planned_hours"),
+        F.when(F.col("entered"), F.col("planned_rate")).otherwise(F.col("proposed_rate")).alias("planned_rate"),
+        F.when(touched, "rebalanced").otherwise(F.col("change")).alias("change"),
+    )
+
+
+def edit_field(labour: DataFrame, sites: DataFrame, quarter: datetime, field: str, value: float) -> DataFrame:
+    """Sets one field of one quarter at every site of ``sites``; the other field keeps its value.
+
+    A site without an entry for the quarter gets one whose other field is null.
+    """
+    if field not in ("planned_hours", "planned_rate"):
+        raise ValueError(f"unknown labour field {field!r}")
+    edits = sites.where("site IS NOT NULL").select("site", ntz_lit(quarter).alias("quarter_start")).distinct()
+    both = labour.join(edits.withColumn("edited", F.lit(True)), ["site", "quarter_start"], "full_outer")
+    new = {
+        field: F.when(F.col("edited"), F.lit(value)).otherwise(F.col(field)),
+        "change": F.when(F.col("edited"), "edited").otherwise(F.col("change")),
+    }
+    return both.withColumns(new).select(*labour.columns)
 
 
 def backlog_handoff(shift_sums: DataFrame, start_backlog: DataFrame) -> DataFrame:

@@ -129,6 +129,38 @@ def quarter_volumes(calendar: DataFrame, curve: DataFrame) -> DataFrame:
     )
 
 
+def closing_volumes(quarters: DataFrame, curves: DataFrame) -> DataFrame:
+    """Volume of each quarter on the curve it names, read at whole hours of the quarter's own date.
+
+    ``quarters`` has a ``curve`` name per row and ``curves`` the entries ``(site, curve, pos, ts,
+    value)``. The volume is the last hour's value less that of the hour before the start, at least
+    0; the counter restarts at midnight, so a quarter starting there counts from 0. A missing point
+    counts 0 and makes the quarter incomplete.
+    """
+    keys = ["site", "curve", "date"]
+    first_hour = F.hour("start_ts")
+    points = curves.select("site", "curve", F.to_date("ts").alias("date"), "ts", "pos", "value").where(
+        F.col("ts") == F.date_trunc("hour", "ts")
+    )
+    at = F.hour("ts")
+    last = F.when(at == first_hour + QUARTER_HOURS - 1, F.col("pos"))
+    before = F.when(at == first_hour - 1, F.col("pos"))
+    read = quarters.join(points, keys, "left").groupBy("site", "shift_no", "quarter", "start_ts", "curve").agg(
+        F.min_by("value", last).alias("close"), F.min_by("value", before).alias("open")
+    )
+    midnight = first_hour == 0
+    opening = F.when(midnight, F.lit(0.0)).otherwise(F.coalesce("open", F.lit(0.0)))
+    return read.select(
+        "site",
+        "shift_no",
+        "quarter",
+        "start_ts",
+        "curve",
+        F.greatest(F.coalesce("close", F.lit(0.0)) - opening, F.lit(0.0)).alias("volume"),
+        (F.col("close").isNotNull() & (midnight | F.col("open").isNotNull())).alias("complete"),
+    )
+
+
 def outlook_shifts(sites: DataFrame, as_of: datetime, k: int = 4) -> DataFrame:
     """The current shift and the next ``k - 1``: ``(site, position, shift, start_ts)``."""
     day = as_of.replace(hour=0, minute=0, second=0, microsecond=0)

@@ -59,6 +59,20 @@ SELECT site, shift_no, quarter, start_ts,
 FROM q
 """
 
+DASHBOARD_QUARTER_VOLUMES_SQL = f"""
+WITH e AS (SELECT 'nowcast' AS curve, * FROM ({curve_sql('$.current_day.nowcast')})
+           UNION ALL SELECT 'next_day', * FROM ({curve_sql('$.next_day.forecast')})
+           UNION ALL SELECT 'extended', * FROM ({curve_sql('$.extended')})),
+p AS (SELECT site, curve, ts, arg_min(value, pos) AS value FROM e GROUP BY site, curve, ts),
+q AS (SELECT *, CASE CAST(start_ts AS DATE) WHEN DATE '2024-03-14' THEN 'nowcast' WHEN DATE '2024-03-15' THEN 'next_day'
+                ELSE 'extended' END AS curve FROM ({_calendar(_DOC_SITES)}))
+SELECT q.site, q.shift_no, q.quarter, q.start_ts, q.curve,
+       greatest(coalesce(c.value, 0.0) - CASE WHEN hour(q.start_ts) = 0 THEN 0.0 ELSE coalesce(o.value, 0.0) END, 0.0) AS volume,
+       c.value IS NOT NULL AND (hour(q.start_ts) = 0 OR o.value IS NOT NULL) AS complete
+FROM q LEFT JOIN p c ON c.site = q.site AND c.curve = q.curve AND c.ts = q.end_ts - INTERVAL 1 HOUR
+       LEFT JOIN p o ON o.site = q.site AND o.curve = q.curve AND o.ts = q.start_ts - INTERVAL 1 HOUR
+"""
+
 SHIFT_OUTLOOK_SQL = f"""
 WITH ext AS ({EXTENDED_SQL}),
 q AS (SELECT d.site, v.position, v.shift, v.start_ts FROM ({_DOC_SITES}) d,
@@ -174,3 +188,19 @@ r AS (SELECT s.site, s.shift_no, s.shift_start, h0.h0 AS start_backlog, s.volume
       FROM r JOIN s ON s.site = r.site AND s.shift_no = r.shift_no + 1)
 SELECT site, shift_no, shift_start, start_backlog, volume, capacity, handoff_backlog FROM r
 """
+
+REVISE_LABOUR_PLAN_SQL = f"""
+WITH l AS ({SAVED_LABOUR_SQL}), p AS ({BALANCE_HOURS_SQL}),
+b AS (SELECT * FROM p WHERE quarter_start >= TIMESTAMP '2024-03-14 18:00:00' AND quarter_start < TIMESTAMP '2024-03-15 18:00:00'),
+r AS (SELECT site, quarter_start, planned_hours, planned_rate, 'saved' AS change FROM l ANTI JOIN b USING (site, quarter_start)
+      UNION ALL
+      SELECT b.site, b.quarter_start, b.proposed_hours, CASE WHEN l.site IS NULL THEN 65.0 ELSE l.planned_rate END, 'rebalanced'
+      FROM b LEFT JOIN l USING (site, quarter_start)),
+e AS (SELECT DISTINCT site, v.quarter_start, v.hours, v.rate FROM sites,
+      (VALUES (TIMESTAMP '2024-03-15 09:00:00', NULL, 70.0), (TIMESTAMP '2024-03-15 18:00:00', 40.0, NULL)) AS v(quarter_start, hours, rate)
+      WHERE site IS NOT NULL)
+SELECT site, quarter_start, planned_hours, planned_rate, change FROM r ANTI JOIN e USING (site, quarter_start)
+UNION ALL
+SELECT e.site, e.quarter_start, coalesce(e.hours, r.planned_hours), coalesce(e.rate, r.planned_rate), 'edited'
+FROM e LEFT JOIN r USING (site, quarter_start)
+"""

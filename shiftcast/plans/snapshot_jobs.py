@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftcast.operators import shifts as SH
 from shiftcast.plans.common import RUN_AS_OF
+from shiftcast.session import materialize
 from shiftcast.sources import snapshots as SN
 from shiftcast.sources.tables import read_table
 
@@ -24,12 +25,12 @@ def load_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_snapshots(spark: SparkSession, root: str, level: str = "strict") -> DataFrame:
-    return SN.valid_snapshots(SN.load_snapshots(_docs(spark, root)), level)
+    return SN.valid_snapshots(_docs(spark, root), level)
 
 
 def latest_snapshot(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, level: str = "strict") -> DataFrame:
     """Per site, the newest valid document among the last 48 hourly slots."""
-    return SN.latest_snapshot(SN.load_snapshots(_docs(spark, root)), as_of, level)
+    return SN.latest_documents(_docs(spark, root), as_of, level).drop("v")
 
 
 def snapshot_for_day(spark: SparkSession, root: str) -> DataFrame:
@@ -37,19 +38,17 @@ def snapshot_for_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chosen(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, level: str = "strict") -> DataFrame:
-    """Parsed bodies of each site's chosen document, with its run date."""
-    picks = latest_snapshot(spark, root, as_of, level)
-    return SN.chosen_documents(_docs(spark, root), picks)
+    """Each site's newest valid document, parsed: ``(site, doc_id, run_date, run_hour, v)``.
 
-
-def chosen_curve(spark: SparkSession, root: str, name: str, as_of: datetime = RUN_AS_OF, level: str = "strict") -> DataFrame:
-    """One curve of each site's chosen document: ``(doc_id, site, pos, ts, value)``."""
-    return SN.curve(chosen(spark, root, as_of, level), name)
+    One row per site, stored once: a job takes all its curves and figures from it, so the document
+    store is read and parsed a single time.
+    """
+    return materialize(SN.latest_documents(_docs(spark, root), as_of, level))
 
 
-def extended_curve(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+def extended_curve(documents: DataFrame) -> DataFrame:
     """The 48-hour curve of each chosen document, one entry per time (first in array order)."""
-    return SN.first_per_time(chosen_curve(spark, root, "extended", as_of))
+    return SN.first_per_time(SN.curve(documents, "extended"))
 
 
 def _closes(parsed: DataFrame) -> DataFrame:
@@ -66,8 +65,7 @@ def _closes(parsed: DataFrame) -> DataFrame:
 
 def end_of_day_summary(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Closing values of today's nowcast and baseline and of tomorrow, the target, tomorrow's rise."""
-    closes = _closes(chosen(spark, root, as_of))
-    return closes.select(
+    return _closes(chosen(spark, root, as_of)).select(
         "site",
         "nowcast_close",
         "baseline_close",
@@ -193,8 +191,8 @@ def comparison_curves(spark: SparkSession, root: str, as_of: datetime = RUN_AS_O
 
 def split_horizon(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Each hour of the 48-hour curve labelled today, tomorrow or later against the run date."""
-    curve = extended_curve(spark, root, as_of)
-    runs = latest_snapshot(spark, root, as_of).select("site", "run_date")
+    documents = chosen(spark, root, as_of)
+    curve, runs = extended_curve(documents), documents.select("site", "run_date")
     days = F.datediff(F.to_date("ts"), F.col("run_date"))
     return curve.join(runs, "site").select(
         "site",

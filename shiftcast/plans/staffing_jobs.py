@@ -56,11 +56,19 @@ def singles_headcount(spark: SparkSession, root: str, as_of: datetime = RUN_AS_O
 
 
 def headcount_plan(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None) -> DataFrame:
-    """Headcount per site, period, line and station; written partitioned by site and period."""
+    """Headcount per site, period, line and station; stored under the run date, so a rerun replaces
+    that day's plan only."""
     out = out or output_path(spark, root, "headcount")
     plan = _stations(spark, root, as_of).select("site", "period", "line", "station", "volume", "heads")
-    plan.hint("rebalance", "site", "period").write.mode("overwrite").partitionBy("site", "period").parquet(out)
-    return spark.read.parquet(out).select("site", "period", "line", "station", "volume", "heads")
+    (
+        plan.withColumn("run_date", F.lit(as_of.date()))
+        .hint("rebalance")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .parquet(out)
+    )
+    return spark.read.parquet(out).where(F.col("run_date") == F.lit(as_of.date())).drop("run_date")
 
 
 def multi_mix(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:

@@ -28,8 +28,12 @@ CURVES = {
 
 
 def with_variant(docs: DataFrame) -> DataFrame:
-    """Adds ``v``: the parsed body, null when it is not valid JSON."""
-    return docs.withColumn("v", F.try_parse_json("body"))
+    """Adds ``v``: the parsed body, null when it is not valid JSON.
+
+    The optimizer copies a plain column's expression into everything that reads it, which would
+    parse a document once per field. It never copies a generator, so here it is parsed once.
+    """
+    return docs.select("*", F.explode(F.array(F.try_parse_json("body"))).alias("v"))
 
 
 def _node(path: str) -> Column:
@@ -71,30 +75,38 @@ def last_number(path: str, default: float | None = None) -> Column:
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
-def load_snapshots(docs: DataFrame) -> DataFrame:
-    """One row per document with its defaults filled and three validity levels.
+def _flag(c: Column) -> Column:
+    return F.coalesce(F.col("v").isNotNull() & c, F.lit(False))
+
+
+def passes(level: str) -> Column:
+    """Whether a parsed document passes a validity level.
 
     * strict: both dates set and not ``N/A``, ledger metrics present, ``extended`` an array;
     * basic: ``current_day``, ``next_day`` and ``ledger`` present;
     * staffing: ``next_day`` and ``ledger.metrics`` present.
     """
+    if level == "strict":
+        dates = [text("$.current_day.date"), text("$.next_day.date")]
+        dated = dates[0].isNotNull() & (dates[0] != "N/A") & dates[1].isNotNull() & (dates[1] != "N/A")
+        return _flag(dated & present("$.ledger.metrics") & is_array("$.extended"))
+    if level == "basic":
+        return _flag(present("$.current_day") & present("$.next_day") & present("$.ledger"))
+    if level == "staffing":
+        return _flag(present("$.next_day") & present("$.ledger.metrics"))
+    raise ValueError(f"unknown validity level {level!r}")
+
+
+def load_snapshots(docs: DataFrame) -> DataFrame:
+    """One row per document with its defaults filled and its three validity levels."""
     parsed = with_variant(docs)
     ok = F.col("v").isNotNull()
     today_date = text("$.current_day.date")
     next_date = text("$.next_day.date")
 
-    def date_set(c: Column) -> Column:
-        return c.isNotNull() & (c != "N/A")
-
     def when_ok(c: Column) -> Column:
         return F.when(ok, c)
 
-    def flag(c: Column) -> Column:
-        return F.coalesce(ok & c, F.lit(False))
-
-    strict = date_set(today_date) & date_set(next_date) & present("$.ledger.metrics") & is_array("$.extended")
-    basic = present("$.current_day") & present("$.next_day") & present("$.ledger")
-    staffing = present("$.next_day") & present("$.ledger.metrics")
     return parsed.select(
         "doc_id",
         "site",
@@ -109,37 +121,35 @@ def load_snapshots(docs: DataFrame) -> DataFrame:
         when_ok(points(CURVES["baseline"])).alias("baseline_points"),
         when_ok(points(CURVES["next_day"])).alias("next_points"),
         when_ok(points(CURVES["extended"])).alias("extended_points"),
-        flag(strict).alias("strict"),
-        flag(basic).alias("basic"),
-        flag(staffing).alias("staffing"),
-        flag(today_date == F.date_format("run_date", "yyyy-MM-dd")).alias("date_matches"),
+        *[passes(level).alias(level) for level in ("strict", "basic", "staffing")],
+        _flag(today_date == F.date_format("run_date", "yyyy-MM-dd")).alias("date_matches"),
     )
 
 
-def valid_snapshots(loaded: DataFrame, level: str = "strict") -> DataFrame:
-    if level not in ("strict", "basic", "staffing"):
-        raise ValueError(f"unknown validity level {level!r}")
-    return loaded.where(F.col(level)).select("doc_id", "site", "run_date", "run_hour", "stored_at")
+def valid_snapshots(docs: DataFrame, level: str = "strict") -> DataFrame:
+    return with_variant(docs).where(passes(level)).select("doc_id", "site", "run_date", "run_hour", "stored_at")
 
 
-def latest_snapshot(loaded: DataFrame, as_of: datetime, level: str = "strict", hours: int = 48) -> DataFrame:
+def latest_documents(docs: DataFrame, as_of: datetime, level: str = "strict", hours: int = 48) -> DataFrame:
     """Per site, the newest valid document among the last ``hours`` hourly slots, the current one
-    included; within a slot the latest ``stored_at``, then the larger ``doc_id``.
+    included, with its parsed body ``v``; within a slot the latest ``stored_at``, then the larger
+    ``doc_id``.
 
-    The slot range is a filter on ``run_date`` first, so a date-partitioned store is pruned.
+    The slots are cut before anything is parsed, by ``run_date`` first, so a date-partitioned store
+    is pruned.
     """
     current = as_of.replace(minute=0, second=0, microsecond=0)
     first = current - timedelta(hours=hours - 1)
     slot = at_hour(F.col("run_date"), F.col("run_hour"))
-    eligible = valid_snapshots(loaded, level).where(
+    recent = docs.where(
         F.col("run_date").between(F.lit(first.date()), F.lit(current.date()))
         & (slot >= ntz_lit(first))
         & (slot <= ntz_lit(current))
     )
     order = F.struct(slot, F.col("stored_at"), F.col("doc_id"))
-    return eligible.groupBy("site").agg(
-        F.max_by(F.struct("doc_id", "run_date", "run_hour"), order).alias("chosen")
-    ).select("site", "chosen.doc_id", "chosen.run_date", "chosen.run_hour")
+    return with_variant(recent).where(passes(level)).groupBy("site").agg(
+        F.max_by(F.struct("doc_id", "run_date", "run_hour", "v"), order).alias("chosen")
+    ).select("site", "chosen.*")
 
 
 def snapshot_for_day(loaded: DataFrame) -> DataFrame:
@@ -151,11 +161,6 @@ def snapshot_for_day(loaded: DataFrame) -> DataFrame:
     ).select("site", "run_date", "chosen.doc_id", "chosen.run_hour")
 
 
-def chosen_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Parsed bodies (``v``) of the chosen documents."""
-    return with_variant(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"))
-
-
 def curve(parsed: DataFrame, name: str) -> DataFrame:
     """Entries of one curve in array order: ``(doc_id, site, pos, ts, value)``.
 

@@ -74,3 +74,18 @@ def test_ingest_counts_equal_a_per_key_count(spark, data_root, tmp_path):
     }
     assert got == want
     assert sum(v[2] for v in got.values()) > 0
+
+
+def test_documents_are_cut_to_the_slots_and_parsed_once(spark, sf0001):
+    from shiftcast.plans.common import RUN_AS_OF
+    from shiftcast.sources import snapshots as SN
+
+    plan = _plan(SN.latest_documents(spark.read.parquet(f"{sf0001}/snapshot_docs.parquet"), RUN_AS_OF))
+    assert plan.split("\n\n\n")[0].count("Generate") == 1 and "GreaterThanOrEqual(run_date" in plan
+    assert max(line.count("parseJson") for line in plan.splitlines()) == 1
+    assert all("parseJson" not in line for line in plan.splitlines() if line.startswith("Condition"))
+
+
+def test_backlog_plan_reads_the_document_store_once(spark, sf0001):
+    plan = _plan(shift_jobs.backlog_handoff_plan(spark, sf0001))
+    assert "snapshot_docs" not in plan and "parseJson" not in plan

@@ -83,6 +83,7 @@ CASES = [
     ("shift", "upcoming_shifts", "site,rank"),
     ("shift", "quarter_context", "site,shift_no,quarter"),
     ("shift", "quarter_volumes", "site,shift_no,quarter"),
+    ("shift", "dashboard_quarter_volumes", "site,shift_no,quarter"),
     ("shift", "shift_outlook", "site,position"),
     ("shift", "shift_extremes", "site"),
     ("shift", "yoy_shift", "site"),
@@ -90,6 +91,7 @@ CASES = [
     ("shift", "shift_totals", "site,shift_no"),
     ("shift", "balance_hours", "site,quarter_start"),
     ("shift", "merge_labour", "site,quarter_start"),
+    ("shift", "revise_labour_plan", "site,quarter_start"),
     ("shift", "backlog_handoff_plan", "site,shift_no"),
     ("staffing", "effective_rates", "site,department,station"),
     ("staffing", "half_shift_volumes", "site,period"),
