@@ -28,13 +28,16 @@ from shiftcast.sources.readings import day_actuals
 
 
 def _history(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
-    """Weekday trends and the overall daily summary per site, as one struct."""
+    """Weekday and block trends and the overall daily summary per site, as one struct."""
+    cells = block_trends(spark, root, as_of).groupBy("site").agg(
+        F.sort_array(F.collect_list(F.struct("weekday", "block", "avg_long", "avg_short", "pct_change"))).alias("blocks")
+    )
     weekdays = weekday_trends(spark, root, as_of).groupBy("site").agg(
         F.sort_array(F.collect_list(F.struct("weekday", "avg_long", "avg_short", "last_volume", "pct_change"))).alias("weekdays")
     )
     summary = overall_summary(spark, root, as_of)
-    return weekdays.join(summary, "site", "full_outer").select(
-        "site", F.struct("weekdays", "days", "mean_daily", "latest_rolling").alias("history")
+    return weekdays.join(cells, "site", "full_outer").join(summary, "site", "full_outer").select(
+        "site", F.struct("weekdays", "blocks", "days", "mean_daily", "latest_rolling").alias("history")
     )
 
 
@@ -44,12 +47,21 @@ def _prior(spark: SparkSession, root: str, as_of: datetime, horizon: str) -> Dat
     )
 
 
-def _publish(spark: SparkSession, root: str, as_of: datetime, curves: dict[str, DataFrame], out: str) -> DataFrame:
+def _publish(
+    spark: SparkSession, root: str, as_of: datetime, curves: dict[str, DataFrame], out: str, only: DataFrame | None = None
+) -> DataFrame:
+    """Store the run slot's snapshots and return them as stored.
+
+    ``only`` names the sites to publish. It is a semi join on each curve, which the optimizer moves
+    below the aggregations towards the tables, so other sites cost next to nothing.
+    """
     readings = clean(spark, root)
     curves = dict(curves)
     curves["prior_year"] = _prior(spark, root, as_of, "today")
     curves["next_prior_year"] = _prior(spark, root, as_of, "tomorrow")
     curves["actuals"] = day_actuals(readings, as_of).select("site", "ts", F.col("workable").alias("value"))
+    if only is not None:
+        curves = {name: curve.join(only, "site", "left_semi") for name, curve in curves.items()}
     snapshots = SN.assemble_snapshots(
         curves["baseline"].select("site"),
         curves,
@@ -61,19 +73,25 @@ def _publish(spark: SparkSession, root: str, as_of: datetime, curves: dict[str,
     SN.write_snapshots(snapshots, out)
     return spark.read.parquet(out).where(
         (F.col("run_date") == F.lit(as_of.date())) & (F.col("run_hour") == as_of.hour)
-    ).select("site", "run_date", "run_hour", "stored_at", "body")
+    ).select("doc_id", "site", "run_date", "run_hour", "stored_at", "body")
 
 
-def publish_snapshots(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None) -> DataFrame:
+def publish_snapshots(
+    spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None, only: DataFrame | None = None
+) -> DataFrame:
     """Assemble one snapshot per site for the run slot from the reconciled curves, actuals,
-    ledger and trends, and store it; a rerun in the same slot replaces it."""
+    ledger and trends, and store it; a rerun in the same slot replaces it.
+
+    With ``out`` set to the ``snapshot_docs.parquet`` folder of a tables folder, the dashboard,
+    labour and staffing jobs over that folder read what is published here.
+    """
     curves = {
         "nowcast": FJ.nowcast(spark, root, as_of).drop("actual"),
         "baseline": FJ.baseline_forecast(spark, root, as_of),
         "next_day": FJ.next_day_forecast(spark, root, as_of),
         "extended": FJ.rolling_forecast(spark, root, as_of),
     }
-    return _publish(spark, root, as_of, curves, out or output_path(spark, root, "snapshots"))
+    return _publish(spark, root, as_of, curves, out or output_path(spark, root, "snapshots"), only)
 
 
 def _model_increments(spark: SparkSession, root: str, as_of: datetime, days: int = 3) -> DataFrame:
@@ -135,7 +153,8 @@ def increment_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN
 
 def level_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None) -> DataFrame:
     """The hourly run on the counter level: the seasonal level model and the forest, blended
-    with targets and same-day actuals, plus block trends; every curve in long form."""
+    with targets and same-day actuals, plus block trends and a published snapshot; every curve in
+    long form."""
     out = out or output_path(spark, root, "level_run")
     origin = today(as_of)
     levels = MJ.level_forecast(spark, root, as_of).select("site", "ts", F.greatest(F.col("y"), F.lit(0.0)).alias("b")).cache()
@@ -148,13 +167,18 @@ def level_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN_AS_
     slopes = RC.same_day_slope(actuals, readings.select("site").distinct())
     forest = MJ.forest_forecast(spark, root, as_of)
     trends = block_trends(spark, root, as_of)
+    now = RC.weighted_nowcast(b_today, targets, actuals, slopes)
+    baseline = RC.weighted_baseline(b_today, targets)
+    extended = RC.rolling_level_forecast(b_today, strong, as_of)
+    nxt = RC.rebased_next_day(b_next, strong)
+    _publish(spark, root, as_of, {"nowcast": now, "baseline": baseline, "next_day": nxt, "extended": extended}, f"{out}/snapshots")
     curves = (
         _long("level_model", levels.withColumnRenamed("b", "value"), as_of)
         .unionByName(_long("forest", forest, as_of))
-        .unionByName(_long("weighted_nowcast", RC.weighted_nowcast(b_today, targets, actuals, slopes), as_of))
-        .unionByName(_long("weighted_baseline", RC.weighted_baseline(b_today, targets), as_of))
-        .unionByName(_long("rolling_level", RC.rolling_level_forecast(b_today, strong, as_of), as_of))
-        .unionByName(_long("rebased_next_day", RC.rebased_next_day(b_next, strong), as_of))
+        .unionByName(_long("weighted_nowcast", now, as_of))
+        .unionByName(_long("weighted_baseline", baseline, as_of))
+        .unionByName(_long("rolling_level", extended, as_of))
+        .unionByName(_long("rebased_next_day", nxt, as_of))
     )
     curves.write.mode("overwrite").parquet(f"{out}/curves")
     trends.write.mode("overwrite").parquet(f"{out}/trends")

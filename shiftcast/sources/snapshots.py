@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftcast.functions import at_hour, ntz_lit
+from shiftcast.functions import at_hour, hour_floor, ntz_lit
 
 CURVE_TYPE = "array<struct<Time:string,value:double>>"
 
@@ -189,13 +189,15 @@ def first_per_time(entries: DataFrame) -> DataFrame:
 def curve_entries(curve: DataFrame) -> DataFrame:
     """``(site, ts, value)`` rows gathered into one time-ordered array of ``{Time, value}`` per site.
 
-    A curve is at most a few dozen hours per site, so the array is bounded.
+    An hour carries its last value, however dense the feed, so a curve of two days has at most 48
+    entries.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("ts", "value")))
+    hourly = curve.groupBy("site", hour_floor("ts").alias("hour_ts")).agg(F.max_by("value", "ts").alias("value"))
+    ordered = F.sort_array(F.collect_list(F.struct("hour_ts", "value")))
     entries = F.transform(
-        ordered, lambda e: F.struct(F.date_format(e["ts"], "yyyy-MM-dd'T'HH:00").alias("Time"), e["value"].alias("value"))
+        ordered, lambda e: F.struct(F.date_format(e["hour_ts"], "yyyy-MM-dd'T'HH:00").alias("Time"), e["value"].alias("value"))
     )
-    return curve.groupBy("site").agg(entries.alias("entries"))
+    return hourly.groupBy("site").agg(entries.alias("entries"))
 
 
 def assemble_snapshots(
@@ -211,14 +213,15 @@ def assemble_snapshots(
     ``curves`` holds ``nowcast``, ``baseline``, ``prior_year``, ``actuals``, ``next_day``,
     ``next_prior_year`` and ``extended`` as ``(site, ts, value)``; ``ledger`` is the day's long
     ledger ``(site, hour, metric, value)``; ``history`` is one row per site with a ``history``
-    struct. A missing curve becomes an empty array.
+    struct. A missing curve becomes an empty array and a metric's missing hour 0. ``doc_id`` follows
+    from site and slot, so a rerun keeps it.
     """
     frame = sites.select("site").distinct()
     for name, curve in curves.items():
         frame = frame.join(curve_entries(curve).withColumnRenamed("entries", name), "site", "left")
     hours = ledger.select("site", "hour").distinct().groupBy("site").agg(F.sort_array(F.collect_list("hour")).alias("hours"))
     per_metric = ledger.groupBy("site", "metric").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("hour", "value"))), lambda e: e["value"]).alias("values")
+        F.map_from_entries(F.collect_list(F.struct("hour", "value"))).alias("values")
     )
     metrics = per_metric.groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("metric", "values"))).alias("metrics"))
     frame = (
@@ -231,6 +234,13 @@ def assemble_snapshots(
     def arr(name: str):
         return F.coalesce(F.col(name), F.array())
 
+    def at(name: str, position: int):
+        return F.coalesce(F.try_element_at(name, F.lit(position))["value"], F.lit(0.0))
+
+    aligned = F.transform_values(
+        "metrics", lambda _, values: F.transform("hours", lambda h: F.coalesce(F.try_element_at(values, h), F.lit(0.0)))
+    )
+
     today = as_of.date()
     tomorrow = today + timedelta(days=1)
     body = F.struct(
@@ -251,11 +261,18 @@ def assemble_snapshots(
         arr("extended").alias("extended"),
         F.struct(
             F.transform(F.coalesce("hours", F.array().cast("array<int>")), lambda h: F.format_string("%02d:00", h)).alias("time_points"),
-            F.col("metrics").alias("metrics"),
+            aligned.alias("metrics"),
         ).alias("ledger"),
+        F.struct(
+            F.col("target").alias("target"),
+            at("nowcast", -1).alias("nowcast_close"),
+            at("next_day", -1).alias("next_close"),
+            (at("next_day", -1) - at("next_day", 1)).alias("next_rise"),
+        ).alias("end_of_day"),
         F.col("history").alias("history"),
     )
     return frame.select(
+        F.xxhash64("site", F.lit(today), F.lit(as_of.hour)).alias("doc_id"),
         "site",
         F.lit(today).alias("run_date"),
         F.lit(as_of.hour).alias("run_hour"),

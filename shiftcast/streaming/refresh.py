@@ -1,22 +1,23 @@
 """Republishing snapshots as readings arrive.
 
-Each micro-batch of readings names the sites it touches; their snapshots for the run slot are
+Each micro-batch of readings and ledger rows names the sites it touches; their snapshots for the run slot are
 rebuilt from the current tables and merged into the slot, so other sites' documents in the same
 slot stay as they are. Rows that arrive late simply count at the next refresh.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftcast.plans.common import RUN_AS_OF
 from shiftcast.plans.run_jobs import publish_snapshots
-from shiftcast.session import output_path
-from shiftcast.sources.readings import RAW_READINGS_SCHEMA
+from shiftcast.session import materialize, output_path
 from shiftcast.streaming.readings import _run
-from shiftcast.streaming.tables import existing, readings_source
+from shiftcast.streaming.tables import existing
 
 
 def merge_slot(fresh: DataFrame, path: str) -> None:
@@ -37,19 +38,32 @@ def merge_slot(fresh: DataFrame, path: str) -> None:
     )
 
 
+def _arrivals(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Sites named by the files of ``table`` landing in ``root``, as a stream."""
+    return spark.readStream.schema("site string").parquet(os.path.join(root, f"{table}*.parquet"))
+
+
 def stream_refresh(
-    spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    root: str,
+    as_of: datetime | Callable[[], datetime] = RUN_AS_OF,
+    out: str | None = None,
+    available_now: bool = True,
 ) -> DataFrame:
-    """On each arrival of readings, republish the snapshot of every site the rows touch."""
-    out = out or output_path(spark, root, "stream_refresh")
+    """On each arrival of readings or ledger rows, republish the snapshot of every site they touch.
+
+    A live stream passes a clock such as ``datetime.now`` as ``as_of``: each batch then publishes in
+    the slot of its own time. A fixed time replays one slot.
+    """
+    out = out or output_path(spark, root, "site_refresh")
     store = f"{out}/snapshots"
     staging = f"{out}/staging"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("site").distinct()
-        built = publish_snapshots(spark, root, as_of, out=f"{staging}/{batch_id}")
-        merge_slot(built.join(touched, "site", "left_semi"), store)
+        touched = materialize(batch.where("site IS NOT NULL").distinct())
+        at = as_of() if callable(as_of) else as_of
+        merge_slot(publish_snapshots(spark, root, at, f"{staging}/{batch_id}", touched), store)
 
-    source = readings_source(spark, root, RAW_READINGS_SCHEMA)
+    source = _arrivals(spark, root, "readings").unionByName(_arrivals(spark, root, "ledger_cells"))
     _run(source.writeStream.foreachBatch(refresh), f"{out}/checkpoint", available_now)
-    return spark.read.parquet(store).select("site", "run_date", "run_hour", "stored_at", "body")
+    return spark.read.parquet(store).select("doc_id", "site", "run_date", "run_hour", "stored_at", "body")
