@@ -22,8 +22,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.functions import half_even
-from shiftcast.operators.calendar import FEATURES
+from shiftcast.functions import half_even, hour_floor
+from shiftcast.operators.calendar import FEATURES, calendar_features, encode_features
 
 
 @dataclass(frozen=True)
@@ -41,17 +41,41 @@ def site_scale(days: DataFrame) -> DataFrame:
     )
 
 
-def weighted_training_rows(encoded: DataFrame, scales: DataFrame) -> DataFrame:
-    """One row per distinct feature vector: mean scaled label ``target`` and row count ``weight``."""
-    scaled = encoded.join(scales, "site").withColumn("target", F.col("label") / F.col("scale"))
-    return scaled.groupBy(*FEATURES).agg(
-        F.avg("target").alias("target"), F.count(F.lit(1)).cast("double").alias("weight")
+def site_hours(clean: DataFrame) -> DataFrame:
+    """One row per site and hour with readings: their mean level, their number and the last one."""
+    return clean.groupBy("site", hour_floor("ts").alias("hour_ts")).agg(
+        F.avg("workable").alias("level"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max("ts").alias("last_ts"),
+        F.max_by("workable", "ts").alias("last"),
     )
 
 
-def fit_forest(encoded: DataFrame, scales: DataFrame, spec: ForestSpec = ForestSpec()) -> PipelineModel:
-    """Train on ``encoded`` rows (the features and ``label``), labels divided by the site scale."""
-    train = weighted_training_rows(encoded, scales)
+def training_rows(hours: DataFrame, scales: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``weighted_rows`` of all sites' hours, labels divided by the site scale.
+
+    Sites are merged per hour of history before features are looked up, so the holiday join and the
+    encoding see calendar hours, not readings.
+    """
+    scaled = hours.join(scales, "site")
+    network = scaled.groupBy(F.col("hour_ts").alias("ts")).agg(
+        (F.sum(F.col("level") / F.col("scale") * F.col("readings")) / F.sum("readings")).alias("workable"),
+        F.sum("readings").cast("double").alias("weight"),
+    )
+    features = calendar_features(network.withColumn("site", F.lit("all")))
+    return weighted_rows(encode_features(features, holidays).join(network.select("ts", "weight"), "ts"))
+
+
+def weighted_rows(encoded: DataFrame) -> DataFrame:
+    """One row per distinct feature vector: mean label ``target`` and total ``weight``."""
+    weight = F.sum("weight")
+    return encoded.groupBy(*FEATURES).agg(
+        (F.sum(F.col("label") * F.col("weight")) / weight).alias("target"), weight.alias("weight")
+    )
+
+
+def fit_forest(train: DataFrame, spec: ForestSpec = ForestSpec()) -> PipelineModel:
+    """Train on ``weighted_rows``."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestRegressor(
         featuresCol="features",

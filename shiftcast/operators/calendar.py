@@ -55,12 +55,11 @@ def calendar_features(readings: DataFrame, peak_hours: tuple[int, int] = (6, 17)
     )
 
 
-def holiday_flags(dates: DataFrame, holidays: DataFrame, days: int = 3) -> DataFrame:
-    """``is_holiday``, ``near_holiday`` (a holiday within +-``days``) and the holiday's name.
+def holiday_calendar(holidays: DataFrame, days: int = 3) -> DataFrame:
+    """``(date, holiday_name)`` of every date within ``days`` of a holiday; the name is null beside it.
 
-    The band join is an equi-join: each holiday is expanded to the ``2 * days + 1`` dates it is
-    near and de-duplicated, so both sides hold at most one row per calendar date. No hint is
-    given: adaptive execution broadcasts them once it has measured how small they are.
+    A holiday is expanded to the ``2 * days + 1`` dates it is near, so that finding near dates is an
+    equi-join. One row per date, whatever the number of sites.
     """
     on_date = holidays.groupBy(F.col("holiday_date").alias("date")).agg(
         F.min("holiday_name").alias("holiday_name")
@@ -72,36 +71,37 @@ def holiday_flags(dates: DataFrame, holidays: DataFrame, days: int = 3) -> DataF
             ).alias("date")
         )
         .distinct()
-        .withColumn("near_holiday", F.lit(True))
     )
-    return (
-        dates.join(on_date, "date", "left")
-        .join(near, "date", "left")
-        .select(
-            "site",
-            "date",
-            F.col("holiday_name").isNotNull().alias("is_holiday"),
-            F.coalesce("near_holiday", F.lit(False)).alias("near_holiday"),
-            "holiday_name",
-        )
+    return near.join(on_date, "date", "left")
+
+
+def with_holidays(dated: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Adds ``is_holiday``, ``near_holiday`` (a holiday within three days) and the holiday's name.
+
+    The join is on ``date`` alone; adaptive execution broadcasts the calendar once it has measured
+    how small it is.
+    """
+    near = holiday_calendar(holidays).withColumn("near_holiday", F.lit(True))
+    return dated.join(near, "date", "left").withColumns(
+        {"is_holiday": F.col("holiday_name").isNotNull(), "near_holiday": F.coalesce("near_holiday", F.lit(False))}
     )
 
 
+def holiday_flags(dates: DataFrame, holidays: DataFrame) -> DataFrame:
+    return with_holidays(dates, holidays).select("site", "date", "is_holiday", "near_holiday", "holiday_name")
+
+
 def _as_int(flag):
     return F.coalesce(flag, F.lit(False)).cast("int")
 
 
-def encode_features(features: DataFrame, flags: DataFrame) -> DataFrame:
-    """Numeric features per reading: calendar parts, four 0/1 flags and one-hot weekday and season.
-
-    ``flags`` is per ``(site, date)``; the join is on the same keys as the features' partitioning.
-    """
-    joined = features.join(flags.select("site", "date", "is_holiday", "near_holiday"), ["site", "date"], "left")
+def encode_features(features: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Numeric features per reading: calendar parts, four 0/1 flags and one-hot weekday and season."""
     weekday_cols = [
         (F.col("weekday") == F.lit(day)).cast("int").alias(f"wd_{day[:3].lower()}") for day in WEEKDAYS
     ]
     season_cols = [(F.col("season") == F.lit(s)).cast("int").alias(f"s_{s.lower()}") for s in SEASONS]
-    return joined.select(
+    return with_holidays(features, holidays).select(
         "site",
         "ts",
         "hour",

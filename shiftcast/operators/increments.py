@@ -1,8 +1,8 @@
 """From a cumulative daily counter to increments, hourly series and as-of levels.
 
-The counter resets at local midnight, so every window here is partitioned by ``(site, date)``
-or works on a per-site hourly series, whose length is bounded by the time span, not by the
-number of readings. Dense feeds are reduced to hours before any per-site window.
+The counter resets at local midnight. Windows over single readings span one hour of a site; those
+over a day or a site's history run on hourly rows, whose number is bounded by the time span, not by
+the feed.
 """
 
 from __future__ import annotations
@@ -13,16 +13,32 @@ from pyspark.sql import functions as F
 from shiftcast.functions import hour_floor
 
 
-def day_window() -> Window:
-    """Readings of one site and date in time order."""
-    return Window.partitionBy("site", "date").orderBy("ts")
+def with_previous(clean: DataFrame) -> DataFrame:
+    """``clean`` with its ``date`` and ``previous``: the day's reading before, null for the first.
+
+    One day of a dense feed can be too much for one task, so readings are ordered within their hour
+    only. An hour's first reading looks back to the last one of the day's earlier hours, taken from
+    one row per hour. Both sides read the same clean rows under a key that is never null, so Spark
+    cleans the feed once and readings without a site keep their order too.
+    """
+    timed = clean.withColumns({"date": F.to_date("ts"), "hour_ts": hour_floor("ts"), "feed": F.coalesce("site", F.lit(""))})
+    lasts = timed.groupBy("feed", "date", "hour_ts").agg(F.max_by("workable", "ts").alias("last"))
+    earlier = lasts.select(
+        "feed", "hour_ts", F.lag("last").over(Window.partitionBy("feed", "date").orderBy("hour_ts")).alias("earlier")
+    )
+    within = F.lag("workable").over(Window.partitionBy("feed", "hour_ts").orderBy("ts"))
+    return (
+        timed.join(earlier, ["feed", "hour_ts"], "left")
+        .withColumn("previous", F.coalesce(within, F.col("earlier")))
+        .drop("feed", "hour_ts", "earlier")
+    )
 
 
 def with_increments(clean: DataFrame) -> DataFrame:
     """``clean`` with its ``date`` and ``increment``, see ``counter_increments``."""
-    rise = F.col("workable") - F.lag("workable").over(day_window())
     # ``greatest`` skips nulls, so the day's first reading counts 0.
-    return clean.withColumn("date", F.to_date("ts")).withColumn("increment", F.greatest(rise, F.lit(0.0)))
+    rise = F.greatest(F.col("workable") - F.col("previous"), F.lit(0.0))
+    return with_previous(clean).withColumn("increment", rise).drop("previous")
 
 
 def counter_increments(clean: DataFrame) -> DataFrame:
@@ -38,12 +54,8 @@ def curve_increments(clean: DataFrame) -> DataFrame:
 
     A day's increments sum to its last value, which is what period volumes need.
     """
-    prev = F.lag("workable", 1, 0.0).over(day_window())
-    return (
-        clean.withColumn("date", F.to_date("ts"))
-        .withColumn("increment", F.col("workable") - prev)
-        .select("site", "date", "ts", "increment")
-    )
+    increment = F.col("workable") - F.coalesce("previous", F.lit(0.0))
+    return with_previous(clean).select("site", "date", "ts", increment.alias("increment"))
 
 
 def site_hour_grid(hourly: DataFrame) -> DataFrame:

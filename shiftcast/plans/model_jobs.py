@@ -108,29 +108,24 @@ def level_forecast(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF)
     return SE.predict_seasonal(coefficients, grid, SE.LEVEL_MODEL)
 
 
-def _encoded(readings: DataFrame, holidays: DataFrame) -> DataFrame:
-    features = C.calendar_features(readings)
-    flags = C.holiday_flags(features.select("site", "date").distinct(), holidays)
-    return C.encode_features(features, flags)
-
-
 def train_forest(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, spec: FR.ForestSpec = FR.ForestSpec()):
-    """The fitted forest and the per-site label scales."""
-    readings = clean(spark, root)
-    holidays = read_table(spark, root, "holidays")
-    scales = FR.site_scale(T.daily_totals(T.block_volumes(readings)))
-    train = _encoded(readings.where(F.col("ts") < ntz_lit(today(as_of))), holidays)
-    return FR.fit_forest(train, scales, spec), scales, train
+    """The fitted forest, the per-site label scales and the sites with training rows.
+
+    The feed is read once, into one stored row per site and hour.
+    """
+    hours = materialize(FR.site_hours(clean(spark, root)))
+    closing = hours.select("site", F.col("last_ts").alias("ts"), F.col("last").alias("workable"))
+    scales = FR.site_scale(T.daily_totals(T.block_volumes(closing)))
+    history = hours.where(F.col("hour_ts") < ntz_lit(today(as_of)))
+    rows = FR.training_rows(history, scales, read_table(spark, root, "holidays"))
+    return FR.fit_forest(rows, spec), scales, history.select("site").distinct()
 
 
 def forest_forecast(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Forest forecast of the counter for every hour of today and tomorrow."""
-    model, scales, _ = train_forest(spark, root, as_of)
-    # Sites with training rows are the sites with a clean reading before the run date; taken
-    # from the readings, not from the encoded features, to skip the holiday joins.
-    trained = clean(spark, root).where(F.col("ts") < ntz_lit(today(as_of))).select("site").distinct()
+    model, scales, trained = train_forest(spark, root, as_of)
     grid = _two_day_grid(trained, as_of).withColumn("workable", F.lit(None).cast("double"))
-    encoded = _encoded(grid, read_table(spark, root, "holidays"))
+    encoded = C.encode_features(C.calendar_features(grid), read_table(spark, root, "holidays"))
     return FR.predict_forest(model, encoded, scales)
 
 

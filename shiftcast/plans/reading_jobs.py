@@ -63,9 +63,7 @@ def holiday_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_features(spark: SparkSession, root: str) -> DataFrame:
-    features = C.calendar_features(clean(spark, root))
-    flags = C.holiday_flags(features.select("site", "date").distinct(), read_table(spark, root, "holidays"))
-    return C.encode_features(features, flags)
+    return C.encode_features(C.calendar_features(clean(spark, root)), read_table(spark, root, "holidays"))
 
 
 def counter_increments(spark: SparkSession, root: str) -> DataFrame:

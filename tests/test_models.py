@@ -111,7 +111,7 @@ def test_weighted_vectors_grow_the_same_tree_as_raw_rows(spark):
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import DecisionTreeRegressor
 
-    from shiftcast.models.forest import weighted_training_rows
+    from shiftcast.models.forest import weighted_rows
     from shiftcast.operators.calendar import FEATURES
 
     rng = np.random.default_rng(3)
@@ -123,10 +123,9 @@ def test_weighted_vectors_grow_the_same_tree_as_raw_rows(spark):
         rows.append(("S" + str(i % 3), hour, month, *flags, label))
     schema = "site string, " + ", ".join(f"{f} int" for f in FEATURES) + ", label double"
     encoded = spark.createDataFrame(rows, schema)
-    scales = spark.createDataFrame([("S0", 1.0), ("S1", 1.0), ("S2", 1.0)], "site string, scale double")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     raw = assembler.transform(encoded.withColumnRenamed("label", "target"))
-    reduced_rows = weighted_training_rows(encoded, scales)
+    reduced_rows = weighted_rows(encoded.withColumn("weight", F.lit(1.0)))
     assert reduced_rows.count() <= 72
     weighted = assembler.transform(reduced_rows)
     plain = DecisionTreeRegressor(labelCol="target", maxDepth=6, maxBins=64).fit(raw)
@@ -179,13 +178,19 @@ def test_forest_training_rows_are_bounded_by_the_calendar(spark, sf0001):
     """The forest sees at most one row per hour of history, however many sites and readings there are."""
     from shiftcast.models import forest as FR
     from shiftcast.operators import trends as T
+    from shiftcast.operators.calendar import calendar_features, encode_features
     from shiftcast.plans.common import RUN_AS_OF
 
     readings = clean(spark, sf0001)
     history = readings.where(F.col("ts") < F.lit(RUN_AS_OF.replace(hour=0)).cast("timestamp_ntz"))
-    encoded = MJ._encoded(history, spark.read.parquet(f"{sf0001}/holidays.parquet"))
+    holidays = spark.read.parquet(f"{sf0001}/holidays.parquet")
     scales = FR.site_scale(T.daily_totals(T.block_volumes(readings)))
-    rows = FR.weighted_training_rows(encoded, scales)
+    rows = FR.training_rows(FR.site_hours(history), scales, holidays).cache()
     days = history.select(F.to_date("ts")).distinct().count()
-    assert rows.count() <= min(24 * days, encoded.count())
-    assert rows.agg(F.sum("weight")).first()[0] == encoded.join(scales, "site").count()
+    assert rows.count() <= min(24 * days, history.count())
+    # The same rows as from every reading's own features and scaled label.
+    encoded = encode_features(calendar_features(history), holidays).join(scales, "site")
+    want = FR.weighted_rows(encoded.withColumn("label", F.col("label") / F.col("scale")).withColumn("weight", F.lit(1.0)))
+    both = rows.join(want.withColumnsRenamed({"target": "t", "weight": "w"}), FR.FEATURES)
+    close = (F.col("weight") == F.col("w")) & (F.abs(F.col("target") - F.col("t")) < 1e-9)
+    assert both.where(close).count() == rows.count() == want.count()
