@@ -5,12 +5,18 @@ long prefix there, so a text's neighbours in each order are its candidates. How
 must be adapts to the region: where many texts agree deeply, only the deepest neighbours count.
 Orders are range-partitioned sorts, so a group of copies of any size spreads over many tasks.
 Candidates are confirmed on full word-shingle sets and confirmed links joined into groups.
+
+Separate edits of one original are less like each other than like the original, which they can push
+out of reach. So every crowded run of equal prefixes also has a hub, the text that most others agree
+with, and all texts of the run are compared with it. Texts near a hub but outside its group get new
+orders and new hubs until these bring no further link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +33,11 @@ OWN, LABEL = 3, 8
 #: A candidate shares at least this many leading values: at a similarity of 0.8 one tree misses a
 #: neighbour with probability 0.49, all of them with less than one in a million.
 LEAST_DEPTH = 3
+#: Values in the labels of the further orders, which have to tell apart texts of a dense region.
+LONG_LABEL = 24
+#: A text is compared with a hub that it shares this many runs with: one at a similarity of 0.8 has
+#: fewer with a probability of one in 80,000, while unlike texts seldom meet twice.
+SHARED_RUNS = 2
 #: Neighbours on either side that a text is compared with in each order.
 REACH = 3
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 63, TREES * OWN, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -74,12 +85,39 @@ def _signed(width: int):
     return signed
 
 
+def _labelled(turn: int):
+    """``(label, node)`` for every tree: its number, and the values that its order goes by.
+
+    In the first turn a label has the tree's own values and runs on into the next trees' values;
+    later turns shuffle all values anew.
+    """
+    values = len(_SEEDS)
+    if turn:
+        places = np.stack([np.random.default_rng((turn, tree)).permutation(values)[:LONG_LABEL] for tree in range(TREES)])
+    else:
+        places = (np.arange(TREES)[:, None] * OWN + np.arange(LABEL)) % values
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), ">u2").reshape(-1, values)
+            trees = np.broadcast_to(np.arange(TREES, dtype=">u2")[:, None], (len(signatures), TREES, 1))
+            labels = np.concatenate([trees, signatures[:, places]], axis=2).astype(">u2")
+            ends = np.arange(len(signatures) * TREES + 1, dtype=np.int32) * np.int32(2 * labels.shape[2])
+            labels = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(labels.tobytes())])
+            nodes = pa.array(np.repeat(batch["node"].to_numpy(), TREES))
+            yield pa.RecordBatch.from_arrays([labels, nodes], names=["label", "node"])
+
+    return labelled
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of near neighbours in sorted ``(label, node)`` rows, whose labels begin with the tree."""
-    labels, nodes = np.zeros((0, LABEL + 1), ">u2"), np.zeros(0, np.int64)
+    labels, nodes = None, np.zeros(0, np.int64)
     for batch in batches:
-        fresh = np.frombuffer(b"".join(batch["label"].to_pylist()), ">u2").reshape(-1, LABEL + 1)
-        labels = np.concatenate([labels[-REACH - 1 :], fresh])
+        if not batch.num_rows:
+            continue
+        fresh = np.frombuffer(b"".join(batch["label"].to_pylist()), ">u2").reshape(batch.num_rows, -1)
+        labels = fresh if labels is None else np.concatenate([labels[-REACH - 1 :], fresh])
         nodes = np.concatenate([nodes[-REACH - 1 :], batch["node"].to_numpy()])
         depths = [_depth(labels, offset) for offset in range(1, REACH + 1)]
         # The deepest agreement with a direct neighbour tells how dense the region is.
@@ -122,6 +160,42 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
+def _hub_pairs(orders: DataFrame, electable: DataFrame | None) -> DataFrame:
+    """``node, hub, trees``: texts and the hubs of the crowded runs that they share.
+
+    A hub is the text whose own runs are the largest taken together: an original shares its values
+    with most of its copies in every tree, a copy only where it was not edited. Only ``electable``
+    nodes become hubs, where given.
+    """
+    runs = orders.select(F.substring("label", 1, 2 * (1 + LEAST_DEPTH)).alias("run"), "node")
+    sizes = stored(runs.groupBy("run").agg(F.count("*").alias("size")).where(F.col("size") > REACH + 1), "run-sizes")
+    crowded = stored(runs.join(sizes, "run"), "crowded-runs")
+    weights = crowded.groupBy("node").agg(F.sum("size").alias("weight"))
+    if electable is not None:
+        weights = weights.join(electable, "node", "left_semi")
+    hubs = crowded.select("run", "node").join(stored(weights, "hub-weights"), "node")
+    hubs = stored(hubs.groupBy("run").agg(F.max(F.struct("weight", "node"))["node"].alias("hub")), "hubs")
+    shared = crowded.join(hubs, "run").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("trees"))
+    return stored(shared.where(F.col("trees") >= SHARED_RUNS), "hub-pairs")
+
+
+def _candidates(nodes: DataFrame, turn: int, electable: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b, trees`` of texts to compare, and those of them that have a hub."""
+    orders = stored(nodes.select("node", "signature").mapInArrow(_labelled(turn), "label binary, node long"), "orders")
+    ranged = orders.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
+    pairs = ranged.mapInArrow(_neighbours, "a long, b long").where("a <> b").withColumn("trees", F.lit(1).cast("long"))
+    hubs = _hub_pairs(orders, electable)
+    pairs = pairs.unionByName(hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "trees"))
+    return stored(pairs.groupBy("a", "b").agg(F.sum("trees").alias("trees")), "candidates"), hubs
+
+
+def _between(pairs: DataFrame, roots: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """The pairs whose two texts are not in one group yet."""
+    for side in (a, b):
+        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    return pairs.where(F.coalesce(f"root_{a}", a) != F.coalesce(f"root_{b}", b)).drop(f"root_{a}", f"root_{b}")
+
+
 def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -136,15 +210,7 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     nodes = signed.where("doc_id is not null and set_key is not null").groupBy("set_key")
     nodes = stored(nodes.agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "nodes")
 
-    # A label is the tree's number and then its values, running on into the next trees' values.
-    ring = F.concat("signature", F.substring("signature", 1, 2 * LABEL))
-    own = F.substring(ring, F.col("tree") * 2 * OWN + 1, F.lit(2 * LABEL))
-    orders = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    orders = orders.select(F.concat(F.unhex(F.lpad(F.hex("tree"), 4, "0")), own).alias("label"), "node")
-    orders = orders.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
-    pairs = orders.mapInArrow(_neighbours, "a long, b long").where("a <> b")
-    pairs = stored(pairs.groupBy("a", "b").agg(F.count("*").alias("trees")), "candidates")
-
+    pairs, hubs = _candidates(nodes, 0)
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     held = stored(texts.join(stored(involved, "involved"), "doc_id").withColumnRenamed("doc_id", "node"), "texts")
 
@@ -155,15 +221,30 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
 
     # First each text's likeliest partner, which joins most groups; then whatever still lies between
     # two groups.
-    first = pairs.groupBy("b").agg(F.max(F.struct("trees", "a"))["a"].alias("a"))
-    links = stored(confirm(first.select("a", "b")), "confirmed")
+    sides = pairs.select("a", "b", "trees", F.explode(F.array("a", "b")).alias("node"))
+    first = sides.groupBy("node").agg(F.max(F.struct("trees", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+    first = stored(first, "likeliest")
+    links = stored(confirm(first), "confirmed")
+    rest = _between(pairs.select("a", "b").join(first, ["a", "b"], "left_anti"), components(links))
+    links = stored(links.unionByName(confirm(rest)), "confirmed")
     roots = components(links)
-    between = pairs.join(first.withColumnRenamed("a", "tried"), "b").where("a <> tried").select("a", "b")
-    for side in ("a", "b"):
-        root = roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-        between = between.join(root, side, "left")
-    between = between.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    roots = components(links.unionByName(confirm(between)))
+
+    # Texts near a hub but outside its group may have their partner elsewhere in the dense region.
+    apart = stored(_between(hubs, roots, "node", "hub"), "apart")
+    if not apart.isEmpty():
+        region = hubs.join(apart.select("hub").distinct(), "hub", "left_semi")
+        region = region.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
+        region = stored(nodes.join(region, "node", "left_semi"), "dense-region")
+        open_ = stored(apart.select("node").distinct().join(hubs.select(F.col("hub").alias("node")), "node", "left_anti"), "open")
+        for turn in count(1):
+            pairs, hubs = _candidates(region, turn, open_)
+            fresh = stored(confirm(_between(pairs.select("a", "b"), roots)), "confirmed")
+            if fresh.isEmpty():
+                break
+            links = links.unionByName(fresh)
+            roots = components(links)
+            done = fresh.select(F.explode(F.array("a", "b")).alias("node")).unionByName(hubs.select(F.col("hub").alias("node")))
+            open_ = stored(open_.join(done, "node", "left_anti"), "open")
 
     # Copies of one set share its smallest id, from which the links lead on.
     sets = nodes.select("set_key", "node").join(roots, "node", "left")

@@ -56,6 +56,22 @@ def test_near_duplicate_groups_equal_brute_force(spark, documents):
     assert group_near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_separate_edits_of_one_original_are_one_group(spark):
+    """Each edit is over 80% like the original, but less like the other edits."""
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(250)]
+    rows = [(700, " ".join(original), "s", "x")]
+    for copy in range(1000):
+        words = list(original)
+        for place in rng.sample(range(125), 10):
+            words[2 * place] = f"edit{copy}x{place}"
+        rows.append((copy if copy < 700 else copy + 1, " ".join(words), "s", "x"))
+    sets = [set(shingle_set(text, 2).tolist()) for _, text, _, _ in rows[:3]]
+    assert len(sets[0] & sets[1]) >= 0.8 * len(sets[0] | sets[1]) and len(sets[1] & sets[2]) < 0.8 * len(sets[1] | sets[2])
+    found = group_near_duplicates(spark.createDataFrame(rows, SCHEMA), width=2).collect()
+    assert len(found) == 1001 and {r.component_id for r in found} == {0}
+
+
 def test_mix_reaches_its_targets(spark, documents):
     mixed = mix_documents(documents)
     rows = mixed.collect()
