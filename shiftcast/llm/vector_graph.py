@@ -5,7 +5,8 @@ its nearest ones, leaving out those that an already linked one is closer to. The
 lists are united per vector. In each shard a search then walks greedily from the medoid towards
 every vector and expands over all nodes in range. Pruning keeps a path of ever closer nodes to each
 near duplicate, so expanding over twice the angle finds all of a shard. What the shards may miss
-together is audited against an exhaustive comparison of a sample; if it is too much, they overlap more.
+together is audited against an exhaustive comparison of a sample; if it is too much, they overlap more,
+and if that does not help, the search fails instead of returning part of the links.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ CENTRES = 256
 EDGES = 12
 #: Vectors of a shard that search at a time, which bounds a task's memory.
 ASKED = 32
-#: Vectors compared exhaustively in the audit.
+#: Vectors compared exhaustively in the audit, of those with links and of those without.
 AUDITED = 256
+#: Shards per vector and level, tried one after the other.
+OVERLAPS = (3, 6, 12, 24)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -40,14 +43,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def assign_shards(vectors: np.ndarray, levels: list[np.ndarray], overlap: int) -> np.ndarray:
-    """The ``overlap`` nearest shards of each vector, ascending; later levels split by what an
-    earlier level's centre leaves over."""
-    shards, rest = np.zeros((len(vectors), 1), np.int64), vectors
+    """The shards of each vector, ascending: on every level the ``overlap`` nearest centres to what
+    each centre chosen before leaves over, so that close vectors meet under any centre they share."""
+    shards, rest = np.zeros((len(vectors), 1), np.int64), vectors[:, None, :]
     for centres in levels:
-        nearness = rest @ centres.T
-        nearest = np.argsort(-nearness, axis=1)[:, :overlap]
-        shards = (shards[:, :, None] * CENTRES + nearest[:, None, :]).reshape(len(vectors), -1)
-        rest = rest - centres[nearest[:, 0]]
+        nearest = np.argsort(-(rest @ centres.T), axis=2)[:, :, :overlap]
+        shards = (shards[:, :, None] * CENTRES + nearest).reshape(len(vectors), -1)
+        rest = (rest[:, :, None, :] - centres[nearest]).reshape(*shards.shape, -1)
     return np.sort(shards, axis=1)
 
 
@@ -191,19 +193,36 @@ def _graph_links(vectors: DataFrame, width: int, near: float, overlap: int) -> t
 
 
 def audit_recall(vectors: DataFrame, counts: DataFrame, width: int, near: float) -> float:
-    """Share of all links of a sample of vectors that ``counts`` has."""
-    sample = vectors.join(counts, "node").orderBy(F.xxhash64("node", F.lit(1)), "node").limit(AUDITED).collect()
-    asked = _unit(matrix([r.embedding for r in sample], width)) if sample else np.zeros((0, width))
+    """Estimated mean, over all vectors that have links, of the share of its links that ``counts`` has.
+
+    Every vector weighs the same, so large groups do not hide what small ones lost. Vectors with and
+    without found links are sampled apart, and each sample stands for all vectors of its kind.
+    """
+    known = stored(vectors.join(counts, "node"), "audited")
+    kinds = [known.where("n_links > 0"), known.where("n_links = 0")]
+    sizes = [kind.count() for kind in kinds]
+    samples = [kind.orderBy(F.xxhash64("node", F.lit(1)), "node").limit(AUDITED).collect() for kind in kinds]
+    sample = [row for rows in samples for row in rows]
+    if not sample:
+        return 1.0
+    asked = _unit(matrix([r.embedding for r in sample], width))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(asked), np.int64)
         for batch in batches:
-            units = _unit(matrix(batch["embedding"].to_pylist(), width))
-            total = ((asked @ units.T >= near) * batch["copies"].to_numpy()).sum()
-            yield pa.RecordBatch.from_arrays([pa.array([int(total)], pa.int64())], names=["links"])
+            if batch.num_rows:
+                units = _unit(matrix(batch["embedding"].to_pylist(), width))
+                total += (asked @ units.T >= near) @ batch["copies"].to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(asked))), pa.array(total)], names=["place", "links"])
 
-    there = vectors.mapInArrow(compared, "links long").agg(F.sum("links")).first()[0] or 0
-    there -= sum(r.copies for r in sample)
-    return sum(r.n_links for r in sample) / there if there else 1.0
+    totals = vectors.mapInArrow(compared, "place long, links long").groupBy("place").agg(F.sum("links").alias("links"))
+    there = {r.place: r.links - sample[r.place].copies for r in totals.collect()}
+    found = linked = 0.0
+    for size, places in zip(sizes, (range(len(samples[0])), range(len(samples[0]), len(sample)))):
+        shares = [min(1.0, sample[i].n_links / there[i]) for i in places if there[i]]
+        found += sum(shares) * size / max(1, len(places))
+        linked += len(shares) * size / max(1, len(places))
+    return found / linked if linked else 1.0
 
 
 def link_vectors(embeddings: DataFrame, near: float = 0.95, recall: float = 0.995) -> DataFrame:
@@ -211,7 +230,7 @@ def link_vectors(embeddings: DataFrame, near: float = 0.95, recall: float = 0.99
 
     Vectors are linked where their cosine is at least ``near``. ``n_links`` counts the other vectors
     linked directly, ``component_id`` is the smallest id reachable by links, ``kept`` marks that
-    vector. Vectors that are null, zero, or hold nulls or numbers that aren't finite have no links.
+    vector. Fails where less than ``recall`` of the links can be found. Vectors that are null, zero, or hold nulls or numbers that aren't finite have no links.
     """
     ship_package(embeddings.sparkSession)
     usable = usable_vectors(embeddings).where("exists(embedding, x -> x <> 0)")
@@ -224,10 +243,13 @@ def link_vectors(embeddings: DataFrame, near: float = 0.95, recall: float = 0.99
     )
     vectors = stored(vectors, "distinct-vectors")
     plain, width = vectors.select("node", "copies", "embedding"), vector_width(vectors)
-    for overlap in (3, 6, 12):
+    for overlap in OVERLAPS:
         counts, links = _graph_links(plain, width, near, overlap)
-        if audit_recall(plain, counts, width, near) >= recall:
+        reached = audit_recall(plain, counts, width, near)
+        if reached >= recall:
             break
+    else:
+        raise RuntimeError(f"only {reached:.2%} of the links were found with {overlap} shards per vector, {recall:.2%} are asked for")
 
     found = vectors.select("vector_key", "node", "copies").join(counts, "node").join(components(links), "node", "left")
     found = stored(

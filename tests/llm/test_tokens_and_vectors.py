@@ -11,7 +11,7 @@ from shiftcast.llm.packing import best_fit, pack_documents
 from shiftcast.llm.simple8b import decode, encode
 from shiftcast.llm.token_files import read_token_files, write_token_files
 from shiftcast.llm.tokens import tokenizer_file, word_ids
-from shiftcast.llm.vector_graph import link_vectors
+from shiftcast.llm.vector_graph import assign_shards, audit_recall, link_vectors
 
 TEXTS = ["The cat, the hat.", None, "", "Élan vital***\n42 ünits  it's", "<|endoftext|>x \x1c y", "word " * 3000, "The cat, the hat."]
 
@@ -94,3 +94,25 @@ def test_search_and_links_equal_brute_force(vectors):
         roots = np.minimum(roots, np.where(linked, roots, 1 << 40).min(axis=1))
     assert [rows[i].component_id for i in ids] == roots.tolist()
     assert all(rows[i].n_links == 0 and rows[i].kept for i in (301, 302, 303, 304))
+
+
+def test_close_vectors_share_a_shard_on_two_levels():
+    rng = np.random.default_rng(6)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    one = unit(rng.normal(size=(3000, 16)))
+    aside = rng.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    two = 0.955 * one + np.sqrt(1 - 0.955**2) * aside
+    levels = [unit(rng.normal(size=(24, 16))) for _ in range(2)]
+    a, b = (assign_shards(v, levels, 3) for v in (one, two))
+    assert (a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean() > 0.99
+
+
+def test_audit_sees_lost_pairs_beside_a_large_group(spark):
+    """200 copies of one direction have all their links, 50 separate pairs have none."""
+    rng = np.random.default_rng(7)
+    pairs = np.repeat(rng.normal(size=(50, 32)), 2, axis=0) + rng.normal(size=(100, 32)) * 0.01
+    group = rng.normal(size=32) + rng.normal(size=(200, 32)) * 0.01
+    vectors = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate([*group, *pairs])], "node long, copies long, embedding array<double>")
+    counts = spark.createDataFrame([(i, 199 if i < 200 else 0) for i in range(300)], "node long, n_links long")
+    assert audit_recall(vectors, counts, 32, 0.95) == pytest.approx(2 / 3)
