@@ -24,3 +24,6 @@ NOTICES = {
     "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights",
     "proprietary": "all rights reserved",
 }
+
+#: Two words that must be among those found of a notice, where the rest also stands in another license.
+DECIDING = {"licensed under cc by nc": "by nc"}

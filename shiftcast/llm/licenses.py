@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shiftcast.llm.common import read_table, stored
-from shiftcast.llm.license_texts import NOTICES, PHRASES
+from shiftcast.llm.license_texts import DECIDING, NOTICES, PHRASES
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Diagonals at most this far apart belong to one span.
@@ -25,8 +25,9 @@ def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[s
     rows = []
     for number, (text, label, exact) in enumerate(templates):
         words = text.split()
-        rows += [(number, label, exact, len(words) - 1, i, words[i], words[i + 1]) for i in range(len(words) - 1)]
-    fields = "template int, label string, exact boolean, n_pairs int, place int, first string, second string"
+        for i, (one, two) in enumerate(zip(words, words[1:])):
+            rows.append((number, label, exact, len(words) - 1, i, one, two, DECIDING.get(text, f"{one} {two}") == f"{one} {two}"))
+    fields = "template int, label string, exact boolean, n_pairs int, place int, first string, second string, decides boolean"
     return spark.createDataFrame(rows, fields).withColumn("pair", F.xxhash64("first", "second"))
 
 
@@ -35,7 +36,8 @@ def license_spans(
 ) -> DataFrame:
     """Verified spans ``(doc_id, text_key, label, exact, start, end, cover)`` in word positions.
 
-    Phrases must stand word for word; of a notice, ``min_cover`` of its word pairs must be there.
+    Phrases must stand word for word; of a notice, ``min_cover`` of its word pairs must be there,
+    the deciding one among them.
     ``text_key`` is the hash of the text, which tells rows with one ``doc_id`` apart.
     """
     words = F.array_remove(F.split(F.lower("text"), SEPARATORS), "")
@@ -54,7 +56,8 @@ def license_spans(
     )
     match = ["doc_id", "text_key", "template", "label", "exact", "n_pairs"]
     lanes = votes.groupBy(*match, "diagonal").agg(
-        F.countDistinct("place").alias("votes"), F.min("at").alias("start"), F.max("at").alias("end")
+        F.countDistinct("place").alias("votes"), F.min("at").alias("start"), F.max("at").alias("end"),
+        F.max("decides").alias("decides"),
     )
     lanes = stored(lanes.where(~F.col("exact") | (F.col("votes") == F.col("n_pairs"))), "license-lanes")
 
@@ -64,12 +67,15 @@ def license_spans(
     spans = (
         lanes.withColumn("span", F.sum(apart.cast("int")).over(order))
         .groupBy(*match, "span")
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), (F.max("end") + 2).alias("end"))
+        .agg(
+            F.sum("votes").alias("votes"), F.min("start").alias("start"), (F.max("end") + 2).alias("end"),
+            F.max("decides").alias("decides"),
+        )
     )
     cover = F.least(F.lit(1.0), F.col("votes") / F.col("n_pairs"))
     close = F.col("end") - F.col("start") <= (F.col("n_pairs") + 1) * 2
     return (
-        spans.withColumn("cover", cover).where((F.col("cover") >= min_cover) & close)
+        spans.withColumn("cover", cover).where((F.col("cover") >= min_cover) & close & F.col("decides"))
         .select("doc_id", "text_key", "label", "exact", "start", "end", "cover")
     )
 

@@ -102,6 +102,12 @@ def test_licenses_equal_a_plain_search(spark):
     assert rows[6].labels == "mit" and 0.6 <= rows[6].score < 1
 
 
+def test_plain_attribution_is_not_non_commercial(spark):
+    texts = ["Licensed under CC BY 4.0", "Licensed under CC BY-NC 4.0"]
+    rows = scan_licenses(spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: r.labels for r in rows} == {0: "cc-by", 1: "cc-by,cc-by-nc"}
+
+
 def test_personal_data_keeps_the_patterns_finds(spark):
     # Invented addresses and numbers.
     text = "Write to a.b@mail.example.com, call +1 (555) 555-0101 or see 10.0.0.1 and 999.1.1.1; card 4111 1111 1111 1111"
