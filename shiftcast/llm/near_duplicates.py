@@ -40,6 +40,9 @@ LONG_LABEL = 24
 SHARED_RUNS = 2
 #: Neighbours on either side that a text is compared with in each order.
 REACH = 3
+#: Texts that are compared with one copy of a hub's text.
+PARTNERS = 256
+ORDER = "label binary, node long, size long, root long"
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 63, TREES * OWN, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
@@ -86,7 +89,7 @@ def _signed(width: int):
 
 
 def _labelled(turn: int):
-    """``(label, node)`` for every tree: its number, and the values that its order goes by.
+    """Every text once for every tree, with a label: the tree's number and the values its order goes by.
 
     In the first turn a label has the tree's own values and runs on into the next trees' values;
     later turns shuffle all values anew.
@@ -104,31 +107,58 @@ def _labelled(turn: int):
             labels = np.concatenate([trees, signatures[:, places]], axis=2).astype(">u2")
             ends = np.arange(len(signatures) * TREES + 1, dtype=np.int32) * np.int32(2 * labels.shape[2])
             labels = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(labels.tobytes())])
-            nodes = pa.array(np.repeat(batch["node"].to_numpy(), TREES))
-            yield pa.RecordBatch.from_arrays([labels, nodes], names=["label", "node"])
+            rest = [pa.array(np.repeat(batch[name].to_numpy(), TREES)) for name in ("node", "size", "root")]
+            yield pa.RecordBatch.from_arrays([labels, *rest], names=["label", "node", "size", "root"])
 
     return labelled
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of near neighbours in sorted ``(label, node)`` rows, whose labels begin with the tree."""
-    labels, nodes = None, np.zeros(0, np.int64)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        fresh = np.frombuffer(b"".join(batch["label"].to_pylist()), ">u2").reshape(batch.num_rows, -1)
-        labels = fresh if labels is None else np.concatenate([labels[-REACH - 1 :], fresh])
-        nodes = np.concatenate([nodes[-REACH - 1 :], batch["node"].to_numpy()])
-        depths = [_depth(labels, offset) for offset in range(1, REACH + 1)]
-        # The deepest agreement with a direct neighbour tells how dense the region is.
-        nearest = np.maximum(np.pad(depths[0], (0, 1)), np.pad(depths[0], (1, 0))) if len(labels) > 1 else np.zeros(len(labels))
-        pairs = []
-        for offset, depth in enumerate(depths, 1):
-            left = nearest[:-offset] if len(nearest) > offset else nearest[:0]
-            chosen = np.flatnonzero(depth >= np.maximum(LEAST_DEPTH, left - LABEL // 2))
-            pairs.append(np.stack([nodes[chosen], nodes[chosen + offset]]))
-        a, b = np.concatenate(pairs, axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+def _near_in_order(reach: int, percent: int):
+    """What sorted ``(label, node, size, root)`` rows, whose labels begin with the tree, say about links.
+
+    Rows ``(a, b)`` are neighbours of different groups at most ``reach`` places apart. Rows ``(run, node)``
+    are the texts of runs of equal prefixes that are too long for that; runs at the edge of a batch may
+    go on beyond it and are always told.
+    """
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels = rows = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            fresh = np.frombuffer(b"".join(batch["label"].to_pylist()), ">u2").reshape(batch.num_rows, -1)
+            known = np.stack([batch[name].to_numpy() for name in ("node", "size", "root")])
+            runs = np.flatnonzero(np.append(True, (fresh[1:, : 1 + LEAST_DEPTH] != fresh[:-1, : 1 + LEAST_DEPTH]).any(axis=1)))
+            lengths = np.diff(runs, append=len(fresh))
+            long = lengths > REACH + 1
+            long[[0, -1]] = True
+            crowded = np.flatnonzero(np.repeat(long, lengths)) if reach == REACH else np.zeros(0, int)
+
+            labels = fresh if labels is None else np.concatenate([labels[-reach - 1 :], fresh])
+            rows = known if rows is None else np.concatenate([rows[:, -reach - 1 :], known], axis=1)
+            depths = [_depth(labels, offset) for offset in range(1, reach + 1)]
+            # The deepest agreement with a direct neighbour tells how dense the region is.
+            nearest = np.maximum(np.pad(depths[0], (0, 1)), np.pad(depths[0], (1, 0))) if len(labels) > 1 else np.zeros(len(labels))
+            pairs = []
+            for offset, depth in enumerate(depths, 1):
+                one, two = rows[:, :-offset], rows[:, offset:]
+                if len(labels) <= offset:
+                    continue
+                alike = 100 * np.minimum(one[1], two[1]) >= percent * np.maximum(one[1], two[1])
+                deep = depth >= np.maximum(LEAST_DEPTH, nearest[:-offset] - LABEL // 2)
+                chosen = np.flatnonzero(deep & alike & (one[2] != two[2]))
+                pairs.append(np.stack([one[0, chosen], two[0, chosen]]))
+            a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+            prefixes = [row.tobytes() for row in fresh[crowded, : 1 + LEAST_DEPTH]]
+            columns = [np.minimum(a, b), np.maximum(a, b)]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.concat_arrays([pa.array(c), pa.nulls(len(crowded), pa.int64())]) for c in columns),
+                 pa.concat_arrays([pa.nulls(len(a), pa.binary()), pa.array(prefixes, pa.binary())]),
+                 *(pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(c[crowded])]) for c in known)],
+                names=["a", "b", "run", "node", "size", "root"],
+            )
+
+    return near
 
 
 def _depth(labels: np.ndarray, offset: int) -> np.ndarray:
@@ -138,19 +168,23 @@ def _depth(labels: np.ndarray, offset: int) -> np.ndarray:
     return np.cumprod(labels[:-offset] == labels[offset:], axis=1).sum(axis=1) - 1
 
 
-def _confirmed(width: int, percent: int):
-    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(width: int, percent: int):
+    """Links among sorted rows: a hub's text, then its partners' texts, which are read one by one."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, hubs = None, []
         for batch in batches:
-            linked = []
-            for row in batch.to_pylist():
-                sides: dict[int, list[np.ndarray]] = {row["a"]: [], row["b"]: []}
-                for side in row["texts"]:
-                    sides[side["node"]].append(shingle_set(side["text"], width))
-                if any(_similar(x, y, percent) for x in sides[row["a"]] for y in sides[row["b"]]):
-                    linked.append((row["a"], row["b"]))
+            linked = set()
+            for hub, part, node, text in zip(*(batch[name].to_pylist() for name in ("hub", "part", "node", "text"))):
+                shingles = shingle_set(text, width)
+                if node is None:
+                    hubs = [*hubs, shingles] if place == (hub, part) else [shingles]
+                    place = hub, part
+                elif any(_similar(shingles, other, percent) for other in hubs):
+                    linked.add((min(hub, node), max(hub, node)))
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in linked], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return confirmed
+    return compared
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -160,40 +194,90 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
-def _hub_pairs(orders: DataFrame, electable: DataFrame | None) -> DataFrame:
-    """``node, hub, trees``: texts and the hubs of the crowded runs that they share.
+def _hub_pairs(runs: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: texts and the hubs of the crowded runs that they share, where their groups differ.
 
-    A hub is the text whose own runs are the largest taken together: an original shares its values
-    with most of its copies in every tree, a copy only where it was not edited. Only ``electable``
-    nodes become hubs, where given.
+    A hub is of the run's largest group, and in it the text whose own runs are the largest taken
+    together: an original shares its values with most of its copies in every tree, a copy only where
+    it was not edited.
     """
-    runs = orders.select(F.substring("label", 1, 2 * (1 + LEAST_DEPTH)).alias("run"), "node")
-    sizes = stored(runs.groupBy("run").agg(F.count("*").alias("size")).where(F.col("size") > REACH + 1), "run-sizes")
+    sizes = runs.groupBy("run").agg(F.count("*").alias("length"), F.min("root").alias("low"), F.max("root").alias("high"))
+    sizes = stored(sizes.where((F.col("length") > REACH + 1) & (F.col("low") < F.col("high"))).select("run", "length"), "run-sizes")
     crowded = stored(runs.join(sizes, "run"), "crowded-runs")
-    weights = crowded.groupBy("node").agg(F.sum("size").alias("weight"))
-    if electable is not None:
-        weights = weights.join(electable, "node", "left_semi")
-    hubs = crowded.select("run", "node").join(stored(weights, "hub-weights"), "node")
-    hubs = stored(hubs.groupBy("run").agg(F.max(F.struct("weight", "node"))["node"].alias("hub")), "hubs")
-    shared = crowded.join(hubs, "run").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("trees"))
-    return stored(shared.where(F.col("trees") >= SHARED_RUNS), "hub-pairs")
-
-
-def _candidates(nodes: DataFrame, turn: int, electable: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a, b, trees`` of texts to compare, and those of them that have a hub."""
-    orders = stored(nodes.select("node", "signature").mapInArrow(_labelled(turn), "label binary, node long"), "orders")
-    ranged = orders.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
-    pairs = ranged.mapInArrow(_neighbours, "a long, b long").where("a <> b").withColumn("trees", F.lit(1).cast("long"))
-    hubs = _hub_pairs(orders, electable)
-    pairs = pairs.unionByName(hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "trees"))
-    return stored(pairs.groupBy("a", "b").agg(F.sum("trees").alias("trees")), "candidates"), hubs
-
-
-def _between(pairs: DataFrame, roots: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """The pairs whose two texts are not in one group yet."""
-    for side in (a, b):
-        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
-    return pairs.where(F.coalesce(f"root_{a}", a) != F.coalesce(f"root_{b}", b)).drop(f"root_{a}", f"root_{b}")
+    weights = crowded.groupBy("node", "root").agg(F.sum("length").alias("weight"))
+    groups = weights.groupBy("root").agg(F.count("*").alias("members"))
+    weights = stored(weights.join(groups, "root").select("node", "members", "weight"), "hub-weights")
+    best = F.max(F.struct("members", "weight", "node", "root", "size"))
+    hubs = stored(crowded.join(weights, "node").groupBy("run").agg(best.alias("hub")), "hubs")
+    hubs = hubs.select("run", *[F.col(f"hub.{name}").alias(f"hub_{name}") for name in ("node", "root", "size")])
+    shared = crowded.join(hubs, (crowded["run"] == hubs["run"]) & (F.col("root") != F.col("hub_root")))
+    alike = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
+    shared = shared.where(alike).groupBy("node", "hub_node").agg(F.count("*").alias("trees")).where(F.col("trees") >= SHARED_RUNS)
+    return shared.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b"), F.col("hub_node").alias("hub"))
+
+
+class _Forest:
+    """The links found so far among texts ``(node, size, signature)``, and the pairs compared for them."""
+
+    def __init__(self, nodes: DataFrame, texts: DataFrame, width: int, percent: int):
+        self.nodes, self.texts, self.width, self.percent = nodes, texts, width, percent
+        self.links = self.compared = self.roots = None
+
+    def grouped(self) -> DataFrame:
+        """All texts with the group they are in, named by its smallest node."""
+        if self.roots is None:
+            return self.nodes.withColumn("root", F.col("node"))
+        return self.nodes.join(self.roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    def search(self, region: DataFrame, turn: int, reach: int = REACH, electable: DataFrame | None = None) -> DataFrame:
+        """Compare near texts of ``region`` in new orders and join what is linked; returns the hub pairs.
+
+        Hubs are looked for where ``reach`` is full, among ``electable`` nodes if given.
+        """
+        orders = stored(region.select("node", "size", "root", "signature").mapInArrow(_labelled(turn), ORDER), "orders")
+        near = orders.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
+        near = stored(near.mapInArrow(_near_in_order(reach, self.percent), "a long, b long, run binary, node long, size long, root long"), "near")
+        pairs = near.where("a is not null").select("a", "b", F.col("a").alias("hub"))
+        hubs = pairs.limit(0)
+        if reach == REACH:
+            runs = near.where("run is not null").select("run", "node", "size", "root")
+            if electable is not None:
+                runs = runs.join(electable, "node", "left_semi")
+            hubs = stored(_hub_pairs(runs, self.percent), "hub-pairs")
+        pairs = pairs.unionByName(hubs).groupBy("a", "b").agg(F.max("hub").alias("hub"))
+        if self.compared is not None:
+            pairs = pairs.join(self.compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "candidates")
+        fresh = stored(self._confirmed(pairs), "confirmed")
+        self.compared = pairs.select("a", "b") if self.compared is None else self.compared.unionByName(pairs.select("a", "b"))
+        self.links = fresh if self.links is None else self.links.unionByName(fresh)
+        self.found = not fresh.isEmpty()
+        if self.found or self.roots is None:
+            self.roots = components(self.links)
+        return hubs
+
+    def _confirmed(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar.
+
+        A hub's text is sent once for every ``PARTNERS`` of its partners, so a hub of any number of
+        texts fills many tasks.
+        """
+        parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / PARTNERS).cast("long").alias("parts"))
+        parts = stored(parts, "hub-parts")
+        other = F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+        partners = pairs.join(parts, "hub").select("hub", F.expr("pmod(xxhash64(a, b), parts)").alias("part"), other.alias("node"))
+        hubs = parts.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("node"))
+        asked = stored(partners.unionByName(hubs).withColumn("doc_id", F.coalesce("node", "hub")), "asked")
+        sides = self.texts.join(asked, "doc_id").select("hub", "part", "node", "text")
+        sides = sides.repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("node").asc_nulls_first())
+        return sides.mapInArrow(_compared(self.width, self.percent), "a long, b long")
+
+    def apart(self, pairs: DataFrame) -> DataFrame:
+        """Those of the hub pairs whose texts are still in different groups."""
+        for side in ("a", "b"):
+            roots = self.roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+            pairs = pairs.join(roots, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+        return pairs.where("root_a <> root_b")
 
 
 def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -208,47 +292,28 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     texts = documents.select("doc_id", "text")
     signed = stored(texts.mapInArrow(_signed(width), "doc_id long, n_shingles long, set_key binary, signature binary"), "signed")
     nodes = signed.where("doc_id is not null and set_key is not null").groupBy("set_key")
-    nodes = stored(nodes.agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "nodes")
-
-    pairs, hubs = _candidates(nodes, 0)
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = stored(texts.join(stored(involved, "involved"), "doc_id").withColumnRenamed("doc_id", "node"), "texts")
-
-    def confirm(chosen: DataFrame) -> DataFrame:
-        sides = chosen.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(held, "node")
-        sides = sides.groupBy("a", "b").agg(F.collect_set(F.struct("node", "text")).alias("texts"))
-        return sides.mapInArrow(_confirmed(width, percent), "a long, b long")
-
-    # First each text's likeliest partner, which joins most groups; then whatever still lies between
-    # two groups.
-    sides = pairs.select("a", "b", "trees", F.explode(F.array("a", "b")).alias("node"))
-    first = sides.groupBy("node").agg(F.max(F.struct("trees", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    first = stored(first, "likeliest")
-    links = stored(confirm(first), "confirmed")
-    rest = _between(pairs.select("a", "b").join(first, ["a", "b"], "left_anti"), components(links))
-    links = stored(links.unionByName(confirm(rest)), "confirmed")
-    roots = components(links)
+    nodes = nodes.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"))
+    nodes = stored(nodes, "nodes")
+
+    # Direct neighbours join most groups. What is near but still apart is then compared more widely.
+    forest = _Forest(nodes, texts, width, percent)
+    forest.search(forest.grouped(), 0, reach=1)
+    apart = stored(forest.apart(forest.search(forest.grouped(), 0)), "apart")
 
     # Texts near a hub but outside its group may have their partner elsewhere in the dense region.
-    apart = stored(_between(hubs, roots, "node", "hub"), "apart")
     if not apart.isEmpty():
-        region = hubs.join(apart.select("hub").distinct(), "hub", "left_semi")
-        region = region.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-        region = stored(nodes.join(region, "node", "left_semi"), "dense-region")
-        open_ = stored(apart.select("node").distinct().join(hubs.select(F.col("hub").alias("node")), "node", "left_anti"), "open")
+        concerned = stored(apart.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct(), "dense-groups")
+        region = stored(forest.grouped().join(concerned, "root", "left_semi").select("node"), "dense-region")
+        forest.texts = stored(texts.join(region.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), "texts")
+        open_ = stored(apart.select(F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("node")).distinct(), "open")
         for turn in count(1):
-            pairs, hubs = _candidates(region, turn, open_)
-            fresh = stored(confirm(_between(pairs.select("a", "b"), roots)), "confirmed")
-            if fresh.isEmpty():
+            hubs = forest.search(forest.grouped().join(region, "node", "left_semi"), turn, electable=open_)
+            if not forest.found:
                 break
-            links = links.unionByName(fresh)
-            roots = components(links)
-            done = fresh.select(F.explode(F.array("a", "b")).alias("node")).unionByName(hubs.select(F.col("hub").alias("node")))
-            open_ = stored(open_.join(done, "node", "left_anti"), "open")
+            open_ = stored(open_.join(hubs.select(F.col("hub").alias("node")).distinct(), "node", "left_anti"), "open")
 
     # Copies of one set share its smallest id, from which the links lead on.
-    sets = nodes.select("set_key", "node").join(roots, "node", "left")
-    sets = stored(sets.select("set_key", F.coalesce("root", "node").alias("component_id")), "sets")
+    sets = stored(forest.grouped().select("set_key", F.col("root").alias("component_id")), "sets")
     grouped = signed.drop("signature").join(sets, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
     return grouped.select(
