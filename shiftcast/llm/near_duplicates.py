@@ -9,7 +9,7 @@ Candidates are confirmed on full word-shingle sets and confirmed links joined in
 Separate edits of one original are less like each other than like the original, which they can push
 out of reach. So every crowded run of equal prefixes also has a hub, the text that most others agree
 with, and all texts of the run are compared with it. Texts near a hub but outside its group get new
-orders and new hubs until these bring no further link.
+orders, a wider reach and new hubs until less than half a link is expected from going on.
 """
 
 from __future__ import annotations
@@ -33,13 +33,15 @@ OWN, LABEL = 3, 8
 #: A candidate shares at least this many leading values: at a similarity of 0.8 one tree misses a
 #: neighbour with probability 0.49, all of them with less than one in a million.
 LEAST_DEPTH = 3
-#: Values in the labels of the further orders, which have to tell apart texts of a dense region.
-LONG_LABEL = 24
+#: Where texts four places apart still share this many values, a partner may be out of reach.
+DENSE_DEPTH = 5
 #: A text is compared with a hub that it shares this many runs with: one at a similarity of 0.8 has
 #: fewer with a probability of one in 80,000, while unlike texts seldom meet twice.
 SHARED_RUNS = 2
-#: Neighbours on either side that a text is compared with in each order.
-REACH = 3
+#: Neighbours on either side that a text is compared with in each order; in a dense region, where the
+#: labels hold whole signatures, all of the wider reach that agree on enough values. Of 60 values, texts
+#: at a similarity of 0.8 agree on fewer than 36 with a probability of one in 7,000.
+REACH, WIDE_REACH, LEAST_AGREEMENT = 3, 32, 0.6
 #: Texts that are compared with one copy of a hub's text.
 PARTNERS = 256
 ORDER = "label binary, node long, size long, root long"
@@ -91,12 +93,12 @@ def _signed(width: int):
 def _labelled(turn: int):
     """Every text once for every tree, with a label: the tree's number and the values its order goes by.
 
-    In the first turn a label has the tree's own values and runs on into the next trees' values;
-    later turns shuffle all values anew.
+    In the first turn a label has the tree's own values and runs on into the next trees' values; later
+    turns shuffle all values anew and keep them all.
     """
     values = len(_SEEDS)
     if turn:
-        places = np.stack([np.random.default_rng((turn, tree)).permutation(values)[:LONG_LABEL] for tree in range(TREES)])
+        places = np.stack([np.random.default_rng((turn, tree)).permutation(values) for tree in range(TREES)])
     else:
         places = (np.arange(TREES)[:, None] * OWN + np.arange(LABEL)) % values
 
@@ -117,44 +119,46 @@ def _near_in_order(reach: int, percent: int):
     """What sorted ``(label, node, size, root)`` rows, whose labels begin with the tree, say about links.
 
     Rows ``(a, b)`` are neighbours of different groups at most ``reach`` places apart. Rows ``(run, node)``
-    are the texts of runs of equal prefixes that are too long for that; runs at the edge of a batch may
-    go on beyond it and are always told.
+    are texts in dense places, by the prefix that they share there.
     """
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = rows = None
+        back, labels = max(reach, REACH) + 1, None
         for batch in batches:
             if not batch.num_rows:
                 continue
             fresh = np.frombuffer(b"".join(batch["label"].to_pylist()), ">u2").reshape(batch.num_rows, -1)
             known = np.stack([batch[name].to_numpy() for name in ("node", "size", "root")])
-            runs = np.flatnonzero(np.append(True, (fresh[1:, : 1 + LEAST_DEPTH] != fresh[:-1, : 1 + LEAST_DEPTH]).any(axis=1)))
-            lengths = np.diff(runs, append=len(fresh))
-            long = lengths > REACH + 1
-            long[[0, -1]] = True
-            crowded = np.flatnonzero(np.repeat(long, lengths)) if reach == REACH else np.zeros(0, int)
-
-            labels = fresh if labels is None else np.concatenate([labels[-reach - 1 :], fresh])
-            rows = known if rows is None else np.concatenate([rows[:, -reach - 1 :], known], axis=1)
-            depths = [_depth(labels, offset) for offset in range(1, reach + 1)]
+            if labels is None:
+                labels, rows, told = fresh, known, np.zeros(len(fresh), bool)
+            else:
+                labels = np.concatenate([labels[-back:], fresh])
+                rows = np.concatenate([rows[:, -back:], known], axis=1)
+                told = np.append(told[-back:], np.zeros(len(fresh), bool))
+            pairs = [np.zeros((2, 0), np.int64)]
+            nearest = np.pad(_depth(labels, 1), 1)[: len(labels) + 1]
             # The deepest agreement with a direct neighbour tells how dense the region is.
-            nearest = np.maximum(np.pad(depths[0], (0, 1)), np.pad(depths[0], (1, 0))) if len(labels) > 1 else np.zeros(len(labels))
-            pairs = []
-            for offset, depth in enumerate(depths, 1):
+            nearest = np.maximum(nearest[:-1], nearest[1:])
+            for offset in range(1, min(reach, len(labels) - 1) + 1):
                 one, two = rows[:, :-offset], rows[:, offset:]
-                if len(labels) <= offset:
-                    continue
-                alike = 100 * np.minimum(one[1], two[1]) >= percent * np.maximum(one[1], two[1])
-                deep = depth >= np.maximum(LEAST_DEPTH, nearest[:-offset] - LABEL // 2)
-                chosen = np.flatnonzero(deep & alike & (one[2] != two[2]))
+                alike = (100 * np.minimum(one[1], two[1]) >= percent * np.maximum(one[1], two[1])) & (one[2] != two[2])
+                if reach > REACH:
+                    agree = (labels[:-offset] == labels[offset:]).sum(axis=1) > LEAST_AGREEMENT * len(_SEEDS)
+                    agree &= labels[:-offset, 0] == labels[offset:, 0]
+                else:
+                    agree = _depth(labels, offset) >= np.maximum(LEAST_DEPTH, nearest[:-offset] - LABEL // 2)
+                chosen = np.flatnonzero(alike & agree)
                 pairs.append(np.stack([one[0, chosen], two[0, chosen]]))
-            a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-            prefixes = [row.tobytes() for row in fresh[crowded, : 1 + LEAST_DEPTH]]
-            columns = [np.minimum(a, b), np.maximum(a, b)]
+            a, b = np.concatenate(pairs, axis=1)
+            crowds = np.flatnonzero(_depth(labels, REACH + 1) >= DENSE_DEPTH) if reach >= REACH else np.zeros(0, int)
+            dense = np.unique(crowds[:, None] + np.arange(REACH + 2))
+            dense = dense[~told[dense]]
+            told[dense] = True
+            prefixes = [row.tobytes() for row in labels[dense, : 1 + LEAST_DEPTH]]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.concat_arrays([pa.array(c), pa.nulls(len(crowded), pa.int64())]) for c in columns),
+                [*(pa.concat_arrays([pa.array(c), pa.nulls(len(dense), pa.int64())]) for c in (np.minimum(a, b), np.maximum(a, b))),
                  pa.concat_arrays([pa.nulls(len(a), pa.binary()), pa.array(prefixes, pa.binary())]),
-                 *(pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(c[crowded])]) for c in known)],
+                 *(pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(c[dense])]) for c in rows)],
                 names=["a", "b", "run", "node", "size", "root"],
             )
 
@@ -232,14 +236,14 @@ class _Forest:
     def search(self, region: DataFrame, turn: int, reach: int = REACH, electable: DataFrame | None = None) -> DataFrame:
         """Compare near texts of ``region`` in new orders and join what is linked; returns the hub pairs.
 
-        Hubs are looked for where ``reach`` is full, among ``electable`` nodes if given.
+        Hubs are looked for where ``reach`` is at least ``REACH``, among ``electable`` nodes if given.
         """
         orders = stored(region.select("node", "size", "root", "signature").mapInArrow(_labelled(turn), ORDER), "orders")
         near = orders.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
         near = stored(near.mapInArrow(_near_in_order(reach, self.percent), "a long, b long, run binary, node long, size long, root long"), "near")
         pairs = near.where("a is not null").select("a", "b", F.col("a").alias("hub"))
         hubs = pairs.limit(0)
-        if reach == REACH:
+        if reach >= REACH:
             runs = near.where("run is not null").select("run", "node", "size", "root")
             if electable is not None:
                 runs = runs.join(electable, "node", "left_semi")
@@ -251,7 +255,7 @@ class _Forest:
         fresh = stored(self._confirmed(pairs), "confirmed")
         self.compared = pairs.select("a", "b") if self.compared is None else self.compared.unionByName(pairs.select("a", "b"))
         self.links = fresh if self.links is None else self.links.unionByName(fresh)
-        self.found = not fresh.isEmpty()
+        self.found = fresh.count()
         if self.found or self.roots is None:
             self.roots = components(self.links)
         return hubs
@@ -306,10 +310,14 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
         region = stored(forest.grouped().join(concerned, "root", "left_semi").select("node"), "dense-region")
         forest.texts = stored(texts.join(region.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), "texts")
         open_ = stored(apart.select(F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("node")).distinct(), "open")
+        previous = 0
         for turn in count(1):
-            hubs = forest.search(forest.grouped().join(region, "node", "left_semi"), turn, electable=open_)
-            if not forest.found:
+            hubs = forest.search(forest.grouped().join(region, "node", "left_semi"), turn, WIDE_REACH, open_)
+            found = forest.found
+            # Turns bring less and less: at the rate of the last two, all later ones would add up to this.
+            if not found or (found < previous and found**2 / (previous - found) < 0.5):
                 break
+            previous = found
             open_ = stored(open_.join(hubs.select(F.col("hub").alias("node")).distinct(), "node", "left_anti"), "open")
 
     # Copies of one set share its smallest id, from which the links lead on.
