@@ -59,7 +59,10 @@ def mix_documents(
     in the seeded order. The same rows and seed always give the same mix.
     """
     size, place = F.col("mix_size"), F.xxhash64(F.lit(seed), "doc_id", "text")
-    keyed = documents.withColumns({"mix_size": document_words(), "mix_place": place})
+    # The other columns travel in one, so that their names can't clash.
+    keyed = documents.select(
+        "source", document_words().alias("mix_size"), place.alias("mix_place"), F.struct(*documents.columns).alias("row")
+    )
     sizes = stored(keyed.select("source", F.col("mix_size"), F.col("mix_place")), "mix-sizes")
     sources = sizes.groupBy("source").agg(F.sum(size).alias("source_size"))
     if weights is None:
@@ -90,7 +93,7 @@ def mix_documents(
     more = (F.shiftrightunsigned("mix_place", 48) < F.col("first")) | (F.col("mix_place") == F.col("last"))
     repeats = F.col("whole") + F.coalesce(more, F.lit(False)).cast("int")
     return mixed.select(
-        *[documents[c] for c in documents.columns if c not in ("size", "source_size", "target", "repeats")],
+        *[F.col("row").getField(c).alias(c) for c in documents.columns if c not in ("size", "source_size", "target", "repeats")],
         size.alias("size"), "source_size", "target", repeats.alias("repeats"),
     )
 
@@ -113,8 +116,8 @@ def _edge(sizes: DataFrame, plan: DataFrame, name: str) -> DataFrame:
 
 def repeated_documents(mixed: DataFrame) -> DataFrame:
     """The mix itself: every document as many times as its ``repeats`` say."""
-    times = F.explode(F.array_repeat(F.lit(1), F.col("repeats")))
-    return mixed.withColumn("mix_copy", times).drop("mix_copy", "size", "source_size", "target", "repeats")
+    kept = [F.col(c) for c in mixed.columns if c not in ("size", "source_size", "target", "repeats")]
+    return mixed.select(F.struct(*kept).alias("row"), F.explode(F.array_repeat(F.lit(1), F.col("repeats")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ Candidates are confirmed on full word-shingle sets and confirmed links joined in
 Separate edits of one original are less like each other than like the original, which they can push
 out of reach. So every crowded run of equal prefixes also has a hub, the text that most others agree
 with, and all texts of the run are compared with it. Texts near a hub but outside its group get new
-orders, a wider reach and new hubs until less than half a link is expected from going on.
+orders and new hubs as long as these still join more than one in a hundred of them.
 """
 
 from __future__ import annotations
@@ -38,10 +38,12 @@ DENSE_DEPTH = 5
 #: A text is compared with a hub that it shares this many runs with: one at a similarity of 0.8 has
 #: fewer with a probability of one in 80,000, while unlike texts seldom meet twice.
 SHARED_RUNS = 2
-#: Neighbours on either side that a text is compared with in each order; in a dense region, where the
-#: labels hold whole signatures, all of the wider reach that agree on enough values. Of 60 values, texts
-#: at a similarity of 0.8 agree on fewer than 36 with a probability of one in 7,000.
-REACH, WIDE_REACH, LEAST_AGREEMENT = 3, 32, 0.6
+#: Neighbours on either side that a text is compared with in each order. Where labels hold whole
+#: signatures, these have to agree on enough values: of 60 values, texts at a similarity of 0.8 agree on
+#: fewer than 36 with a probability of one in 7,000.
+REACH, LEAST_AGREEMENT = 3, 0.6
+#: Further orders are made as long as they bring a link for this share of the texts that are still apart.
+WORTHWHILE = 0.01
 #: Texts that are compared with one copy of a hub's text.
 PARTNERS = 256
 ORDER = "label binary, node long, size long, root long"
@@ -115,15 +117,15 @@ def _labelled(turn: int):
     return labelled
 
 
-def _near_in_order(reach: int, percent: int):
+def _near_in_order(percent: int):
     """What sorted ``(label, node, size, root)`` rows, whose labels begin with the tree, say about links.
 
-    Rows ``(a, b)`` are neighbours of different groups at most ``reach`` places apart. Rows ``(run, node)``
+    Rows ``(a, b)`` are neighbours of different groups at most ``REACH`` places apart. Rows ``(run, node)``
     are texts in dense places, by the prefix that they share there.
     """
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        back, labels = max(reach, REACH) + 1, None
+        back, labels = REACH + 1, None
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -139,18 +141,16 @@ def _near_in_order(reach: int, percent: int):
             nearest = np.pad(_depth(labels, 1), 1)[: len(labels) + 1]
             # The deepest agreement with a direct neighbour tells how dense the region is.
             nearest = np.maximum(nearest[:-1], nearest[1:])
-            for offset in range(1, min(reach, len(labels) - 1) + 1):
+            for offset in range(1, min(REACH, len(labels) - 1) + 1):
                 one, two = rows[:, :-offset], rows[:, offset:]
                 alike = (100 * np.minimum(one[1], two[1]) >= percent * np.maximum(one[1], two[1])) & (one[2] != two[2])
-                if reach > REACH:
-                    agree = (labels[:-offset] == labels[offset:]).sum(axis=1) > LEAST_AGREEMENT * len(_SEEDS)
-                    agree &= labels[:-offset, 0] == labels[offset:, 0]
-                else:
-                    agree = _depth(labels, offset) >= np.maximum(LEAST_DEPTH, nearest[:-offset] - LABEL // 2)
+                agree = _depth(labels, offset) >= np.maximum(LEAST_DEPTH, nearest[:-offset] - LABEL // 2)
+                if labels.shape[1] > len(_SEEDS):
+                    agree &= (labels[:-offset] == labels[offset:]).sum(axis=1) > LEAST_AGREEMENT * len(_SEEDS)
                 chosen = np.flatnonzero(alike & agree)
                 pairs.append(np.stack([one[0, chosen], two[0, chosen]]))
             a, b = np.concatenate(pairs, axis=1)
-            crowds = np.flatnonzero(_depth(labels, REACH + 1) >= DENSE_DEPTH) if reach >= REACH else np.zeros(0, int)
+            crowds = np.flatnonzero(_depth(labels, REACH + 1) >= DENSE_DEPTH)
             dense = np.unique(crowds[:, None] + np.arange(REACH + 2))
             dense = dense[~told[dense]]
             told[dense] = True
@@ -220,12 +220,12 @@ def _hub_pairs(runs: DataFrame, percent: int) -> DataFrame:
     return shared.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b"), F.col("hub_node").alias("hub"))
 
 
-class _Forest:
-    """The links found so far among texts ``(node, size, signature)``, and the pairs compared for them."""
+class _Links:
+    """The links found so far among texts ``(node, size, signature)``, and the groups they form."""
 
-    def __init__(self, nodes: DataFrame, texts: DataFrame, width: int, percent: int):
-        self.nodes, self.texts, self.width, self.percent = nodes, texts, width, percent
-        self.links = self.compared = self.roots = None
+    def __init__(self, nodes: DataFrame, width: int, percent: int):
+        self.nodes, self.width, self.percent = nodes, width, percent
+        self.links = self.compared = self.roots = self.texts = None
 
     def grouped(self) -> DataFrame:
         """All texts with the group they are in, named by its smallest node."""
@@ -233,51 +233,48 @@ class _Forest:
             return self.nodes.withColumn("root", F.col("node"))
         return self.nodes.join(self.roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    def search(self, region: DataFrame, turn: int, reach: int = REACH, electable: DataFrame | None = None) -> DataFrame:
-        """Compare near texts of ``region`` in new orders and join what is linked; returns the hub pairs.
-
-        Hubs are looked for where ``reach`` is at least ``REACH``, among ``electable`` nodes if given.
-        """
+    def near(self, region: DataFrame, turn: int) -> DataFrame:
+        """Pairs and dense runs of ``region`` in the orders of a turn."""
         orders = stored(region.select("node", "size", "root", "signature").mapInArrow(_labelled(turn), ORDER), "orders")
-        near = orders.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
-        near = stored(near.mapInArrow(_near_in_order(reach, self.percent), "a long, b long, run binary, node long, size long, root long"), "near")
-        pairs = near.where("a is not null").select("a", "b", F.col("a").alias("hub"))
-        hubs = pairs.limit(0)
-        if reach >= REACH:
-            runs = near.where("run is not null").select("run", "node", "size", "root")
-            if electable is not None:
-                runs = runs.join(electable, "node", "left_semi")
-            hubs = stored(_hub_pairs(runs, self.percent), "hub-pairs")
-        pairs = pairs.unionByName(hubs).groupBy("a", "b").agg(F.max("hub").alias("hub"))
-        if self.compared is not None:
-            pairs = pairs.join(self.compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidates")
-        fresh = stored(self._confirmed(pairs), "confirmed")
-        self.compared = pairs.select("a", "b") if self.compared is None else self.compared.unionByName(pairs.select("a", "b"))
-        self.links = fresh if self.links is None else self.links.unionByName(fresh)
-        self.found = fresh.count()
-        if self.found or self.roots is None:
-            self.roots = components(self.links)
-        return hubs
+        ranged = orders.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
+        return stored(ranged.mapInArrow(_near_in_order(self.percent), "a long, b long, run binary, node long, size long, root long"), "near")
 
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar.
+    def hub_pairs(self, near: DataFrame, electable: DataFrame | None = None) -> DataFrame:
+        runs = near.where("run is not null").select("run", "node", "size", "root")
+        if electable is not None:
+            runs = runs.join(electable, "node", "left_semi")
+        return stored(_hub_pairs(runs, self.percent), "hub-pairs")
+
+    def compare(self, pairs: DataFrame) -> int:
+        """Join the groups of those ``(a, b, hub)`` whose full sets are similar; returns how many are.
 
         A hub's text is sent once for every ``PARTNERS`` of its partners, so a hub of any number of
-        texts fills many tasks.
+        texts fills many tasks. Texts and pairs both grow with the corpus, so they always meet in a
+        merge join, whose costs stay in proportion.
         """
+        pairs = pairs.groupBy("a", "b").agg(F.max("hub").alias("hub"))
+        if self.compared is not None:
+            pairs = pairs.join(self.compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "candidates")
         parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / PARTNERS).cast("long").alias("parts"))
-        parts = stored(parts, "hub-parts")
+        large = stored(parts.where("parts > 1"), "large-hubs")
+        part = F.coalesce(F.expr("pmod(xxhash64(a, b), parts)"), F.lit(0).cast("long"))
         other = F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-        partners = pairs.join(parts, "hub").select("hub", F.expr("pmod(xxhash64(a, b), parts)").alias("part"), other.alias("node"))
-        hubs = parts.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("node"))
-        asked = stored(partners.unionByName(hubs).withColumn("doc_id", F.coalesce("node", "hub")), "asked")
-        sides = self.texts.join(asked, "doc_id").select("hub", "part", "node", "text")
+        partners = pairs.join(large, "hub", "left").select("hub", part.alias("part"), other.alias("node"))
+        asked = partners.unionByName(partners.select("hub", "part").distinct().withColumn("node", F.lit(None).cast("long")))
+        asked = stored(asked.withColumn("doc_id", F.coalesce("node", "hub")), "asked")
+        sides = self.texts.join(asked.hint("merge"), "doc_id").select("hub", "part", "node", "text")
         sides = sides.repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("node").asc_nulls_first())
-        return sides.mapInArrow(_compared(self.width, self.percent), "a long, b long")
+        fresh = stored(sides.mapInArrow(_compared(self.width, self.percent), "a long, b long"), "confirmed")
+        found, pairs = fresh.count(), pairs.select("a", "b")
+        self.compared = pairs if self.compared is None else self.compared.unionByName(pairs)
+        self.links = fresh if self.links is None else self.links.unionByName(fresh)
+        if found or self.roots is None:
+            self.roots = components(self.links)
+        return found
 
     def apart(self, pairs: DataFrame) -> DataFrame:
-        """Those of the hub pairs whose texts are still in different groups."""
+        """Those of the pairs whose texts are still in different groups."""
         for side in ("a", "b"):
             roots = self.roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
             pairs = pairs.join(roots, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
@@ -299,29 +296,35 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     nodes = nodes.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"))
     nodes = stored(nodes, "nodes")
 
-    # Direct neighbours join most groups. What is near but still apart is then compared more widely.
-    forest = _Forest(nodes, texts, width, percent)
-    forest.search(forest.grouped(), 0, reach=1)
-    apart = stored(forest.apart(forest.search(forest.grouped(), 0)), "apart")
+    links = _Links(nodes, width, percent)
+    near = links.near(links.grouped(), 0)
+    involved = near.select(F.explode(F.array("a", "b", "node")).alias("doc_id")).where("doc_id is not null").distinct()
+    links.texts = stored(texts.join(involved.hint("merge"), "doc_id", "left_semi"), "texts")
+
+    # Hubs and each text's likeliest partner join most groups; what is still apart is compared after them.
+    hubs = links.hub_pairs(near)
+    pairs = stored(near.where("a is not null").groupBy("a", "b").agg(F.count("*").alias("trees")), "neighbours")
+    sides = pairs.select("a", "b", "trees", F.explode(F.array("a", "b")).alias("node"))
+    likeliest = sides.groupBy("node").agg(F.max_by(F.struct("a", "b"), "trees").alias("best")).select("best.a", "best.b", F.col("best.a").alias("hub"))
+    links.compare(likeliest.unionByName(hubs))
+    links.compare(links.apart(pairs).select("a", "b", F.col("a").alias("hub")))
+    apart = stored(links.apart(hubs), "apart")
 
     # Texts near a hub but outside its group may have their partner elsewhere in the dense region.
     if not apart.isEmpty():
         concerned = stored(apart.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct(), "dense-groups")
-        region = stored(forest.grouped().join(concerned, "root", "left_semi").select("node"), "dense-region")
-        forest.texts = stored(texts.join(region.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), "texts")
+        region = stored(links.grouped().join(concerned, "root", "left_semi").select("node"), "dense-region")
         open_ = stored(apart.select(F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("node")).distinct(), "open")
-        previous = 0
         for turn in count(1):
-            hubs = forest.search(forest.grouped().join(region, "node", "left_semi"), turn, WIDE_REACH, open_)
-            found = forest.found
-            # Turns bring less and less: at the rate of the last two, all later ones would add up to this.
-            if not found or (found < previous and found**2 / (previous - found) < 0.5):
+            near = links.near(links.grouped().join(region, "node", "left_semi"), turn)
+            hubs = links.hub_pairs(near, open_)
+            found = links.compare(near.where("a is not null").select("a", "b", F.col("a").alias("hub")).unionByName(hubs))
+            if found <= WORTHWHILE * open_.count():
                 break
-            previous = found
             open_ = stored(open_.join(hubs.select(F.col("hub").alias("node")).distinct(), "node", "left_anti"), "open")
 
     # Copies of one set share its smallest id, from which the links lead on.
-    sets = stored(forest.grouped().select("set_key", F.col("root").alias("component_id")), "sets")
+    sets = stored(links.grouped().select("set_key", F.col("root").alias("component_id")), "sets")
     grouped = signed.drop("signature").join(sets, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
     return grouped.select(

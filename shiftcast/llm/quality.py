@@ -137,13 +137,13 @@ def grade_documents(documents: DataFrame, model: OrdinalModel, keep_from: float
         for texts in batches:
             yield texts.map(lambda text: float(weights[text_features(text)].sum()))
 
-    below = [1 / (1 + F.exp(F.col("quality_score") - F.lit(float(t)))) for t in thresholds]
-    return (
-        documents.withColumn("quality_score", score("text"))
-        .withColumn("expected_grade", F.lit(float(GRADES - 1)) - sum(below))
-        .withColumn("good_probability", 1 - below[-1])
-        .withColumn("kept", F.col("good_probability") >= keep_from)
-        .drop("quality_score")
+    below = [1 / (1 + F.exp(F.col("score") - F.lit(float(t)))) for t in thresholds]
+    # The other columns travel in one, so that their names can't clash.
+    scored = documents.select(F.struct(*documents.columns).alias("row"), score("text").alias("score"))
+    kept = [F.col("row").getField(c).alias(c) for c in documents.columns if c not in ("expected_grade", "good_probability", "kept")]
+    return scored.select(
+        *kept, (F.lit(float(GRADES - 1)) - sum(below)).alias("expected_grade"), (1 - below[-1]).alias("good_probability"),
+        (1 - below[-1] >= keep_from).alias("kept"),
     )
 
 

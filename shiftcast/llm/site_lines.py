@@ -59,7 +59,9 @@ def remove_spread_lines(
     found = found.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_key"))
     kept = F.filter(F.arrays_zip(split.alias("line"), hashes.alias("hash")), lambda x: ~F.coalesce(F.array_contains(F.col("spread"), x["hash"]), F.lit(False)))
-    joined = documents.join(found, same, "left").withColumn(
+    # The other columns travel in one, so that their names can't clash.
+    carried = documents.select("doc_id", "text", F.struct(*documents.columns).alias("row"))
+    joined = carried.join(found, same, "left").withColumn(
         "kept_lines", F.when(F.col("spread").isNotNull(), F.transform(kept, lambda x: x["line"]))
     )
     rest = F.array_join("kept_lines", "\n")
@@ -67,9 +69,9 @@ def remove_spread_lines(
     text = F.when(cut, rest).otherwise(F.col("text"))
     n_lines = F.coalesce(F.size(split), F.lit(0))
     columns = {
-        **{c: F.col(c) for c in documents.columns},
+        **{c: F.col("row").getField(c) for c in documents.columns},
         "text": text,
-        **({"n_chars": F.when(cut, F.length(rest)).otherwise(F.col("n_chars")).cast("long")} if "n_chars" in documents.columns else {}),
+        **({"n_chars": F.when(cut, F.length(rest)).otherwise(F.col("row.n_chars")).cast("long")} if "n_chars" in documents.columns else {}),
         "n_lines": n_lines.cast("long"),
         "n_removed": F.when(cut, n_lines - F.size("kept_lines")).otherwise(0).cast("long"),
     }

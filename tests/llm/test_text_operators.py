@@ -6,7 +6,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shiftcast.llm.licenses import scan_licenses
 from shiftcast.llm.mixing import mix_documents, repeated_documents
 from shiftcast.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, shingle_set
@@ -145,3 +147,20 @@ def test_quality_on_held_out_documents(spark):
     graded = {r.doc_id: r.kept for r in grade_documents(documents, fit_quality(documents, known)).collect()}
     assert len(graded) == 601
     assert sum(graded[i] == (i % 3 == 2) for i in range(300, 600)) >= 290
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, sf0001, tmp_path):
+    """Names that the stages use themselves pass through all of them."""
+    names = ["quality_score", "kept", "spread", "found_id", "first", "last", "whole", "mix_size", "size", "row", "document", "node"]
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet")
+    documents.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names}).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{sf0001}/labels.parquet").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before, rows = rows, stage(spark, rows, str(tmp_path))
+        assert rows.columns == before.columns, name
+        assert rows.count() > 0 and rows.where(F.col("spread") != F.concat(F.lit("spread"), "doc_id")).isEmpty(), name
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").isEmpty()
+    kept = {r.doc_id for r in pieces.select("doc_id").distinct().collect()}
+    assert kept and kept <= {r.doc_id for r in documents.select("doc_id").collect()}
