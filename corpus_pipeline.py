@@ -6,7 +6,7 @@ pieces. Every stage works on all rows that the one before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shiftcast.llm.common import read_table, stored
 from shiftcast.llm.mixing import mix_documents, repeated_documents
@@ -17,10 +17,15 @@ from shiftcast.llm.site_lines import remove_spread_lines
 from shiftcast.llm.tokens import tokenizer_file
 
 
+def _carried(documents: DataFrame) -> DataFrame:
+    """What a stage works on, beside the whole row, whose other columns may have any names."""
+    return documents.select("doc_id", "text", "source", F.struct(*documents.columns).alias("document"))
+
+
 def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop what the quality classifier rejects: toxic and low-quality documents."""
     model = fit_quality(documents, read_table(spark, folder, "labels"))
-    return grade_documents(documents, model).where("kept").select(documents.columns)
+    return grade_documents(_carried(documents), model).where("kept").select("document.*")
 
 
 def cut_boilerplate(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: st
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that every source fills its share."""
-    return repeated_documents(mix_documents(documents)).select(documents.columns)
+    return repeated_documents(mix_documents(_carried(documents))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
