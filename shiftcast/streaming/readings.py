@@ -6,7 +6,8 @@
 * ``stream_increments``: the stored readings of each site and day are the stream's state; a batch
   is merged into the days it touches and their increments are counted anew, however late it is.
 * ``stream_block_volumes``: the last reading of each 3-hour block is an associative summary, so
-  micro-batches merge into a block table and the touched days' volumes are re-emitted.
+  micro-batches merge into a block table. A block's volume is emitted once it is closed: when a
+  reading from after its end has come from any site. Late rows correct what was emitted.
 
 Checkpoints live under the shared folder named by ``spark.checkpoint.dir``; a stopped stream
 restarts from its checkpoint without losing or doubling rows.
@@ -14,6 +15,8 @@ restarts from its checkpoint without losing or doubling rows.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -27,11 +30,12 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from shiftcast.functions import at_hour, ntz_lit
 from shiftcast.operators.increments import with_increments
 from shiftcast.operators.trends import block_volumes
 from shiftcast.session import output_path
 from shiftcast.sources.readings import RAW_READINGS_SCHEMA, clean_readings, usable
-from shiftcast.streaming.tables import readings_source, upsert_by_date
+from shiftcast.streaming.tables import published, readings_source, upsert
 
 CLEAN_SCHEMA = StructType(
     [
@@ -80,12 +84,12 @@ def stream_clean_readings(
     out = out or output_path(spark, root, "stream_clean")
     table = f"{out}/table"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_date(_clean_batch(batch), table, _latest_wins)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert(_clean_batch(batch), table, _latest_wins)
 
     source = readings_source(spark, root, RAW_READINGS_SCHEMA, max_files)
-    _run(source.writeStream.foreachBatch(upsert), f"{out}/checkpoint", available_now)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(table).select(*CLEAN_SCHEMA.fieldNames())
+    _run(source.writeStream.foreachBatch(merge), f"{out}/checkpoint", available_now)
+    return published(spark, table, CLEAN_SCHEMA)
 
 
 # Increments --------------------------------------------------------------------------------
@@ -121,13 +125,13 @@ def stream_increments(
     out = out or output_path(spark, root, "stream_increments")
     table = f"{out}/table"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         rows = clean_readings(batch).withColumn("date", F.to_date("ts")).withColumn("increment", F.lit(0.0))
-        upsert_by_date(rows.select(*STORED_INCREMENTS), table, _merge_increments)
+        upsert(rows.select(*STORED_INCREMENTS), table, _merge_increments)
 
     source = readings_source(spark, root, RAW_READINGS_SCHEMA, max_files)
-    _run(source.writeStream.foreachBatch(upsert), f"{out}/checkpoint", available_now)
-    return spark.read.schema(INCREMENT_SCHEMA).parquet(table).select(*INCREMENT_SCHEMA.fieldNames())
+    _run(source.writeStream.foreachBatch(merge), f"{out}/checkpoint", available_now)
+    return published(spark, table, INCREMENT_SCHEMA)
 
 
 # Block volumes -----------------------------------------------------------------------------
@@ -168,14 +172,40 @@ def _merge_lasts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return _block_lasts(stored.unionByName(batch))
 
 
+def _closed_volumes(lasts: DataFrame, latest: datetime | None) -> DataFrame:
+    """Volumes of the blocks that ended by ``latest``, or of all blocks."""
+    volumes = block_volumes(lasts.select("site", "ts", "workable")).select(
+        "site", "date", F.col("block").cast("long").alias("block"), "volume"
+    )
+    end = at_hour(F.col("date"), F.lit(0)) + F.make_dt_interval(hours=(3 * (F.col("block") + 1)).cast("int"))
+    return volumes if latest is None else volumes.where(end <= ntz_lit(latest))
+
+
 def stream_block_volumes(
-    spark: SparkSession, root: str, out: str | None = None, available_now: bool = True, max_files: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    available_now: bool = True,
+    max_files: int | None = None,
+    complete: bool = True,
 ) -> DataFrame:
-    """Block volumes of every day with readings, re-emitted for each day a micro-batch touches."""
+    """Volume of each closed 3-hour block of every site and day with readings.
+
+    The newest reading of all sites tells the time. With ``complete`` a run over the available files
+    ends by closing the blocks that are still open, as nothing more will come for them; should it come
+    all the same, it corrects them.
+    """
     out = out or output_path(spark, root, "stream_blocks")
     lasts_path, volumes_path = f"{out}/lasts", f"{out}/volumes"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def emit(dates: DataFrame, latest: datetime | None) -> None:
+        lasts = published(spark, lasts_path, LAST_SCHEMA, dates.select(F.col("date").cast("string").alias("part")))
+        upsert(_closed_volumes(lasts, latest), volumes_path, _replace_days)
+
+    def newest() -> datetime | None:
+        return published(spark, lasts_path, LAST_SCHEMA).agg(F.max("ts")).first()[0]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(usable()).select(
             "site",
             F.to_date("ts").alias("date"),
@@ -184,17 +214,20 @@ def stream_block_volumes(
             "reading_id",
             "workable",
         )
+        before = newest()
         new_lasts = _block_lasts(rows).select(*LAST_SCHEMA.fieldNames())
-        upsert_by_date(new_lasts, lasts_path, _merge_lasts)
-        touched = new_lasts.select("site", "date").distinct()
-        lasts = spark.read.schema(LAST_SCHEMA).parquet(lasts_path).join(touched, ["site", "date"], "left_semi")
-        volumes = block_volumes(lasts.select("site", "ts", "workable")).select(
-            "site", "date", F.col("block").cast("long").alias("block"), "volume"
-        )
-        upsert_by_date(volumes, volumes_path, _replace_days)
+        upsert(new_lasts, lasts_path, _merge_lasts)
+        latest = newest()
+        dates = new_lasts.select("date")
+        if before:
+            # Time has moved on, so blocks of silent sites may have closed too.
+            passed = F.explode(F.sequence(F.lit(before.date()), F.lit(latest.date())))
+            dates = dates.unionByName(spark.range(1).select(passed.alias("date")))
+        if latest:
+            emit(dates.distinct(), latest)
 
     source = readings_source(spark, root, RAW_READINGS_SCHEMA, max_files)
-    _run(source.writeStream.foreachBatch(upsert), f"{out}/checkpoint", available_now)
-    return spark.read.schema(VOLUME_SCHEMA).parquet(volumes_path).select(
-        "site", "date", F.col("block").cast("int").alias("block"), "volume"
-    )
+    _run(source.writeStream.foreachBatch(merge), f"{out}/checkpoint", available_now)
+    if available_now and complete and (latest := newest()):
+        emit(spark.range(1).select(F.lit(latest.date()).alias("date")), None)
+    return published(spark, volumes_path, VOLUME_SCHEMA).withColumn("block", F.col("block").cast("int"))

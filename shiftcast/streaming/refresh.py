@@ -17,25 +17,19 @@ from shiftcast.plans.common import RUN_AS_OF
 from shiftcast.plans.run_jobs import publish_snapshots
 from shiftcast.session import materialize, output_path
 from shiftcast.streaming.readings import _run
-from shiftcast.streaming.tables import existing
+from shiftcast.streaming.tables import published, upsert
+
+SLOT = ("run_date", "run_hour")
+DOCUMENTS = "doc_id long, site string, run_date date, run_hour int, stored_at timestamp_ntz, body string"
+
+
+def _replace_sites(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    return stored.join(fresh.select("site", *SLOT), ["site", *SLOT], "left_anti").unionByName(fresh)
 
 
 def merge_slot(fresh: DataFrame, path: str) -> None:
     """Replace the fresh sites' documents in their slots and keep every other site's."""
-    spark = fresh.sparkSession
-    stored = existing(spark, path, fresh.schema).select(*fresh.columns)
-    slots = fresh.select("run_date", "run_hour").distinct()
-    kept = stored.join(slots, ["run_date", "run_hour"], "left_semi").join(
-        fresh.select("site", "run_date", "run_hour"), ["site", "run_date", "run_hour"], "left_anti"
-    )
-    merged = kept.unionByName(fresh).checkpoint(eager=True)
-    (
-        merged.hint("rebalance", "run_date", "run_hour")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "run_hour")
-        .parquet(path)
-    )
+    upsert(fresh, path, _replace_sites, SLOT)
 
 
 def _arrivals(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -66,4 +60,4 @@ def stream_refresh(
 
     source = _arrivals(spark, root, "readings").unionByName(_arrivals(spark, root, "ledger_cells"))
     _run(source.writeStream.foreachBatch(refresh), f"{out}/checkpoint", available_now)
-    return spark.read.parquet(store).select("doc_id", "site", "run_date", "run_hour", "stored_at", "body")
+    return published(spark, store, DOCUMENTS)

@@ -21,6 +21,7 @@ from shiftcast.operators.increments import counter_increments
 from shiftcast.operators.trends import block_volumes
 from shiftcast.sources.readings import RAW_READINGS_SCHEMA, clean_readings
 from shiftcast.streaming import readings as SR
+from shiftcast.streaming import tables as ST
 
 LOADED = datetime(2024, 3, 20)
 
@@ -157,3 +158,41 @@ def test_streams_resume_in_a_new_session(spark, landing, job):
     want = clean_readings(_all_rows(spark)).collect()
     assert len(first) < len(second)
     assert second == sorted([r["site"], str(r["ts"]), r["workable"]] for r in want)
+
+
+def test_a_crash_before_publishing_loses_nothing(spark, tmp_path):
+    """New files alone change nothing; readers see them only once they are published, all at once."""
+    table = str(tmp_path / "table")
+    day = lambda d, value: (datetime(2024, 3, d).date(), value)
+    rows = lambda *items: spark.createDataFrame(items, "date date, value long")
+    both = lambda stored, batch: stored.unionByName(batch)
+    read = lambda: sorted(tuple(r) for r in ST.published(spark, table, rows(day(1, 1)).schema).collect())
+    ST.upsert(rows(day(1, 1), day(2, 2)), table, both)
+    first = read()
+    places = ST.write_version(rows(day(1, 9), day(3, 9)), table, ["date"])
+    assert read() == first == [day(1, 1), day(2, 2)]
+    ST.publish(places, table)
+    assert read() == [day(1, 9), day(2, 2), day(3, 9)]
+    ST.upsert(rows(day(1, 5)).limit(0), table, both)
+    ST.upsert(rows(day(3, 4)), table, both)
+    assert read() == [day(1, 9), day(2, 2), day(3, 4), day(3, 9)]
+
+
+def test_blocks_are_emitted_when_they_close(spark, landing):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+
+    def run(index, *readings):
+        frame = spark.createDataFrame([_row(10 * index + i, *r) for i, r in enumerate(readings)], RAW_READINGS_SCHEMA)
+        frame.coalesce(1).write.parquet(os.path.join(landing, f"readings_{index}.parquet"))
+        found = SR.stream_block_volumes(spark, landing, out=out, complete=False).collect()
+        assert len({(r.site, r.date, r.block) for r in found}) == len(found)
+        return {(r.site, r.date.day, r.block): r.volume for r in found}
+
+    at = lambda day, hour: datetime(2024, 3, day, hour)
+    first = run(1, ("A", at(1, 1), 30.0), ("A", at(1, 4), 70.0), ("B", at(1, 2), 5.0))
+    assert first == {("A", 1, 0): 30.0, ("B", 1, 0): 5.0}
+    # B's reading closes A's second block as well; A's late one corrects its first.
+    second = run(2, ("B", at(1, 6), 8.0), ("A", at(1, 2), 40.0))
+    assert second == {("A", 1, 0): 40.0, ("A", 1, 1): 30.0, ("B", 1, 0): 5.0, ("B", 1, 1): 0.0}
+    third = run(3, ("C", at(2, 0), 1.0))
+    assert len(third) == 16 and third["B", 1, 2] == 3.0 and ("C", 2, 0) not in third
