@@ -106,8 +106,11 @@ def value_at(points: DataFrame, curve: DataFrame, at_col: str, name: str) -> Dat
     )
 
 
-def quarter_volumes(calendar: DataFrame, curve: DataFrame) -> DataFrame:
-    """Before-boundary volume of each quarter, clipped at 0, and whether both points exist."""
+def quarter_volumes(calendar: DataFrame, curve: DataFrame, restarts: bool = False) -> DataFrame:
+    """Before-boundary volume of each quarter, clipped at 0, and whether both points exist.
+
+    With ``restarts``, a quarter that starts at midnight counts from 0, as the counter does.
+    """
     q = calendar.select(
         "site",
         "shift_no",
@@ -118,13 +121,14 @@ def quarter_volumes(calendar: DataFrame, curve: DataFrame) -> DataFrame:
         plus_hours("end_ts", -1).alias("e_at"),
     )
     q = value_at(value_at(q, curve, "s_at", "c_s"), curve, "e_at", "c_e")
+    opening = F.when(F.lit(restarts) & (F.hour("start_ts") == 0), F.lit(0.0)).otherwise(F.col("c_s"))
     return q.select(
         "site",
         "shift_no",
         "quarter",
         "start_ts",
         "end_ts",
-        F.greatest(F.col("c_e") - F.col("c_s"), F.lit(0.0)).alias("volume"),
+        F.greatest(F.col("c_e") - opening, F.lit(0.0)).alias("volume"),
         (F.col("c_s_found") & F.col("c_e_found")).alias("complete"),
     )
 

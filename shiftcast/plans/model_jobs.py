@@ -86,14 +86,18 @@ def fit_level_model(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF)
     return SE.fit_seasonal(levels, "level", today(as_of), SE.LEVEL_MODEL)
 
 
-def _two_day_grid(sites: DataFrame, as_of: datetime) -> DataFrame:
-    origin = today(as_of)
-    days = [origin.date(), (origin + timedelta(days=1)).date()]
-    return sites.select("site", F.explode(F.array(*[F.lit(d) for d in days])).alias("day")).select(
+def _hours_grid(sites: DataFrame, first: datetime, days: int) -> DataFrame:
+    """Every hour of ``days`` days from ``first`` for each site."""
+    dates = [(first + timedelta(days=i)).date() for i in range(days)]
+    return sites.select("site", F.explode(F.array(*[F.lit(d) for d in dates])).alias("day")).select(
         "site", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), "day"
     ).select("site", at_hour(F.col("day"), F.col("hour")).alias("ts"))
 
 
+def _two_day_grid(sites: DataFrame, as_of: datetime) -> DataFrame:
+    return _hours_grid(sites, today(as_of), 2)
+
+
 def seasonal_forecast(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Hourly increment forecast for today and tomorrow from the fitted seasonal model."""
     coefficients = fit_increment_model(spark, root, as_of).cache()
@@ -108,29 +112,45 @@ def level_forecast(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF)
     return SE.predict_seasonal(coefficients, grid, SE.LEVEL_MODEL)
 
 
-def train_forest(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, spec: FR.ForestSpec = FR.ForestSpec()):
-    """The fitted forest, the per-site label scales and the sites with training rows.
-
-    The feed is read once, into one stored row per site and hour.
-    """
+def forest_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """One stored row per site and hour, and the per-site label scales; the feed is read once."""
     hours = materialize(FR.site_hours(clean(spark, root)))
     closing = hours.select("site", F.col("last_ts").alias("ts"), F.col("last").alias("workable"))
-    scales = FR.site_scale(T.daily_totals(T.block_volumes(closing)))
-    history = hours.where(F.col("hour_ts") < ntz_lit(today(as_of)))
-    rows = FR.training_rows(history, scales, read_table(spark, root, "holidays"))
-    return FR.fit_forest(rows, spec), scales, history.select("site").distinct()
+    return hours, FR.site_scale(T.daily_totals(T.block_volumes(closing)))
 
 
-def forest_forecast(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
-    """Forest forecast of the counter for every hour of today and tomorrow."""
-    model, scales, trained = train_forest(spark, root, as_of)
-    grid = _two_day_grid(trained, as_of).withColumn("workable", F.lit(None).cast("double"))
-    encoded = C.encode_features(C.calendar_features(grid), read_table(spark, root, "holidays"))
-    return FR.predict_forest(model, encoded, scales)
+def _forest_days(
+    hours: DataFrame, scales: DataFrame, holidays: DataFrame, first: datetime, days: int, spec: FR.ForestSpec
+) -> DataFrame:
+    """``days`` days from ``first``, scored by a forest that was trained on what came before them."""
+    history = hours.where(F.col("hour_ts") < ntz_lit(first))
+    model = FR.fit_forest(FR.training_rows(history, scales, holidays), spec)
+    grid = _hours_grid(history.select("site").distinct(), first, days).withColumn("workable", F.lit(None).cast("double"))
+    return FR.predict_forest(model, C.encode_features(C.calendar_features(grid), holidays), scales)
+
+
+def forest_forecast(
+    spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, test_days: int = 6, spec: FR.ForestSpec = FR.ForestSpec()
+) -> DataFrame:
+    """Forest forecast of the counter for every hour of today and tomorrow.
+
+    The ``test_days`` before today are scored too, by a second forest that has not seen them, so that
+    the forecast can be held against what really came. Both forests share the stored hours.
+    """
+    hours, scales = forest_inputs(spark, root)
+    holidays = read_table(spark, root, "holidays")
+    ahead = _forest_days(hours, scales, holidays, today(as_of), 2, spec)
+    if not test_days:
+        return ahead
+    tested = _forest_days(hours, scales, holidays, today(as_of) - timedelta(days=test_days), test_days, spec)
+    return tested.unionByName(ahead)
 
 
 def feature_importance(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
-    model, _, _ = train_forest(spark, root, as_of)
+    """What the forest for today and tomorrow goes by."""
+    hours, scales = forest_inputs(spark, root)
+    history = hours.where(F.col("hour_ts") < ntz_lit(today(as_of)))
+    model = FR.fit_forest(FR.training_rows(history, scales, read_table(spark, root, "holidays")))
     return FR.feature_importance(spark, model)
 
 
@@ -139,7 +159,7 @@ def ensemble_forecast(spark: SparkSession, root: str, as_of: datetime = RUN_AS_O
     base = calendar_baseline(spark, root, as_of)
     day = Window.partitionBy("site", F.to_date("ts")).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     level = base.select("site", "ts", F.sum(F.coalesce("y", F.lit(0.0))).over(day).alias("baseline"))
-    learned = forest_forecast(spark, root, as_of).select("site", "ts", F.col("value").alias("learned"))
+    learned = forest_forecast(spark, root, as_of, test_days=0).select("site", "ts", F.col("value").alias("learned"))
     joined = level.join(learned, ["site", "ts"])
     return joined.select(
         "site", "ts", "baseline", "learned", (F.lit(weight) * F.col("baseline") + F.lit(1.0 - weight) * F.col("learned")).alias("value")

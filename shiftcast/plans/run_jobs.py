@@ -165,7 +165,7 @@ def level_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN_AS_
     readings = clean(spark, root)
     actuals = day_actuals(readings, as_of)
     slopes = RC.same_day_slope(actuals, readings.select("site").distinct())
-    forest = MJ.forest_forecast(spark, root, as_of)
+    forest = MJ.forest_forecast(spark, root, as_of, test_days=0)
     trends = block_trends(spark, root, as_of)
     now = RC.weighted_nowcast(b_today, targets, actuals, slopes)
     baseline = RC.weighted_baseline(b_today, targets)

@@ -99,7 +99,7 @@ def yoy_shift(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> Da
 
 def planned_quarters(documents: DataFrame, as_of: datetime, k: int = 3) -> DataFrame:
     """Quarters of the first ``k`` shifts starting after the run time, numbered 1..k, with their
-    before-boundary volume on the 48-hour curve."""
+    before-boundary volume on the 48-hour curve, which restarts at midnight."""
     calendar = SH.shift_calendar(documents.select("site"), as_of)
     starts = calendar.where(F.col("quarter") == 0)
     order = Window.partitionBy("site").orderBy("start_ts")
@@ -110,7 +110,7 @@ def planned_quarters(documents: DataFrame, as_of: datetime, k: int = 3) -> DataF
         .select("site", "shift_no", F.col("rank").alias("plan_shift"), F.col("start_ts").alias("shift_start"))
     )
     quarters = calendar.join(chosen_shifts, ["site", "shift_no"])
-    volumes = SH.quarter_volumes(quarters, extended_curve(documents))
+    volumes = SH.quarter_volumes(quarters, extended_curve(documents), restarts=True)
     return volumes.join(
         quarters.select("site", "shift_no", "quarter", "plan_shift", "shift_start"), ["site", "shift_no", "quarter"]
     ).select(

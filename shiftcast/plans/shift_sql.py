@@ -119,7 +119,7 @@ WITH ext AS ({EXTENDED_SQL}),
 q AS (SELECT site, shift_no AS cal_shift, quarter, start_ts, end_ts FROM ({_calendar(_DOC_SITES)}) WHERE shift_no BETWEEN 0 AND 2)
 SELECT site, CAST(cal_shift + 1 AS INTEGER) AS shift_no,
        TIMESTAMP '2024-03-14 18:00:00' + to_hours(cal_shift * 12) AS shift_start, start_ts AS quarter_start,
-       greatest(coalesce({_c('q.end_ts - INTERVAL 1 HOUR')}, 0.0) - coalesce({_c('q.start_ts - INTERVAL 1 HOUR')}, 0.0), 0.0) AS volume
+       greatest(coalesce({_c('q.end_ts - INTERVAL 1 HOUR')}, 0.0) - CASE WHEN hour(q.start_ts) = 0 THEN 0.0 ELSE coalesce({_c('q.start_ts - INTERVAL 1 HOUR')}, 0.0) END, 0.0) AS volume
 FROM q
 """
 

@@ -36,8 +36,11 @@ def half_shift_volumes(spark: SparkSession, root: str, as_of: datetime = RUN_AS_
     return ST.period_volumes(_next_day_increments(spark, root, as_of))
 
 
-def _stations(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
+def _stations(spark: SparkSession, root: str, as_of: datetime, even_fast: bool = False) -> DataFrame:
+    """Stations of every line; with ``even_fast`` the fast ones share their volume evenly."""
     params = ST.rate_params(effective_rates(spark, root))
+    if even_fast:
+        params = params.withColumns({f"singles_{s}_share": F.lit(1.0 / len(ST.FAST_STATIONS)) for s in ST.FAST_STATIONS})
     return ST.station_rows(half_shift_volumes(spark, root, as_of), params)
 
 
@@ -59,7 +62,7 @@ def headcount_plan(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF,
     """Headcount per site, period, line and station; stored under the run date, so a rerun replaces
     that day's plan only."""
     out = out or output_path(spark, root, "headcount")
-    plan = _stations(spark, root, as_of).select("site", "period", "line", "station", "volume", "heads")
+    plan = _stations(spark, root, as_of, even_fast=True).select("site", "period", "line", "station", "volume", "heads")
     (
         plan.withColumn("run_date", F.lit(as_of.date()))
         .hint("rebalance")

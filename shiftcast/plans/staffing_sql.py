@@ -86,7 +86,10 @@ SELECT * FROM m
 UNION ALL SELECT site, period, 'total', sum(heads) FROM m GROUP BY site, period
 """
 
-HEADCOUNT_PLAN_SQL = STATIONS_SQL
+# Both fast stations take half of the fast volume, whatever the site's card says.
+HEADCOUNT_PLAN_SQL = STATIONS_SQL.replace(
+    "st.share AS st_share", "CASE WHEN st.station LIKE 'fast%' THEN 0.5 ELSE st.share END AS st_share"
+)
 
 MULTI_MIX_SQL = f"""
 WITH v AS (SELECT site, arg_max(value, pos) AS volume FROM ({curve_sql('$.next_day.forecast', 'staffing')}) GROUP BY site),

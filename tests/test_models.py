@@ -64,23 +64,22 @@ def test_seasonal_forecast_close_to_week_ago_stand_in(spark, sf001):
     assert row["model"] <= 1.2 * row["naive"]
 
 
-def test_forest_beats_hour_of_day_mean(spark, sf001):
-    forecast = MJ.forest_forecast(spark, sf001).cache()
-    readings = clean(spark, sf001)
-    today = F.to_date("ts") == F.lit("2024-03-14").cast("date")
-    actual = readings.where(today & (F.hour("ts") < 14)).groupBy("site", F.hour("ts").alias("h")).agg(
-        F.max_by("workable", "ts").alias("a")
-    )
-    history = readings.where(F.col("ts") < F.lit("2024-03-14 00:00:00").cast("timestamp_ntz")).groupBy(
-        "site", F.hour("ts").alias("h")
-    ).agg(F.avg("workable").alias("m"))
-    scored = forecast.where(today).select("site", F.hour("ts").alias("h"), "value")
-    row = actual.join(scored, ["site", "h"]).join(history, ["site", "h"]).agg(
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_forest_beats_hour_of_day_mean(spark, data_root, folder):
+    """Over six days that their forest has not seen, and today's first 14 hours."""
+    root = f"{data_root}/{folder}"
+    forecast = MJ.forest_forecast(spark, root).cache()
+    readings = clean(spark, root)
+    hour = F.date_trunc("hour", "ts").cast("timestamp_ntz")
+    actual = readings.groupBy("site", hour.alias("hour_ts")).agg(F.max_by("workable", "ts").alias("a"))
+    level = readings.where("ts < timestamp_ntz'2024-03-08 00:00:00'").groupBy("site", F.hour("ts").alias("h")).agg(F.avg("workable").alias("m"))
+    scored = forecast.where("ts < timestamp_ntz'2024-03-14 14:00:00'").withColumn("h", F.hour("ts"))
+    row = scored.join(actual.withColumnRenamed("hour_ts", "ts"), ["site", "ts"]).join(level, ["site", "h"]).agg(
         F.avg(F.abs(F.col("value") - F.col("a"))).alias("forest"), F.avg(F.abs(F.col("m") - F.col("a"))).alias("mean")
     ).first()
     assert row["forest"] < row["mean"]
     assert forecast.where(F.col("value") < 0).count() == 0
-    assert forecast.groupBy("site").count().where(F.col("count") != 48).count() == 0
+    assert forecast.groupBy("site").count().where("count not in (48, 192)").count() == 0
 
 
 def test_feature_importance_sums_to_one(spark, sf0001):

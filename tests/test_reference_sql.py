@@ -104,6 +104,9 @@ CASES = [
     ("model", "calendar_baseline", "site,ts"),
     ("model", "forecast_error_scores", "site"),
     ("model", "seasonal_autoregression", "site,ts"),
+    ("accuracy", "published_forecast_accuracy", "site,kind,run_hour,lead_days"),
+    ("accuracy", "nowcast_replay", "site,date,run_time"),
+    ("accuracy", "external_plan_accuracy", "site,source"),
 ]
 
 
