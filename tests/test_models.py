@@ -7,6 +7,7 @@ import math
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shiftcast.models import seasonal as SE
