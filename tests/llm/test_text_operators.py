@@ -94,6 +94,24 @@ def test_lines_on_many_sites_go_and_copies_stay(spark):
     assert all(found[i].text == text for i, text, _, _ in rows[5:])
 
 
+def test_pages_of_mostly_shared_lines_lose_them_and_edited_copies_stay(spark):
+    rng = random.Random(11)
+    notice = [" ".join(_words(rng, 12)) for _ in range(9)]
+    own = [" ".join(f"own{i}x{j}" for j in range(6)) for i in range(6)]
+    rows = [(i, "\n".join([own[i], *notice]), f"s{i}", "x") for i in range(6)]
+    article = [" ".join(_words(rng, 20)) for _ in range(10)]
+    for copy in range(40):
+        # Three of ten lines have one word changed.
+        lines = list(article)
+        for place in rng.sample(range(10), 3 if copy else 0):
+            lines[place] = f"{lines[place]} edit{copy}"
+        rows.append((100 + copy, "\n".join([*lines, notice[0]]), f"s{copy % 8}", "x"))
+    found = {r.doc_id: r for r in remove_spread_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i].text == own[i] and found[i].n_removed == 9 for i in range(6))
+    assert all(found[i].text == text[: -len(notice[0]) - 1] for i, text, _, _ in rows[6:])
+    assert remove_spread_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_licenses_equal_a_plain_search(spark):
     texts = ["Under the MIT License. MIT-license!", "gnu general public licenses", "CC BY cc by", None, "", "Apache\nLicense",
              "permission is hereby granted free of charge to any happy person obtaining a copy of this software and associated documentation files"]
