@@ -18,10 +18,10 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DRIFT = 3
 
 
-def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
+def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, list[str]]) -> DataFrame:
     """One row per word pair of each template. Their number is that of the words in the templates."""
     templates = [(text, label, True) for text, label in phrases.items()]
-    templates += [(text, label, False) for label, text in notices.items()]
+    templates += [(text, label, False) for label, texts in notices.items() for text in texts]
     rows = []
     for number, (text, label, exact) in enumerate(templates):
         words = text.split()
@@ -32,7 +32,7 @@ def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[s
 
 
 def license_spans(
-    documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, min_cover: float = 0.6
+    documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES, min_cover: float = 0.6
 ) -> DataFrame:
     """Verified spans ``(doc_id, text_key, label, exact, start, end, cover)`` in word positions.
 
@@ -61,9 +61,14 @@ def license_spans(
     )
     lanes = stored(lanes.where(~F.col("exact") | (F.col("votes") == F.col("n_pairs"))), "license-lanes")
 
-    # A phrase's span is one diagonal; a notice's may drift over several, one after the other.
+    # A phrase's span is one diagonal; a notice's may drift over several, one after the other. Two
+    # diagonals with more votes than the notice has word pairs are two notices in a row.
     order = Window.partitionBy(*match[:3]).orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(order) > DRIFT)
+    apart = (
+        F.col("exact")
+        | (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(order) > DRIFT)
+        | (F.col("votes") + F.lag("votes", 1, 0).over(order) > F.col("n_pairs"))
+    )
     spans = (
         lanes.withColumn("span", F.sum(apart.cast("int")).over(order))
         .groupBy(*match, "span")
@@ -83,7 +88,8 @@ def license_spans(
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """One row per document: its words, phrase places, labels, and the best cover as ``score``.
 
-    A null or empty text has no words and no labels. Repeated rows each get their row.
+    A null or empty text has no words and no labels. Repeated rows each get their row, and an empty
+    table gives an empty one.
     """
     spans = license_spans(documents)
     start = F.when(F.col("exact"), F.col("start"))

@@ -108,7 +108,7 @@ def evidence_tokens(text: str) -> Tokens:
         previous_end = match.end()
         digits = _digits(core)
         key = digits[-7:] if len(digits) >= 7 and "@" not in core else core.lower()
-        if key in last_seen and last_seen[key] != number - 1:
+        if key in last_seen and found.chain[-1:] != [(last_seen[key], number)]:
             found.skip.append((last_seen[key], number))
         last_seen[key] = number
         words.append(core)
@@ -129,8 +129,13 @@ def evidence_tokens(text: str) -> Tokens:
 
 
 def token_labels(tokens: Tokens, spans: list[Span]) -> list[int]:
-    """The kind of a span that each token overlaps, as a label."""
-    return [next((kind + 1 for kind, a, b in spans if a < end and start < b), 0) for start, end in tokens.places]
+    """The kind of a span that each token overlaps, as a label; what repeats such a token has its kind too."""
+    labels = [next((kind + 1 for kind, a, b in spans if a < end and start < b), 0) for start, end in tokens.places]
+    for one, two in tokens.skip:
+        labels[two] = labels[two] or labels[one]
+    for one, two in reversed(tokens.skip):
+        labels[one] = labels[one] or labels[two]
+    return labels
 
 
 @dataclass
@@ -220,7 +225,8 @@ def field_spans(tokens: Tokens, chances: np.ndarray, known: list[Span]) -> list[
 
 
 def fit_personal_data(documents: DataFrame, at_most: int = TRAINING_DOCUMENTS) -> Field:
-    """Fit the field to the patterns' finds in a bounded sample of documents, taken by a hash."""
+    """Fit the field to the patterns' finds and their unmarked repeats, in at most ``at_most`` documents
+    taken by a hash."""
     ship_package(documents.sparkSession)
     texts = documents.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
     sample = texts.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
@@ -248,7 +254,7 @@ def find_personal_data(documents: DataFrame, field: Field) -> DataFrame:
     """``doc_id, base, spans`` for every row: the patterns' finds, and those with the field's added.
 
     Both are arrays of ``(kind, start, end)`` by kind as in ``KINDS`` and then start, in code points,
-    end exclusive. A null text counts as empty.
+    end exclusive. A null text counts as empty, and an empty table gives an empty one.
     """
     ship_package(documents.sparkSession)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shiftcast.llm.licenses import scan_licenses
+from shiftcast.llm.licenses import license_spans, scan_licenses
 from shiftcast.llm.mixing import mix_documents, repeated_documents
 from shiftcast.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, shingle_set
 from shiftcast.llm.personal_data import Field, beliefs, find_personal_data, fit_personal_data, pattern_spans
@@ -122,6 +122,16 @@ def test_licenses_equal_a_plain_search(spark):
     assert rows[6].labels == "mit" and 0.6 <= rows[6].score < 1
 
 
+def test_every_notice_in_a_row_counts(spark):
+    disclaimer = "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE"
+    texts = ["All rights reserved. " * n for n in (1, 2, 3, 6)] + ["all rights", disclaimer]
+    documents = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
+    spans = license_spans(documents).groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in spans} == {0: 1, 1: 2, 2: 3, 3: 6, 5: 1}
+    assert {r.doc_id: r.labels for r in scan_licenses(documents).collect()} == {**dict.fromkeys(range(4), "proprietary"), 4: "", 5: "mit"}
+    assert scan_licenses(documents.limit(0)).count() == 0
+
+
 def test_plain_attribution_is_not_non_commercial(spark):
     texts = ["Licensed under CC BY 4.0", "Licensed under CC BY-NC 4.0"]
     rows = scan_licenses(spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)).collect()
@@ -143,6 +153,23 @@ def test_personal_data_keeps_the_patterns_finds(spark):
     assert found[99].spans == []
 
 
+def test_a_fitted_field_finds_unmarked_repeats(spark):
+    """A phone number with its plus sign once is found where it stands without; order numbers are not."""
+    rng, rows = random.Random(4), []
+    for i in range(400):
+        # Numbers invented for the test.
+        phone, order = (f"{rng.randrange(2 * 10**9, 10**10)}" for _ in range(2))
+        text = f"call +1{phone} before noon or ask {phone} later" if i % 2 else f"order {order} was sent and {order} came back"
+        rows.append((i, text, "s", "x"))
+    documents = spark.createDataFrame(rows, SCHEMA)
+    field = fit_personal_data(documents.where("doc_id < 300"))
+    found = {r.doc_id: r for r in find_personal_data(documents.where("doc_id >= 300"), field).collect()}
+    for i, text, _, _ in rows[300:]:
+        added = [text[s.start : s.end] for s in found[i].spans if s not in found[i].base]
+        assert added == ([text.split()[-2]] if i % 2 else []), text
+    assert find_personal_data(documents.limit(0), field).count() == 0
+
+
 def test_skip_edges_carry_a_label():
     import numpy as np
 
