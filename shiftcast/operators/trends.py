@@ -170,3 +170,26 @@ def classify_trends(trends: DataFrame) -> DataFrame:
         trend_label(F.col("pct_change")).alias("label"),
         trend_text(F.col("pct_change")).alias("text"),
     )
+
+
+def holiday_effect(totals: DataFrame, holidays: DataFrame, reach: int = 3, weeks: int = 6) -> DataFrame:
+    """Volume of every date up to ``reach`` days from a holiday against the site's usual volume.
+
+    Usual is the mean of the newest ``weeks`` earlier dates of that weekday that are near no holiday,
+    null without any. A date near two holidays has a row for each.
+    """
+    near = holidays.select(
+        "holiday_date", "holiday_name", F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("day_offset")
+    ).withColumn("date", F.date_add("holiday_date", F.col("day_offset")))
+    marked = totals.join(near.select("date", F.lit(True).alias("near")).distinct(), "date", "left")
+    plain = F.col("near").isNull()
+    newest = Window.partitionBy("site", "weekday", "near").orderBy("date").rowsBetween(1 - weeks, 0)
+    earlier = Window.partitionBy("site", "weekday").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    compared = marked.withColumn("mean", F.when(plain, F.avg("total").over(newest))).withColumn(
+        "usual", F.last("mean", ignorenulls=True).over(earlier)
+    )
+    change = F.when(F.col("usual") != 0, F.lit(100.0) * (F.col("total") - F.col("usual")) / F.col("usual"))
+    return compared.where(~plain).join(near, "date").select(
+        "site", "holiday_date", "day_offset", "holiday_name", "date", F.col("total").alias("volume"), "usual",
+        change.alias("effect_pct"),
+    )

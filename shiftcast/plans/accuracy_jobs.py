@@ -3,17 +3,20 @@ held against the readings that came."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.functions import at_hour, half_even, ntz_lit
+from shiftcast.operators import labour as LB
 from shiftcast.operators.increments import counter_increments
+from shiftcast.operators.trends import block_volumes
 from shiftcast.plans.common import RUN_AS_OF, clean, today
 from shiftcast.sources import ledger as L
 from shiftcast.sources import snapshots as SN
+from shiftcast.sources.readings import usable
 from shiftcast.sources.tables import read_table
 
 #: Hours and minutes of the four daily runs.
@@ -114,3 +117,60 @@ def external_plan_accuracy(spark: SparkSession, root: str, as_of: datetime = RUN
     pairs = targets.unionByName(planned).join(closes, ["site", "date"])
     scores = errors(F.col("value"), F.col("actual"))
     return pairs.groupBy("site", "source").agg(F.count("*").alias("days"), *scores).select("site", "source", "days", "bias", "mae", "mape")
+
+
+def late_data_effect(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """What each past run could not see: the counter as loaded by its run time, and as known now.
+
+    Among usable rows, the one with the latest time and then the latest arrival is the last clean
+    reading, so one partial aggregation per site and day answers all runs, without cleaning the feed
+    once for each.
+    """
+    rows = read_table(spark, root, "readings").where(usable() & (F.col("ts") < ntz_lit(today(as_of))))
+    rows = rows.withColumn("date", F.to_date("ts"))
+    reading, order = F.struct("ts", F.col("workable").alias("value")), F.struct("ts", "reading_id")
+    runs = []
+    for hour, minute in RUN_TIMES:
+        end = at_hour(F.col("date"), F.lit(hour)) + F.make_dt_interval(mins=F.lit(minute))
+        read = F.col("ts") <= end
+        runs.append((f"{hour:02}:{minute:02}", read, read & (F.col("loaded_at") <= end)))
+    days = rows.groupBy("site", "date").agg(*[
+        F.max_by(reading, F.when(seen, order)).alias(f"{name} {time}")
+        for time, *both in runs for name, seen in zip(("now", "then"), both)
+    ])
+    each = [
+        F.struct(F.lit(time).alias("run_time"), *[F.col(f"{name} {time}").alias(name) for name in ("now", "then")])
+        for time, *_ in runs
+    ]
+    return days.select("site", "date", F.inline(F.array(*each))).where("now is not null").select(
+        "site", "date", "run_time", F.col("now.ts").alias("now_ts"), F.col("now.value").alias("now_value"),
+        F.col("then.ts").alias("then_ts"), F.col("then.value").alias("then_value"),
+        (F.col("now.value") - F.coalesce("then.value", F.lit(0.0))).alias("missed"),
+    )
+
+
+def labour_plan_outcome(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Whether the labour planned for each past quarter was enough for the volume that arrived.
+
+    The plan is what had been saved when the quarter began; later edits don't count. Only readings
+    of the planned dates are read. Without a reading on a date, its volume and all that follows from
+    it are null.
+    """
+    entries = read_table(spark, root, "labour_entries").where(
+        (F.col("quarter_start") <= ntz_lit(as_of - timedelta(hours=3))) & (F.col("entered_at") <= F.col("quarter_start"))
+    )
+    labour = LB.saved_labour(entries)
+    readings = clean(spark, root).where(F.col("ts") < ntz_lit(today(as_of) + timedelta(days=1)))
+    first = entries.agg(F.min("quarter_start")).first()[0]
+    if first:
+        readings = readings.where(F.col("ts") >= ntz_lit(today(first)))
+    volumes = block_volumes(readings).select("site", at_hour(F.col("date"), 3 * F.col("block")).alias("quarter_start"), "volume")
+    quarters = labour.select("site", "quarter_start", F.lit(None).cast("int").alias("shift_no"))
+    quarters = quarters.join(volumes, ["site", "quarter_start"], "left")
+    plan = LB.quarter_plan(quarters, labour, read_table(spark, root, "sites"))
+    arrived = F.col("volume").isNotNull()
+    return plan.select(
+        "site", "quarter_start", F.col("volume").alias("actual_volume"), "planned_hours", "planned_rate",
+        *[F.when(arrived, F.col(c)).alias(c) for c in ("required_hours", "throughput", "discrepancy")], "capacity",
+        F.when(arrived, F.greatest(F.col("volume") - F.col("capacity"), F.lit(0.0))).alias("unmet"),
+    )

@@ -4,6 +4,8 @@ from shiftcast.plans.ledger_sql import DAY_TARGETS_SQL
 from shiftcast.plans.reading_sql import CLEAN_READINGS_SQL, RESAMPLE_INCREMENTS_SQL
 from shiftcast.plans.snapshot_sql import LOADED_SQL
 
+_USABLE = "workable IS NOT NULL AND NOT isnan(workable)"
+
 _PATHS = {
     "nowcast": "$.current_day.nowcast", "baseline": "$.current_day.baseline",
     "next_day": "$.next_day.forecast", "extended": "$.extended",
@@ -61,3 +63,36 @@ SELECT site, source, count(*) AS days, avg(value - actual) AS bias, avg(abs(valu
        100.0 * avg(abs(value - actual) / abs(actual)) FILTER (WHERE actual <> 0) AS mape
 FROM v JOIN a USING (site, date) GROUP BY ALL
 """
+
+LATE_DATA_EFFECT_SQL = f"""
+WITH r AS (SELECT *, CAST(ts AS DATE) AS date FROM readings WHERE {_USABLE} AND ts < TIMESTAMP '2024-03-14'),
+t AS (SELECT site, date, run_time, date + CAST(run_time || ':00' AS TIME) AS run_ts
+      FROM (SELECT DISTINCT site, date FROM r), (VALUES ('08:30'), ('12:15'), ('20:30'), ('23:15')) AS v(run_time)),
+n AS (SELECT t.*, ts, workable FROM t JOIN r USING (site, date) WHERE ts <= run_ts
+      QUALIFY row_number() OVER (PARTITION BY site, date, run_time ORDER BY ts DESC, reading_id DESC) = 1),
+p AS (SELECT t.*, ts, workable FROM t JOIN r USING (site, date) WHERE ts <= run_ts AND loaded_at <= run_ts
+      QUALIFY row_number() OVER (PARTITION BY site, date, run_time ORDER BY ts DESC, reading_id DESC) = 1)
+SELECT site, date, run_time, n.ts AS now_ts, n.workable AS now_value, p.ts AS then_ts, p.workable AS then_value,
+       n.workable - coalesce(p.workable, 0.0) AS missed
+FROM n LEFT JOIN p USING (site, date, run_time)
+"""
+
+LABOUR_PLAN_OUTCOME_SQL = f"""
+WITH c AS (SELECT site, CAST(ts AS DATE) AS date, ts, workable FROM ({CLEAN_READINGS_SQL})),
+l AS (SELECT * FROM labour_entries WHERE entered_at <= quarter_start AND quarter_start + INTERVAL 3 HOUR <= TIMESTAMP '2024-03-14 14:00:00'
+      QUALIFY row_number() OVER (PARTITION BY site, quarter_start ORDER BY entered_at DESC, entry_id DESC) = 1),
+v AS (SELECT l.site, l.quarter_start, CASE WHEN count(c.ts) > 0 THEN greatest(
+        coalesce(arg_max(c.workable, c.ts) FILTER (WHERE c.ts < l.quarter_start + INTERVAL 3 HOUR), 0.0)
+        - coalesce(arg_max(c.workable, c.ts) FILTER (WHERE c.ts < l.quarter_start), 0.0), 0.0) END AS volume
+      FROM l LEFT JOIN c ON c.site = l.site AND c.date = CAST(l.quarter_start AS DATE) GROUP BY ALL),
+j AS (SELECT site, quarter_start, volume, coalesce(planned_hours, 0.0) AS hours, coalesce(planned_rate, 65.0) AS rate,
+             coalesce(target_tph, 60.0) AS tph
+      FROM l JOIN v USING (site, quarter_start) LEFT JOIN sites USING (site)),
+k AS (SELECT *, CASE WHEN volume IS NULL THEN NULL WHEN tph > 0 THEN volume / tph ELSE 0.0 END AS required,
+             CASE WHEN rate > 0 THEN hours * rate ELSE 0.0 END AS capacity FROM j)
+SELECT site, quarter_start, volume AS actual_volume, hours AS planned_hours, rate AS planned_rate, required AS required_hours,
+       CASE WHEN volume IS NULL THEN NULL WHEN hours > 0 THEN volume / hours ELSE 0.0 END AS throughput,
+       hours - required AS discrepancy, capacity,
+       CASE WHEN volume IS NOT NULL THEN greatest(volume - capacity, 0.0) END AS unmet
+FROM k
+"""

@@ -186,7 +186,7 @@ def level_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN_AS_
 
 
 def narrative_report(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
-    """Templated sentences per site on today, the next shift, the horizon, history and the model.
+    """Templated sentences per site on today, actuals so far, the next shift, the horizon, history and the model.
 
     Every figure comes from a job of this library; no text is generated any other way.
     """
@@ -225,21 +225,35 @@ def narrative_report(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF
             F.format_number("last_value", 0),
         ).alias("text"),
     )
-    notable = T.notable_trends(block_trends(spark, root, as_of))
-    movers = notable.groupBy("site").agg(
+    tracking_text = FJ.actual_tracking(spark, root, as_of).select(
+        "site",
+        F.lit("tracking").alias("section"),
+        F.concat(
+            F.format_string("At %s the site had received %s units", F.date_format("ts", "HH:mm"), F.format_number("actual", 0)),
+            F.when(
+                F.col("gap_pct").isNotNull(),
+                F.format_string(", %+.1f%% against the %s forecast by then.", F.col("gap_pct"), F.format_number("forecast", 0)),
+            ).otherwise(F.lit(".")),
+        ).alias("text"),
+    )
+    trends = block_trends(spark, root, as_of)
+    movers = T.notable_trends(trends).groupBy("site").agg(
         F.count(F.lit(1)).alias("n"),
         F.max_by(F.struct("weekday", "block", "pct_change"), F.abs("pct_change")).alias("top"),
     )
-    history_text = movers.select(
+    history_text = trends.select("site").distinct().join(movers, "site", "left").select(
         "site",
         F.lit("history").alias("section"),
-        F.format_string(
-            "%d weekday blocks moved more than 10%%; the largest is %s block %d at %+.1f%%.",
-            F.col("n"),
-            F.col("top.weekday"),
-            F.col("top.block"),
-            F.col("top.pct_change"),
-        ).alias("text"),
+        F.when(
+            F.col("n") > 0,
+            F.format_string(
+                "%d weekday blocks moved more than 10%%; the largest is %s block %d at %+.1f%%.",
+                F.col("n"),
+                F.col("top.weekday"),
+                F.col("top.block"),
+                F.col("top.pct_change"),
+            ),
+        ).otherwise(F.lit("No weekday block moved more than 10%; volumes follow their usual week.")).alias("text"),
     )
     scores = MJ.forecast_error_scores(spark, root, as_of)
     model_text = scores.select(
@@ -251,4 +265,4 @@ def narrative_report(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF
             F.coalesce("mape", F.lit(0.0)),
         ).alias("text"),
     )
-    return today_text.unionByName(shift_text).unionByName(horizon_text).unionByName(history_text).unionByName(model_text)
+    return today_text.unionByName(tracking_text).unionByName(shift_text).unionByName(horizon_text).unionByName(history_text).unionByName(model_text)

@@ -6,9 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftcast.functions import ntz_lit
 from shiftcast.operators import trends as T
 from shiftcast.operators.increments import value_before as value_before_op
-from shiftcast.plans.common import RUN_AS_OF, clean
+from shiftcast.plans.common import RUN_AS_OF, clean, today
+from shiftcast.sources.tables import read_table
 
 
 def lookback_readings(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, days: int = 45) -> DataFrame:
@@ -57,3 +59,10 @@ def weekly_trend_report(spark: SparkSession, root: str, as_of: datetime = RUN_AS
 def value_before(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """As-of lookup of the last reading before each hourly boundary of each lookback day."""
     return value_before_op(lookback_readings(spark, root, as_of))
+
+
+def holiday_volume_effect(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """How far volumes around public holidays depart from each site's usual level, over all past days."""
+    readings = clean(spark, root)
+    past = readings.where(readings["ts"] < ntz_lit(today(as_of)))
+    return T.holiday_effect(T.daily_totals(T.block_volumes(past)), read_table(spark, root, "holidays"))

@@ -93,3 +93,20 @@ WEEKLY_TREND_REPORT_SQL = f"""
 SELECT site, weekday, block, avg_long, avg_short, last_volume, pct_change, {_LABEL} AS label
 FROM ({BLOCK_TRENDS_SQL})
 """
+
+HOLIDAY_VOLUME_EFFECT_SQL = f"""
+WITH c AS (SELECT site, CAST(ts AS DATE) AS date, hour(ts) // 3 AS block, arg_max(workable, ts) AS level
+           FROM ({CLEAN_READINGS_SQL}) WHERE ts < TIMESTAMP '2024-03-14' GROUP BY ALL),
+v AS (SELECT site, date, sum(greatest(level - previous, 0.0)) AS volume FROM (
+        SELECT *, lag(level, 1, 0.0) OVER (PARTITION BY site, date ORDER BY block) AS previous FROM c) GROUP BY ALL),
+plain AS (SELECT * FROM v WHERE NOT EXISTS (SELECT 1 FROM holidays h WHERE abs(date_diff('day', h.holiday_date, v.date)) <= 3)),
+n AS (SELECT v.site, h.holiday_date, CAST(date_diff('day', h.holiday_date, v.date) AS INTEGER) AS day_offset, h.holiday_name, v.date, v.volume
+      FROM v JOIN holidays h ON abs(date_diff('day', h.holiday_date, v.date)) <= 3),
+p AS (SELECT n.site, n.date, plain.volume FROM (SELECT DISTINCT site, date FROM n) n
+      JOIN plain ON plain.site = n.site AND plain.date < n.date AND date_diff('day', plain.date, n.date) % 7 = 0
+      QUALIFY row_number() OVER (PARTITION BY n.site, n.date ORDER BY plain.date DESC) <= 6),
+u AS (SELECT site, date, avg(volume) AS usual FROM p GROUP BY ALL)
+SELECT n.site, holiday_date, day_offset, holiday_name, n.date, n.volume, usual,
+       CASE WHEN usual <> 0 THEN 100.0 * (n.volume - usual) / usual END AS effect_pct
+FROM n LEFT JOIN u ON u.site = n.site AND u.date = n.date
+"""

@@ -107,6 +107,9 @@ CASES = [
     ("accuracy", "published_forecast_accuracy", "site,kind,run_hour,lead_days"),
     ("accuracy", "nowcast_replay", "site,date,run_time"),
     ("accuracy", "external_plan_accuracy", "site,source"),
+    ("accuracy", "late_data_effect", "site,date,run_time"),
+    ("accuracy", "labour_plan_outcome", "site,quarter_start"),
+    ("trend", "holiday_volume_effect", "site,holiday_date,day_offset"),
 ]
 
 
