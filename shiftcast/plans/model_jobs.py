@@ -16,8 +16,9 @@ from shiftcast.models.evaluation import error_scores
 from shiftcast.operators import calendar as C
 from shiftcast.operators import increments as I
 from shiftcast.operators import trends as T
-from shiftcast.plans.common import RUN_AS_OF, clean, today
-from shiftcast.session import materialize
+from shiftcast.plans.common import RUN_AS_OF, clean, raw_readings, today
+from shiftcast.session import materialize, output_path
+from shiftcast.sources.readings import usable
 from shiftcast.sources.tables import read_table
 
 
@@ -71,6 +72,86 @@ def backtest_forecasts(spark: SparkSession, root: str, as_of: datetime = RUN_AS_
     return error_scores(forecasts.join(actual, ["site", "ts"]), ["site", "forecaster"])
 
 
+#: The forecasters that ``forecaster_selection`` compares; of equally good ones the first is chosen.
+FORECASTERS = ("last_week", "calendar", "autoregression", "seasonal")
+
+
+def _next_day_forecasts(hourly: DataFrame, as_of: datetime) -> DataFrame:
+    """Tomorrow's hours by the three forecasters that need no fitting in Python."""
+    origin = today(as_of)
+    day = (origin + timedelta(days=1)).date()
+    calendar = BL.calendar_baseline(hourly, [day], origin)
+    autoregression = BL.seasonal_autoregression(hourly, origin).where(F.to_date("ts") == F.lit(day))
+    week_ago = hourly.where(F.to_date("hour_ts") == F.lit(day - timedelta(days=7))).select(
+        "site", (F.col("hour_ts") + F.expr("INTERVAL 7 DAYS")).alias("ts"), "increment"
+    )
+    grid = _hours_grid(hourly.select("site").distinct(), origin + timedelta(days=1), 1)
+    last_week = grid.join(week_ago, ["site", "ts"], "left").withColumn("y", F.coalesce("increment", F.lit(0.0)))
+    named = [(last_week, "last_week"), (calendar, "calendar"), (autoregression, "autoregression")]
+    frames = [frame.select("site", F.lit(name).alias("forecaster"), "ts", "y") for frame, name in named]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def forecaster_selection(
+    spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, days: int = 45, min_days: int = 14, out: str | None = None
+) -> DataFrame:
+    """Which forecaster suits each site best, and what it says about tomorrow.
+
+    Four forecasters predict each of the last ``days`` dates from the history before it: the same
+    hour a week earlier, the calendar baseline, the seasonal autoregression and the additive
+    seasonal model. A date counts for a site with ``min_days`` of readings before it. The site's
+    forecaster with the smallest mean absolute error is chosen, and its hours of tomorrow are
+    written to ``out`` as ``(site, forecaster, ts, y)``; a rerun replaces them.
+    """
+    out = out or output_path(spark, root, "chosen_forecast")
+    hourly = hourly_increments(spark, root)
+    origins = _origins(as_of, days)
+    start = today(as_of) - timedelta(days=days)
+    since = raw_readings(spark, root).where(usable()).groupBy("site").agg(F.min("ts").alias("first_ts"))
+    week_ago = hourly.select(
+        "site", (F.col("hour_ts") + F.expr("INTERVAL 7 DAYS")).alias("ts"), F.col("increment").alias("week_ago")
+    )
+    actual = (
+        hourly.where((F.col("hour_ts") >= ntz_lit(start)) & (F.col("hour_ts") < ntz_lit(today(as_of))))
+        .join(since, "site")
+        .where(F.date_add(F.to_date("hour_ts"), -min_days).cast("timestamp_ntz") >= F.col("first_ts"))
+        .select("site", F.col("hour_ts").alias("ts"), F.col("increment").alias("actual"))
+    )
+    ahead = (today(as_of).date(), (today(as_of) + timedelta(days=1)).date())
+    seasonal = materialize(
+        SE.rolling_origin_seasonal(hourly, "increment", [*((d, d) for d in origins), ahead], SE.INCREMENT_MODEL)
+    ).withColumn("forecaster", F.lit("seasonal"))
+    past = [
+        actual.join(week_ago, ["site", "ts"], "left").select(
+            "site", F.lit("last_week").alias("forecaster"), "ts", F.coalesce("week_ago", F.lit(0.0)).alias("y")
+        ),
+        BL.rolling_origin_baseline(hourly, origins).select("site", F.lit("calendar").alias("forecaster"), "ts", "y"),
+        BL.rolling_origin_autoregression(hourly, origins).select(
+            "site", F.lit("autoregression").alias("forecaster"), "ts", "y"
+        ),
+        seasonal.where(F.col("origin") < F.lit(ahead[0])).select("site", "forecaster", "ts", "y"),
+    ]
+    forecasts = past[0].unionByName(past[1]).unionByName(past[2]).unionByName(past[3])
+    scores = forecasts.join(actual, ["site", "ts"]).groupBy("site", "forecaster").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(F.abs(F.col("y") - F.col("actual"))).alias("mae")
+    )
+    tomorrow = _next_day_forecasts(hourly, as_of).unionByName(
+        seasonal.where(F.col("origin") == F.lit(ahead[0])).select("site", "forecaster", "ts", "y")
+    ).groupBy("site", "forecaster").agg(F.sort_array(F.collect_list(F.struct("ts", "y")))["y"].alias("next_day"))
+    order = F.array_position(F.array(*[F.lit(name) for name in FORECASTERS]), F.col("forecaster"))
+    best = F.row_number().over(Window.partitionBy("site").orderBy("mae", order)) == 1
+    result = materialize(
+        scores.join(tomorrow, ["site", "forecaster"], "left").select(
+            "site", "forecaster", "pairs", "mae", best.alias("chosen"), "next_day"
+        )
+    )
+    chosen = result.where("chosen").select("site", "forecaster", F.posexplode("next_day").alias("hour", "y"))
+    chosen.select("site", "forecaster", at_hour(F.lit(ahead[1]), F.col("hour")).alias("ts"), "y").write.mode(
+        "overwrite"
+    ).parquet(out)
+    return result
+
+
 def seasonal_autoregression(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     return BL.seasonal_autoregression(hourly_increments(spark, root), today(as_of))
 
