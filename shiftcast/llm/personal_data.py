@@ -1,4 +1,4 @@
-"""Find personal data: exact patterns, and a skip-chain conditional random field beside them.
+"""Find personal data and secrets: exact patterns, and a skip-chain conditional random field beside them.
 
 The field labels every token that holds a digit or an at sign; tokens of letters alone are never
 personal data here. Tokens side by side form chains. Tokens further apart that repeat, or end in
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shiftcast.llm.common import read_table
 from shiftcast.session import ship_package
 
-KINDS = ("email", "ip", "card", "phone")
+#: ``secret`` is a password, key or token that the text itself calls so.
+KINDS = ("email", "ip", "card", "phone", "secret")
 #: Labels of the field: 0 for none, then the kinds.
 LABELS = len(KINDS) + 1
 BUCKETS = 1 << 12
@@ -36,6 +37,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: A name of a secret, a sign that it is given, and a value of 8 or more characters.
+_SECRET = re.compile(
+    r"""(?i)(?:token|secret|password|passwd|api[_-]?key|access[_-]?key|private[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?([^\s"',;<>()]{8,})"""
+)
 _EVIDENCE = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"\S+")
 _EDGES = " .,;:!?\"'<>[]{}"
@@ -71,6 +76,13 @@ def pattern_spans(text: str) -> list[Span]:
         spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
         spans += [(2, *m.span()) for m in _CARD.finditer(text) if 16 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
         spans += [(3, *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
+        taken = list(spans)
+        # Letters and digits together tell a secret from a word or a plain number.
+        spans += [
+            (4, *m.span(1)) for m in _SECRET.finditer(text)
+            if re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])
+            and not any(a < m.end(1) and m.start(1) < b for _, a, b in taken)
+        ]
     return spans
 
 
@@ -277,13 +289,17 @@ def find_personal_data(documents: DataFrame, field: Field) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every whole document: counts by kind, a digest of the patterns' finds, and
-    all spans."""
+    """Personal data and secrets in every whole document: the patterns' finds by kind, a digest of
+    those that are personal data, all spans, and their number ``n_found``."""
     documents = read_table(spark, folder, "documents")
     found = find_personal_data(documents, fit_personal_data(documents))
+    found = found.withColumn("personal", F.filter("base", lambda s: s["kind"] != "secret"))
     listed = {
         name: F.array_join(F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-        for name in ("base", "spans")
+        for name in ("personal", "spans")
     }
     counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as long) as n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed["base"], 256).alias("base_sha256"), listed["spans"].alias("spans"))
+    return found.select(
+        "doc_id", *counts, F.sha2(listed["personal"], 256).alias("base_sha256"), listed["spans"].alias("spans"),
+        F.size("spans").cast("long").alias("n_found"),
+    )

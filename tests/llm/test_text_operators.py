@@ -12,7 +12,7 @@ import corpus_pipeline
 from shiftcast.llm.licenses import license_spans, scan_licenses
 from shiftcast.llm.mixing import mix_documents, repeated_documents
 from shiftcast.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, shingle_set
-from shiftcast.llm.personal_data import Field, beliefs, find_personal_data, fit_personal_data, pattern_spans
+from shiftcast.llm.personal_data import LABELS, Field, beliefs, find_personal_data, fit_personal_data, pattern_spans
 from shiftcast.llm.quality import fit_quality, grade_documents
 from shiftcast.llm.site_lines import remove_spread_lines
 
@@ -170,14 +170,26 @@ def test_a_fitted_field_finds_unmarked_repeats(spark):
     assert find_personal_data(documents.limit(0), field).count() == 0
 
 
+def test_secrets_are_values_that_the_text_calls_so():
+    """All keys and passwords here are made up for the test."""
+    def secrets(text):
+        return [text[a:b] for kind, a, b in pattern_spans(text) if kind == 4]
+
+    assert secrets('set token = "0f3ac19be27d5586" here') == ["0f3ac19be27d5586"]
+    assert secrets("API_KEY: ab12cd34ef; password=hunter2hunter") == ["ab12cd34ef", "hunter2hunter"]
+    assert secrets("the token = 1234567890, a secret: conversation, my password is old, token 0f3ac19be27d5586") == []
+    assert secrets("password = a.b1@mail.example.com") == []
+    assert secrets("token" * 20_000) == secrets("token=" + " " * 50_000) == []
+
+
 def test_skip_edges_carry_a_label():
     import numpy as np
 
-    field = Field(np.zeros((4096, 5)), np.zeros((5, 5)), 3 * np.eye(5))
+    field = Field(np.zeros((4096, LABELS)), np.zeros((LABELS, LABELS)), 3 * np.eye(LABELS))
     field.features[1, 4] = 8
     features = np.array([[1] + [0] * 8, [0] * 9, [0] * 9])
     chances = beliefs(field, features, np.zeros((0, 2), int), np.array([[0, 1]]))
-    assert chances[1, 4] > 0.7 and abs(chances[2, 4] - 0.2) < 1e-6
+    assert chances[1, 4] > 0.7 and abs(chances[2, 4] - 1 / LABELS) < 1e-6
 
 
 def test_quality_on_held_out_documents(spark):
