@@ -20,6 +20,8 @@ from shiftcast.llm.vectors import matrix, usable_vectors, vector_width
 from shiftcast.session import ship_package
 
 BLOCK_VECTORS, BLOCK_QUERIES = 4_096, 512
+#: Queries that a task holds beside a block, about.
+SHARE_QUERIES = 16_384
 #: Impacts of one segment differ by less than this.
 SEGMENT = 16
 #: Exact scoring begins when this many vectors per query may still be among its best.
@@ -99,20 +101,24 @@ def search_top(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ship_package(vectors.sparkSession)
     width = vector_width(vectors)
     index, count = impact_index(vectors, width)
-    asked, _ = _blocks(queries, BLOCK_QUERIES)
-    asked = asked.groupBy("block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries")).drop("block")
-    # Every block of queries meets every block of the index once.
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = matrix([q["embedding"] for q in row["queries"]], width)
-                found = list(search_block(own, np.array([q["vec_id"] for q in row["queries"]]), row, k))
-                columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
-                yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
-
-    found = asked.join(index, "block").mapInArrow(searched, "query_id long, vec_id long, score long")
+    asked, shares = _blocks(queries, SHARE_QUERIES)
+    # Every share of the queries meets every block of the index in a group of its own. Groups are dealt by a
+    # shuffle of both sides, so neither is ever gathered in one place, and a group's size is bounded.
+    asked = asked.withColumnRenamed("block", "share").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    blocks = index.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+
+    def searched(share: pa.Table, block: pa.Table) -> pa.Table:
+        found = []
+        if share.num_rows and block.num_rows:
+            row = block.to_pylist()[0]
+            for start in range(0, share.num_rows, BLOCK_QUERIES):
+                some = share.slice(start, BLOCK_QUERIES)
+                found += search_block(matrix(some["embedding"].to_pylist(), width), some["vec_id"].to_numpy(), row, k)
+        columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
+        return pa.table(columns, names=["query_id", "vec_id", "score"])
+
+    found = asked.groupBy("share", "block").cogroup(blocks.groupBy("share", "block"))
+    found = found.applyInArrow(searched, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from shiftcast.llm import impact_search
 from shiftcast.llm.impact_search import quantised, search_top
 from shiftcast.llm.packing import best_fit, pack_documents
 from shiftcast.llm.simple8b import decode, encode
@@ -96,6 +97,16 @@ def test_search_and_links_equal_brute_force(vectors):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in (301, 302, 303, 304))
 
 
+def test_search_never_gathers_the_queries_for_a_broadcast(vectors, monkeypatch):
+    monkeypatch.setattr(impact_search, "BLOCK_VECTORS", 40)
+    monkeypatch.setattr(impact_search, "SHARE_QUERIES", 3)
+    parts = quantised(vectors[0])
+    found = search_top(parts, parts.where("vec_id % 20 = 0"))
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+    monkeypatch.undo()
+    assert sorted(found.collect()) == sorted(search_top(parts, parts.where("vec_id % 20 = 0")).collect())
+
+
 def test_close_vectors_share_a_shard_on_two_levels():
     rng = np.random.default_rng(6)
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
