@@ -26,8 +26,11 @@ from shiftcast.session import ship_package
 #: Vectors in a shard, overlaps included, about; a shard of more than twice ``PART`` is compared
 #: part by part, two parts at a time.
 SHARD, PART = 1_000, 1_000
-#: Centres per level; more shards than that take further levels, so the centres stay few.
-CENTRES = 256
+#: Centres per level; more shards than that take further levels, so the centres stay few. A level
+#: multiplies the shards that each vector is in, so there is only one up to millions of vectors.
+CENTRES = 8_192
+#: Vectors measured against all centres at a time.
+MEASURED = 1_024
 #: Edges per vector beyond those that lead to near duplicates.
 EDGES = 12
 #: Vectors of a shard that search at a time, which bounds a task's memory.
@@ -45,9 +48,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def assign_shards(vectors: np.ndarray, levels: list[np.ndarray], overlap: int) -> np.ndarray:
     """The shards of each vector, ascending: on every level the ``overlap`` nearest centres to what
     each centre chosen before leaves over, so that close vectors meet under any centre they share."""
+    if len(vectors) > MEASURED:
+        starts = range(0, len(vectors), MEASURED)
+        return np.concatenate([assign_shards(vectors[i : i + MEASURED], levels, overlap) for i in starts])
     shards, rest = np.zeros((len(vectors), 1), np.int64), vectors[:, None, :]
     for centres in levels:
-        nearest = np.argsort(-(rest @ centres.T), axis=2)[:, :, :overlap]
+        few = min(overlap, len(centres))
+        nearest = np.argpartition(-(rest @ centres.T), few - 1, axis=2)[:, :, :few]
         shards = (shards[:, :, None] * CENTRES + nearest).reshape(len(vectors), -1)
         rest = (rest[:, :, None, :] - centres[nearest]).reshape(*shards.shape, -1)
     return np.sort(shards, axis=1)
@@ -128,8 +135,11 @@ def _smallest_linked(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 
 def _graph_links(vectors: DataFrame, width: int, near: float, overlap: int) -> tuple[DataFrame, DataFrame]:
     """Per vector its number of links to others, copies counted, and links that join the groups."""
-    shards = max(1, overlap * vectors.count() // SHARD)
-    depth = max(1, math.ceil(math.log(shards, CENTRES)))
+    # A vector is in ``overlap`` shards for every level, so more levels need more shards of the same size.
+    size, depth = vectors.count(), 1
+    while overlap**depth * size // SHARD > CENTRES**depth:
+        depth += 1
+    shards = max(1, overlap**depth * size // SHARD)
     each = max(1, math.ceil(shards ** (1 / depth)))
     sample = vectors.orderBy(F.xxhash64("node"), "node").select("embedding").limit(each * depth).collect()
     centres = _unit(matrix([r.embedding for r in sample], width)) if sample else np.zeros((1, width))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shiftcast.llm import impact_search
+from shiftcast.llm import impact_search, vector_graph
 from shiftcast.llm.impact_search import quantised, search_top
 from shiftcast.llm.packing import best_fit, pack_documents
 from shiftcast.llm.simple8b import decode, encode
@@ -107,6 +107,17 @@ def test_search_never_gathers_the_queries_for_a_broadcast(vectors, monkeypatch):
     assert sorted(found.collect()) == sorted(search_top(parts, parts.where("vec_id % 20 = 0")).collect())
 
 
+def test_many_vectors_stay_in_few_small_shards(vectors, monkeypatch):
+    """300 vectors in shards of 1: as many shards as on one level, so each vector is in three of them."""
+    monkeypatch.setattr(vector_graph, "SHARD", 1)
+    dealt = []
+    stored = vector_graph.stored
+    monkeypatch.setattr(vector_graph, "stored", lambda frame, name: dealt.append(stored(frame, name)) or dealt[-1])
+    plain = vectors[0].where("vec_id < 300").selectExpr("vec_id node", "1L copies", "embedding")
+    vector_graph._graph_links(plain, 16, 0.95, 3)
+    assert dealt[0].selectExpr("max(size(shards))").first()[0] == 3
+
+
 def test_close_vectors_share_a_shard_on_two_levels():
     rng = np.random.default_rng(6)
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
