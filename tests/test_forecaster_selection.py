@@ -29,6 +29,18 @@ def test_many_fits_equal_single_ones():
         assert one == pytest.approx(SE.solve(*fit, spec)[0], abs=1e-8)
 
 
+def test_running_sums_equal_the_design_matrix():
+    rng = np.random.default_rng(5)
+    hours = np.delete(np.arange(60 * 24.0), [7, 500, 501])
+    phases, y = (hours + 30) % 168, rng.normal(50, 9, len(hours))
+    for spec in (SE.INCREMENT_MODEL, SE.LEVEL_MODEL):
+        for span, scale, xx, xy, yy, n in SE.gram_sums(hours, phases, y, [400, 424, len(y)], spec):
+            x, scaled = SE.design(hours[:n], hours[n - 1], phases[:n], spec), y[:n] / np.abs(y[:n]).max()
+            assert (span, scale) == (hours[n - 1], np.abs(y[:n]).max())
+            assert np.allclose(xx, x.T @ x, atol=1e-8) and np.allclose(xy, x.T @ scaled, atol=1e-8)
+            assert yy == pytest.approx(scaled @ scaled)
+
+
 def test_selection_equals_each_forecasters_own_job(spark, sf0001, tmp_path):
     days = 2
     out = str(tmp_path / "chosen")
