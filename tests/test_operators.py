@@ -15,6 +15,7 @@ from shiftcast.operators import labour as LB
 from shiftcast.operators import scaling as S
 from shiftcast.operators import trends as T
 from shiftcast.sources.ledger import ledger_long, day_targets
+from shiftcast.sources.readings import clean_days, clean_readings
 
 
 def test_rounding_modes(spark):
@@ -102,3 +103,18 @@ def test_ledger_cells_are_cleaned(spark):
     }
     targets = day_targets(frame).first()
     assert targets["target"] == 1000.0 and targets["multi_target"] is None
+
+
+def test_hours_come_from_one_shuffle_of_the_feed(spark):
+    """Made-up readings with a re-sent row, a dip, an empty hour and a new day."""
+    rows = [
+        (1, "A", "2024-03-01 08:10:00", 5.0), (2, "A", "2024-03-01 08:40:00", 9.0), (3, "A", "2024-03-01 08:40:00", 8.0),
+        (4, "A", "2024-03-01 09:00:00", 6.0), (5, "A", "2024-03-01 09:30:00", 10.0), (6, "A", "2024-03-01 11:00:00", 12.0),
+        (7, "A", "2024-03-02 00:00:00", 1.0), (8, "B", "2024-03-01 08:00:00", 4.0), (9, "B", "2024-03-01 09:00:00", 4.5),
+    ]
+    raw = spark.createDataFrame(rows, "reading_id long, site string, ts string, workable double")
+    raw = raw.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    hours = I.hour_summaries(clean_days(raw))
+    assert hours._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange") == 1
+    want = I.resample_increments(I.counter_increments(clean_readings(raw)))
+    assert sorted(I.every_hour(hours, "increment").collect()) == sorted(want.collect())
