@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shiftcast.functions import at_hour, half_even, ntz_lit
 from shiftcast.operators import labour as LB
-from shiftcast.operators.increments import counter_increments
+from shiftcast.operators.increments import hour_summaries
 from shiftcast.operators.trends import block_volumes
-from shiftcast.plans.common import RUN_AS_OF, clean, today
+from shiftcast.plans.common import RUN_AS_OF, clean, clean_by_day, today
 from shiftcast.sources import ledger as L
 from shiftcast.sources import snapshots as SN
 from shiftcast.sources.readings import usable
@@ -62,13 +62,9 @@ def published_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _day_summaries(readings: DataFrame) -> DataFrame:
+def _day_summaries(days: DataFrame) -> DataFrame:
     """One row per site and date: each hour's increment and earliest reading, and the day's last value."""
-    increments = counter_increments(readings)
-    hours = increments.groupBy("site", "date", F.hour("ts").alias("hour")).agg(
-        F.sum("increment").alias("increment"), F.min("ts").alias("first_ts"), F.min_by("workable", "ts").alias("first"),
-        F.max_by("workable", "ts").alias("last"),
-    )
+    hours = hour_summaries(days).withColumn("hour", F.hour("hour_ts"))
     entries = F.sort_array(F.collect_list(F.struct("hour", "increment", "first_ts", "first")))
     return hours.groupBy("site", "date").agg(entries.alias("hours"), F.max_by("last", "hour").alias("actual_close"))
 
@@ -80,7 +76,7 @@ def nowcast_replay(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF)
     earlier. All days and runs come from one row per site and day with at most 24 hours, so the feed is
     read once, and readings after a run cannot change its forecast.
     """
-    days = _day_summaries(clean(spark, root).where(F.col("ts") < ntz_lit(today(as_of))))
+    days = _day_summaries(clean_by_day(spark, root).where(F.col("ts") < ntz_lit(today(as_of))))
     started = days.groupBy("site").agg(F.min("date").alias("started"))
     week_ago = days.select("site", F.date_add("date", 7).alias("date"), F.col("hours").alias("earlier"))
     runs = F.array(*[
