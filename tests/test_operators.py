@@ -3,7 +3,7 @@ and the scaling clamps."""
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -118,3 +118,21 @@ def test_hours_come_from_one_shuffle_of_the_feed(spark):
     assert hours._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange") == 1
     want = I.resample_increments(I.counter_increments(clean_readings(raw)))
     assert sorted(I.every_hour(hours, "increment").collect()) == sorted(want.collect())
+
+
+def test_increments_of_dealt_days_need_no_second_shuffle(spark):
+    """Cleaning, increments and hours of a feed share one shuffle, with the results of the plain way."""
+    t = datetime(2024, 3, 1, 5)
+    hour = timedelta(hours=1)
+    rows = [  # made up: a re-sent value, a copied row, an unusable value, a dip and a site without a name
+        (1, "A", t, 10.0), (2, "A", t + hour, 30.0), (5, "A", t + hour, 25.0), (5, "A", t + hour, 25.0),
+        (3, "A", t + 2 * hour, None), (4, "A", t + 3 * hour, 20.0), (6, "A", t + 4 * hour, 50.0),
+        (7, None, t, 1.0), (8, None, t + hour, 4.0), (9, "A", t + 24 * hour, 7.0),
+    ]
+    raw = spark.createDataFrame(rows, "reading_id long, site string, ts timestamp_ntz, workable double")
+    found = I.day_increments(clean_days(raw)).select("site", "date", "ts", "workable", "increment")
+    want = I.counter_increments(clean_readings(raw))
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    hours = I.hour_summaries(clean_days(raw)).select("site", "hour_ts", "increment")
+    plan = hours._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
