@@ -42,12 +42,24 @@ def site_scale(days: DataFrame) -> DataFrame:
 
 
 def site_hours(clean: DataFrame) -> DataFrame:
-    """One row per site and hour with readings: their mean level, their number and the last one."""
-    return clean.groupBy("site", hour_floor("ts").alias("hour_ts")).agg(
+    """One row per site and hour with readings: their mean level, their number and the last one.
+
+    Readings that are dealt by site and ``date`` are not shuffled again.
+    """
+    days = clean if "date" in clean.columns else clean.withColumn("date", F.to_date("ts"))
+    return days.groupBy("site", "date", hour_floor("ts").alias("hour_ts")).agg(
         F.avg("workable").alias("level"),
         F.count(F.lit(1)).alias("readings"),
         F.max("ts").alias("last_ts"),
         F.max_by("workable", "ts").alias("last"),
+    ).drop("date")
+
+
+def network_hours(hours: DataFrame, scales: DataFrame) -> DataFrame:
+    """One row per hour of history over all sites: the mean of the scaled levels and the readings' number."""
+    return hours.join(scales, "site").groupBy(F.col("hour_ts").alias("ts")).agg(
+        (F.sum(F.col("level") / F.col("scale") * F.col("readings")) / F.sum("readings")).alias("workable"),
+        F.sum("readings").cast("double").alias("weight"),
     )
 
 
@@ -57,11 +69,11 @@ def training_rows(hours: DataFrame, scales: DataFrame, holidays: DataFrame) -> D
     Sites are merged per hour of history before features are looked up, so the holiday join and the
     encoding see calendar hours, not readings.
     """
-    scaled = hours.join(scales, "site")
-    network = scaled.groupBy(F.col("hour_ts").alias("ts")).agg(
-        (F.sum(F.col("level") / F.col("scale") * F.col("readings")) / F.sum("readings")).alias("workable"),
-        F.sum("readings").cast("double").alias("weight"),
-    )
+    return calendar_rows(network_hours(hours, scales), holidays)
+
+
+def calendar_rows(network: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``weighted_rows`` of ``network_hours``."""
     features = calendar_features(network.withColumn("site", F.lit("all")))
     return weighted_rows(encode_features(features, holidays).join(network.select("ts", "weight"), "ts"))
 
@@ -90,9 +102,13 @@ def fit_forest(train: DataFrame, spec: ForestSpec = ForestSpec()) -> PipelineMod
     return Pipeline(stages=[assembler, forest]).fit(train)
 
 
-def predict_forest(model: PipelineModel, encoded_grid: DataFrame, scales: DataFrame) -> DataFrame:
-    """``even(max(0, prediction * scale))`` per ``(site, ts)``; not forced to rise through the day."""
-    scored = model.transform(encoded_grid.join(scales, "site"))
+def predict_forest(model: PipelineModel, encoded_hours: DataFrame, grid: DataFrame, scales: DataFrame) -> DataFrame:
+    """``even(max(0, prediction * scale))`` per ``(site, ts)`` of ``grid``; not forced to rise through the day.
+
+    All features are the calendar's, so each hour is scored once for all sites.
+    """
+    hours = model.transform(encoded_hours).select("ts", "prediction")
+    scored = grid.join(hours, "ts").join(scales, "site")
     return scored.select(
         "site", "ts", half_even(F.greatest(F.col("prediction") * F.col("scale"), F.lit(0.0)), 0).alias("value")
     )

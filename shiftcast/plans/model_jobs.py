@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from shiftcast.models.evaluation import error_scores
 from shiftcast.operators import calendar as C
 from shiftcast.operators import increments as I
 from shiftcast.operators import trends as T
-from shiftcast.plans.common import RUN_AS_OF, clean, clean_by_day, raw_readings, today
+from shiftcast.plans.common import RUN_AS_OF, clean_by_day, raw_readings, today
 from shiftcast.session import materialize, output_path, store_table
 from shiftcast.sources.readings import usable
 from shiftcast.sources.tables import read_table
@@ -195,20 +196,35 @@ def level_forecast(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF)
 
 
 def forest_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """One stored row per site and hour, and the per-site label scales; the feed is read once."""
-    hours = materialize(FR.site_hours(clean(spark, root)))
+    """All sites' hours of history as one, and per site its label scale and first hour.
+
+    The feed is read once. Both tables are small and stored, so that no step of the training goes back
+    to the sites' hours.
+    """
+    hours = store_table(FR.site_hours(clean_by_day(spark, root)))
     closing = hours.select("site", F.col("last_ts").alias("ts"), F.col("last").alias("workable"))
-    return hours, FR.site_scale(T.daily_totals(T.block_volumes(closing)))
+    starts = hours.groupBy("site").agg(F.min("hour_ts").alias("first_hour"))
+    sites = store_table(FR.site_scale(T.daily_totals(T.block_volumes(closing))).join(starts, "site"))
+    return store_table(FR.network_hours(hours, sites)), sites
+
+
+def _forest_before(network: DataFrame, holidays: DataFrame, first: datetime, spec: FR.ForestSpec) -> PipelineModel:
+    """The forest that was trained on what came before ``first``."""
+    rows = FR.calendar_rows(network.where(F.col("ts") < ntz_lit(first)), holidays)
+    return FR.fit_forest(materialize(rows), spec)
 
 
 def _forest_days(
-    hours: DataFrame, scales: DataFrame, holidays: DataFrame, first: datetime, days: int, spec: FR.ForestSpec
+    network: DataFrame, sites: DataFrame, holidays: DataFrame, first: datetime, days: int, spec: FR.ForestSpec
 ) -> DataFrame:
     """``days`` days from ``first``, scored by a forest that was trained on what came before them."""
-    history = hours.where(F.col("hour_ts") < ntz_lit(first))
-    model = FR.fit_forest(FR.training_rows(history, scales, holidays), spec)
-    grid = _hours_grid(history.select("site").distinct(), first, days).withColumn("workable", F.lit(None).cast("double"))
-    return FR.predict_forest(model, C.encode_features(C.calendar_features(grid), holidays), scales)
+    model = _forest_before(network, holidays, first, spec)
+    every_site = holidays.sparkSession.range(1).select(F.lit("all").alias("site"))
+    hours = _hours_grid(every_site, first, days).withColumn("workable", F.lit(None).cast("double"))
+    trained = sites.where(F.col("first_hour") < ntz_lit(first))
+    return FR.predict_forest(
+        model, C.encode_features(C.calendar_features(hours), holidays), _hours_grid(trained, first, days), trained
+    )
 
 
 def forest_forecast(
@@ -219,20 +235,19 @@ def forest_forecast(
     The ``test_days`` before today are scored too, by a second forest that has not seen them, so that
     the forecast can be held against what really came. Both forests share the stored hours.
     """
-    hours, scales = forest_inputs(spark, root)
+    network, sites = forest_inputs(spark, root)
     holidays = read_table(spark, root, "holidays")
-    ahead = _forest_days(hours, scales, holidays, today(as_of), 2, spec)
+    ahead = _forest_days(network, sites, holidays, today(as_of), 2, spec)
     if not test_days:
         return ahead
-    tested = _forest_days(hours, scales, holidays, today(as_of) - timedelta(days=test_days), test_days, spec)
+    tested = _forest_days(network, sites, holidays, today(as_of) - timedelta(days=test_days), test_days, spec)
     return tested.unionByName(ahead)
 
 
 def feature_importance(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """What the forest for today and tomorrow goes by."""
-    hours, scales = forest_inputs(spark, root)
-    history = hours.where(F.col("hour_ts") < ntz_lit(today(as_of)))
-    model = FR.fit_forest(FR.training_rows(history, scales, read_table(spark, root, "holidays")))
+    network, _ = forest_inputs(spark, root)
+    model = _forest_before(network, read_table(spark, root, "holidays"), today(as_of), FR.ForestSpec())
     return FR.feature_importance(spark, model)
 
 

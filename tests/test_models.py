@@ -194,3 +194,11 @@ def test_forest_training_rows_are_bounded_by_the_calendar(spark, sf0001):
     both = rows.join(want.withColumnsRenamed({"target": "t", "weight": "w"}), FR.FEATURES)
     close = (F.col("weight") == F.col("w")) & (F.abs(F.col("target") - F.col("t")) < 1e-9)
     assert both.where(close).count() == rows.count() == want.count()
+
+
+def test_forest_training_does_not_go_back_to_the_sites(spark, sf0001):
+    """What the forests are trained on is one stored row per hour of history, not one per site and hour."""
+    network, sites = MJ.forest_inputs(spark, sf0001)
+    assert network.count() == network.select("ts").distinct().count()
+    assert sites.count() == sites.select("site").distinct().count() > 1
+    assert "Exchange" not in network._jdf.queryExecution().executedPlan().toString()
