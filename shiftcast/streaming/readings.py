@@ -31,10 +31,10 @@ from pyspark.sql.types import (
 )
 
 from shiftcast.functions import at_hour, ntz_lit
-from shiftcast.operators.increments import with_increments
+from shiftcast.operators.increments import day_increments
 from shiftcast.operators.trends import block_volumes
 from shiftcast.session import output_path
-from shiftcast.sources.readings import RAW_READINGS_SCHEMA, clean_readings, usable
+from shiftcast.sources.readings import RAW_READINGS_SCHEMA, clean_days, clean_readings, usable
 from shiftcast.streaming.tables import published, readings_source, upsert
 
 CLEAN_SCHEMA = StructType(
@@ -108,9 +108,12 @@ STORED_INCREMENTS = INCREMENT_SCHEMA.fieldNames() + ["reading_id"]
 
 
 def _merge_increments(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch's readings into their stored days and count those days' increments anew."""
+    """Merge a batch's readings into their stored days and count those days' increments anew.
+
+    One shuffle by site and date serves the cleaning and the increments.
+    """
     both = stored.unionByName(batch).select("site", "ts", "workable", "reading_id")
-    return with_increments(clean_readings(both))
+    return day_increments(clean_days(both))
 
 
 def _replace_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def stream_increments(
     table = f"{out}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_readings(batch).withColumn("date", F.to_date("ts")).withColumn("increment", F.lit(0.0))
+        rows = batch.where(usable()).withColumn("date", F.to_date("ts")).withColumn("increment", F.lit(0.0))
         upsert(rows.select(*STORED_INCREMENTS), table, _merge_increments)
 
     source = readings_source(spark, root, RAW_READINGS_SCHEMA, max_files)

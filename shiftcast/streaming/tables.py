@@ -70,7 +70,7 @@ def upsert(
 
     Repeating a batch gives the same table, as long as ``merge`` does.
     """
-    touched = batch.select(_part(keys).alias("part")).distinct()
+    touched = batch.select(*keys).distinct().select(_part(keys).alias("part"))
     stored = published(batch.sparkSession, path, batch.schema, touched)
     publish(write_version(merge(stored, batch).select(*batch.columns), path, keys), path)
 
