@@ -3,8 +3,8 @@
 Pieces are dealt at random to groups of bounded size, and each group is packed by itself: the
 longest piece first, each into the open sequence with the least room that still holds it. A
 segment tree over remaining capacities finds that sequence in logarithmic time. A group leaves
-about one sequence part-filled, a small share of the thousands it fills. Only lengths go into the
-groups; Spark joins the places found to the token ids.
+about one sequence part-filled, a small share of the thousands it fills. The token ids are shuffled
+once, into their groups, and stored nowhere else.
 """
 
 from __future__ import annotations
@@ -12,16 +12,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shiftcast.llm.common import read_table, stored
+from shiftcast.llm.common import read_table
 from shiftcast.llm.tokens import tokenizer_file, word_ids
 from shiftcast.session import ship_package
 
-#: Mean number of pieces packed together.
+#: Number of pieces packed together, at most on average.
 GROUP_PIECES = 8_192
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class OpenBins:
@@ -94,7 +94,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
                 [pa.array(list(c), k) for c, k in zip(columns, kinds)], names=["doc_id", "piece", "start", "length", "ids"]
             )
 
-    return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
@@ -104,21 +104,49 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
     gaps and never longer than ``capacity``. Repeated rows are packed as often as they occur; an
     empty table gives no pieces.
     """
+    # A token takes about a byte at least, so a text has hardly more pieces than this.
+    most = F.sum(F.lit(1) + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity))
+    groups = max(1, round((documents.agg(most).first()[0] or 0) / GROUP_PIECES))
     pieces = token_pieces(documents, tokenizer, end_id, capacity)
-    pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
-    # By the stored number, so that repeated rows spread over all groups too.
-    dealt = pieces.select("piece_id", "length", F.pmod(F.xxhash64("piece_id"), F.lit(groups)).alias("pack_group"))
-
-    def packed(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("piece_id")
-        bins, offsets = best_fit(frame["length"].tolist(), capacity)
-        frame["sequence_id"] = np.array(bins, "i8") * groups + frame["pack_group"].to_numpy("i8")
-        frame["offset"] = np.array(offsets, "i8")
-        return frame[["piece_id", "sequence_id", "offset"]]
-
-    places = dealt.groupBy("pack_group").applyInPandas(packed, "piece_id long, sequence_id long, offset long")
-    return pieces.join(places, "piece_id").drop("piece_id")
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, used = [], 0
+        for batch in batches:
+            held.append(batch)
+            # Only a group with many copies of one document gets this large; it is packed in parts.
+            if sum(part.num_rows for part in held) >= 4 * GROUP_PIECES:
+                places, used = _places(held, capacity, used)
+                yield from _placed(held, places, groups)
+                held = []
+        if held:
+            yield from _placed(held, _places(held, capacity, used)[0], groups)
+
+    schema = f"{PIECES}, sequence_id long, offset long"
+    return dealt.groupBy("pack_group").applyInArrow(packed, schema)
+
+
+def _places(held: list[pa.RecordBatch], capacity: int, used: int) -> tuple[np.ndarray, int]:
+    """Bin, numbered from ``used``, and offset of every piece held, and the next free number."""
+    keys = [np.concatenate([part[name].to_numpy(zero_copy_only=False) for part in held]) for name in ("piece", "doc_id", "length")]
+    order = np.lexsort(keys[:2])  # whatever order the pieces came in
+    places = np.empty((2, len(order)), "i8")
+    places[:, order] = best_fit(keys[2][order].tolist(), capacity)
+    places[0] += used
+    return places, int(places[0].max(initial=used - 1)) + 1
+
+
+def _placed(held: list[pa.RecordBatch], places: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
+    """The pieces held, as they came, each with its place."""
+    at = 0
+    for part in held:
+        bins, offsets = places[:, at : at + part.num_rows]
+        at += part.num_rows
+        sequences = bins * groups + part["pack_group"].to_numpy(zero_copy_only=False)
+        names = part.schema.names[:-1]
+        yield pa.RecordBatch.from_arrays(
+            [part[name] for name in names] + [pa.array(sequences), pa.array(offsets)], names=[*names, "sequence_id", "offset"]
+        )
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -55,6 +58,25 @@ def test_token_files_and_packing_round_trip(spark, tmp_path):
     assert pack_documents(documents.limit(0), tokenizer_file()).count() == 0
 
 
+def test_packing_shuffles_ids_once_and_stores_none(spark):
+    """Token ids outweigh all else, so they move once; a document copied many times is packed whole."""
+    from shiftcast.session import checkpoint_root
+
+    rows = [(i, "some words " * (i % 7)) for i in range(300)] + [(7, "a copy")] * 200
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    files = set(Path(checkpoint_root(spark)).rglob("*.parquet"))
+    packed = pack_documents(documents, tokenizer_file(), capacity=16)
+    assert packed._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    found = packed.collect()
+    assert set(Path(checkpoint_root(spark)).rglob("*.parquet")) == files
+    assert Counter(r["doc_id"] for r in found if r["piece"] == 0) == Counter(doc_id for doc_id, _ in rows)
+    ends = {}
+    for r in sorted(found, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends.get(r["sequence_id"], 0) and len(r["ids"]) == 4 * r["length"]
+        ends[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(ends.values()) <= 16
+
+
 def test_best_fit_takes_the_tightest_bin():
     rng = np.random.default_rng(2)
     for _ in range(20):
