@@ -44,6 +44,20 @@ def test_seasonal_model_recovers_planted_signal(spark):
     assert scores["A"]["r2"] > 0.9 and scores["B"]["r2"] > 0.9
 
 
+def test_seasonal_model_takes_runs_of_hours(spark):
+    """Runs that cross midnight and the origin give the coefficients of single hours."""
+    hourly, origin = _planted(spark, days=30), datetime(2024, 1, 25)
+    number = F.floor(F.timestamp_diff("HOUR", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"), F.col("hour_ts")) / 7)
+    pairs = F.sort_array(F.collect_list(F.struct("hour_ts", "increment")))
+    runs = hourly.groupBy("site", number).agg(F.min("hour_ts").alias("hour_ts"), pairs["increment"].alias("increment"))
+    single, many = (
+        {r["site"]: r for r in SE.fit_seasonal(frame, "increment", origin, SE.INCREMENT_MODEL).collect()} for frame in (hourly, runs)
+    )
+    for site in ("A", "B"):
+        assert single[site]["rows"] == many[site]["rows"] == 24 * 24 and single[site]["t0"] == many[site]["t0"]
+        assert np.allclose(single[site]["beta"], many[site]["beta"])
+
+
 def test_seasonal_model_needs_two_weeks(spark):
     short = _planted(spark, days=10)
     assert SE.fit_seasonal(short, "increment", datetime(2024, 3, 1), SE.INCREMENT_MODEL).count() == 0

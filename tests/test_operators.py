@@ -136,3 +136,16 @@ def test_increments_of_dealt_days_need_no_second_shuffle(spark):
     hours = I.hour_summaries(clean_days(raw)).select("site", "hour_ts", "increment")
     plan = hours._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_runs_hold_the_hourly_series_in_one_row_a_date(spark):
+    """Made-up readings with an empty hour, a night and a whole day without any, and a site without a name."""
+    times = [datetime(2024, 3, 1, 22), datetime(2024, 3, 1, 23, 30), datetime(2024, 3, 3, 2), datetime(2024, 3, 3, 5, 10), datetime(2024, 3, 4, 0)]
+    rows = [(i, site, t, 10.0 * i) for site in ("A", None) for i, t in enumerate(times)]
+    days = clean_days(spark.createDataFrame(rows, "reading_id long, site string, ts timestamp_ntz, workable double"))
+    runs = I.hour_runs(I.day_increments(days), "increment")
+    assert runs.count() == 6
+    want = I.every_hour(I.hour_summaries(days), "increment")
+    assert sorted(map(str, I.run_hours(runs, "increment").collect())) == sorted(map(str, want.collect()))
+    levels = I.run_hours(I.hour_runs(days, "workable", carry=True), "workable").where("site = 'A'").orderBy("hour_ts").collect()
+    assert [r["workable"] for r in levels] == [0.0] + [10.0] * 27 + [20.0] * 3 + [30.0] * 19 + [40.0]
