@@ -14,7 +14,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftcast.functions import at_hour, hour_floor, ntz_lit, weekday_name
+from shiftcast.functions import at_hour, hour_floor, ntz_lit
 from shiftcast.operators.increments import counter_increments
 from shiftcast.sources.readings import usable
 
@@ -79,7 +79,7 @@ def week_ago_levels(clean: DataFrame, day: date, lag_days: int = 7) -> DataFrame
 def _calendar_means(history: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     hist = history.select(
         *keys,
-        weekday_name("hour_ts").alias("weekday"),
+        F.weekday("hour_ts").alias("weekday"),
         F.month("hour_ts").alias("month"),
         F.hour("hour_ts").alias("hour"),
         "increment",
@@ -110,7 +110,7 @@ def calendar_baseline(hourly: DataFrame, days: list[date], origin: datetime) ->
         "site",
         "hour",
         at_hour(F.col("day"), F.col("hour")).alias("ts"),
-        weekday_name("day").alias("weekday"),
+        F.weekday("day").alias("weekday"),
         F.month("day").alias("month"),
     )
     joined = grid.join(weekday_avg, ["site", "weekday", "hour"], "left").join(month_avg, ["site", "month", "hour"], "left")
@@ -121,7 +121,7 @@ def calendar_baseline(hourly: DataFrame, days: list[date], origin: datetime) ->
 
 def _calendar_sums(history: DataFrame, keys: list[str], part: str) -> DataFrame:
     """``(keys, part, hour, total, n)``: sum and count of increments per calendar cell."""
-    cell = weekday_name("hour_ts") if part == "weekday" else F.month("hour_ts")
+    cell = F.weekday("hour_ts") if part == "weekday" else F.month("hour_ts")
     return history.groupBy(*keys, cell.alias(part), F.hour("hour_ts").alias("hour")).agg(
         F.sum("increment").alias("total"), F.count("increment").alias("n")
     )
@@ -164,7 +164,7 @@ def rolling_origin_baseline(hourly: DataFrame, origins: list[date]) -> DataFrame
         "origin",
         "hour",
         at_hour(F.col("origin"), F.col("hour")).alias("ts"),
-        weekday_name("origin").alias("weekday"),
+        F.weekday("origin").alias("weekday"),
         F.month("origin").alias("month"),
     )
     joined = grid.join(weekday_avg, ["site", "origin", "weekday", "hour"], "left").join(
