@@ -101,7 +101,11 @@ def year_earlier(day: date) -> date:
 
 def prior_year_curve(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Readings of the same calendar date a year before today and tomorrow; no weekday alignment."""
-    readings = clean(spark, root)
+    return prior_year_readings(clean(spark, root), as_of)
+
+
+def prior_year_readings(readings: DataFrame, as_of: datetime) -> DataFrame:
+    """``prior_year_curve`` from clean readings."""
     parts = []
     for horizon, day in (("today", today(as_of).date()), ("tomorrow", tomorrow(as_of).date())):
         prior = year_earlier(day)

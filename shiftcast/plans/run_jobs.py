@@ -4,6 +4,7 @@ site, and the narrative report."""
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,47 +19,64 @@ from shiftcast.plans import inputs as IN
 from shiftcast.plans import model_jobs as MJ
 from shiftcast.plans import shift_jobs as HJ
 from shiftcast.plans import snapshot_jobs as SJ
-from shiftcast.plans.common import RUN_AS_OF, clean, today
+from shiftcast.plans.common import RUN_AS_OF, clean, today, tomorrow
 from shiftcast.plans.ledger_jobs import ledger_today
-from shiftcast.plans.reading_jobs import prior_year_curve
-from shiftcast.plans.trend_jobs import block_trends, overall_summary, weekday_trends
-from shiftcast.session import output_path
+from shiftcast.plans.reading_jobs import prior_year_readings, year_earlier
+from shiftcast.plans.trend_jobs import block_trends, block_volumes
+from shiftcast.session import output_path, store_table
 from shiftcast.sources import snapshots as SN
 from shiftcast.sources.readings import day_actuals
 
 
-def _history(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
+def _run_readings(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
+    """The clean readings that a run looks at one by one, stored: those of the trends' lookback, of today
+    and of the same dates a year earlier. Most of the history is not among them."""
+    spans = [(today(as_of) - timedelta(days=45), as_of + timedelta(seconds=1))]
+    for day in (today(as_of), tomorrow(as_of)):
+        prior = datetime.combine(year_earlier(day.date()), datetime.min.time())
+        spans.append((prior, prior + timedelta(days=1)))
+    wanted = [(F.col("ts") >= ntz_lit(start)) & (F.col("ts") < ntz_lit(end)) for start, end in spans]
+    return store_table(clean(spark, root).where(wanted[0] | wanted[1] | wanted[2]).select("site", "ts", "workable"))
+
+
+def _history(blocks: DataFrame) -> DataFrame:
     """Weekday and block trends and the overall daily summary per site, as one struct."""
-    cells = block_trends(spark, root, as_of).groupBy("site").agg(
+    cells = T.block_trends(blocks).groupBy("site").agg(
         F.sort_array(F.collect_list(F.struct("weekday", "block", "avg_long", "avg_short", "pct_change"))).alias("blocks")
     )
-    weekdays = weekday_trends(spark, root, as_of).groupBy("site").agg(
+    totals = T.daily_totals(blocks)
+    weekdays = T.weekday_trends(totals).groupBy("site").agg(
         F.sort_array(F.collect_list(F.struct("weekday", "avg_long", "avg_short", "last_volume", "pct_change"))).alias("weekdays")
     )
-    summary = overall_summary(spark, root, as_of)
-    return weekdays.join(cells, "site", "full_outer").join(summary, "site", "full_outer").select(
+    return weekdays.join(cells, "site", "full_outer").join(T.overall_summary(totals), "site", "full_outer").select(
         "site", F.struct("weekdays", "blocks", "days", "mean_daily", "latest_rolling").alias("history")
     )
 
 
-def _prior(spark: SparkSession, root: str, as_of: datetime, horizon: str) -> DataFrame:
-    return prior_year_curve(spark, root, as_of).where(F.col("horizon") == horizon).select(
-        "site", "ts", F.col("workable").alias("value")
-    )
+def _prior(prior: DataFrame, horizon: str) -> DataFrame:
+    return prior.where(F.col("horizon") == horizon).select("site", "ts", F.col("workable").alias("value"))
 
 
 def _publish(
-    spark: SparkSession, root: str, as_of: datetime, curves: dict[str, DataFrame], out: str, only: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: datetime,
+    curves: dict[str, DataFrame],
+    out: str,
+    readings: DataFrame,
+    blocks: DataFrame,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Store the run slot's snapshots and return them as stored.
 
-    ``only`` names the sites to publish. It is a semi join on each curve, which the optimizer moves
-    below the aggregations towards the tables, so other sites cost next to nothing.
+    ``readings`` are clean and ``blocks`` the block volumes of their lookback. ``only`` names the sites to
+    publish. It is a semi join on each curve, which the optimizer moves below the aggregations towards
+    the tables, so other sites cost next to nothing.
     """
-    readings = clean(spark, root)
     curves = dict(curves)
-    curves["prior_year"] = _prior(spark, root, as_of, "today")
-    curves["next_prior_year"] = _prior(spark, root, as_of, "tomorrow")
+    prior = prior_year_readings(readings, as_of)
+    curves["prior_year"] = _prior(prior, "today")
+    curves["next_prior_year"] = _prior(prior, "tomorrow")
     curves["actuals"] = day_actuals(readings, as_of).select("site", "ts", F.col("workable").alias("value"))
     if only is not None:
         curves = {name: curve.join(only, "site", "left_semi") for name, curve in curves.items()}
@@ -67,7 +85,7 @@ def _publish(
         curves,
         IN.targets_for(spark, root, as_of),
         ledger_today(spark, root, as_of),
-        _history(spark, root, as_of),
+        _history(blocks),
         as_of,
     )
     SN.write_snapshots(snapshots, out)
@@ -91,7 +109,8 @@ def publish_snapshots(
         "next_day": FJ.next_day_forecast(spark, root, as_of),
         "extended": FJ.rolling_forecast(spark, root, as_of),
     }
-    return _publish(spark, root, as_of, curves, out or output_path(spark, root, "snapshots"), only)
+    out = out or output_path(spark, root, "snapshots")
+    return _publish(spark, root, as_of, curves, out, clean(spark, root), block_volumes(spark, root, as_of), only)
 
 
 def _model_increments(spark: SparkSession, root: str, as_of: datetime, days: int = 3) -> DataFrame:
@@ -112,6 +131,18 @@ def _model_increments(spark: SparkSession, root: str, as_of: datetime, days: int
     )
 
 
+def _store_curves(spark: SparkSession, curves: dict[str, DataFrame], as_of: datetime, out: str) -> DataFrame:
+    """Store the run's curves in long form and return them as stored, so that whatever reads them next
+    does not compute them again."""
+    frames = [_long(kind, curve, as_of) for kind, curve in curves.items()]
+    reduce(DataFrame.unionByName, frames).write.mode("overwrite").parquet(out)
+    return spark.read.schema(frames[0].schema).parquet(out)
+
+
+def _curve(stored: DataFrame, kind: str) -> DataFrame:
+    return stored.where(F.col("kind") == kind).select("site", "ts", "value")
+
+
 def _long(kind: str, frame: DataFrame, as_of: datetime) -> DataFrame:
     return frame.select("site", ntz_lit(as_of).alias("as_of"), F.lit(kind).alias("kind"), "ts", F.col("value").cast("double"))
 
@@ -120,7 +151,7 @@ def increment_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN
     """The hourly run on increments: fit the seasonal model per site, reconcile its forecast with
     targets, plan and actuals, publish the snapshot, and return every curve in long form."""
     out = out or output_path(spark, root, "increment_run")
-    raw = _model_increments(spark, root, as_of).cache()
+    raw = store_table(_model_increments(spark, root, as_of))
     origin = today(as_of)
 
     def day(i: int) -> DataFrame:
@@ -129,7 +160,8 @@ def increment_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN
 
     targets = IN.targets_for(spark, root, as_of)
     scaling = IN.soft(spark, root, as_of)
-    actuals = day_actuals(clean(spark, root), as_of)
+    readings = _run_readings(spark, root, as_of)
+    actuals = day_actuals(readings, as_of)
     baseline = RC.baseline_forecast(day(0), targets)
     now = RC.nowcast(day(0), targets, actuals).drop("actual")
     nxt = RC.next_day_forecast(day(1), targets, scaling)
@@ -139,16 +171,12 @@ def increment_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN
         .unionByName(nxt)
         .unionByName(RC.next_day_forecast(day(2), targets, scaling).where(F.col("ts") < ntz_lit(end)))
     )
-    _publish(spark, root, as_of, {"nowcast": now, "baseline": baseline, "next_day": nxt, "extended": extended}, f"{out}/snapshots")
-    curves = (
-        _long("raw", raw.withColumnRenamed("y", "value"), as_of)
-        .unionByName(_long("baseline", baseline, as_of))
-        .unionByName(_long("nowcast", now, as_of))
-        .unionByName(_long("next_day", nxt, as_of))
-        .unionByName(_long("extended", extended, as_of))
-    )
-    curves.write.mode("overwrite").parquet(f"{out}/curves")
-    return spark.read.parquet(f"{out}/curves")
+    curves = {"raw": raw.withColumnRenamed("y", "value"), "baseline": baseline, "nowcast": now, "next_day": nxt, "extended": extended}
+    stored = _store_curves(spark, curves, as_of, f"{out}/curves")
+    published = {kind: _curve(stored, kind) for kind in ("nowcast", "baseline", "next_day", "extended")}
+    blocks = store_table(T.block_volumes(T.lookback(readings, as_of)))
+    _publish(spark, root, as_of, published, f"{out}/snapshots", readings, blocks)
+    return stored
 
 
 def level_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, out: str | None = None) -> DataFrame:
@@ -157,32 +185,35 @@ def level_forecast_run(spark: SparkSession, root: str, as_of: datetime = RUN_AS_
     long form."""
     out = out or output_path(spark, root, "level_run")
     origin = today(as_of)
-    levels = MJ.level_forecast(spark, root, as_of).select("site", "ts", F.greatest(F.col("y"), F.lit(0.0)).alias("b")).cache()
+    levels = MJ.level_forecast(spark, root, as_of).select("site", "ts", F.greatest(F.col("y"), F.lit(0.0)).alias("b"))
+    levels = store_table(levels)
     b_today = levels.where(F.to_date("ts") == F.lit(origin.date()))
     b_next = levels.where(F.to_date("ts") == F.lit((origin + timedelta(days=1)).date()))
     targets = IN.targets_for(spark, root, as_of)
     strong = IN.strong(spark, root, as_of)
-    readings = clean(spark, root)
+    readings = _run_readings(spark, root, as_of)
     actuals = day_actuals(readings, as_of)
-    slopes = RC.same_day_slope(actuals, readings.select("site").distinct())
+    slopes = RC.same_day_slope(actuals, levels.select("site").distinct())
     forest = MJ.forest_forecast(spark, root, as_of, test_days=0)
-    trends = block_trends(spark, root, as_of)
     now = RC.weighted_nowcast(b_today, targets, actuals, slopes)
     baseline = RC.weighted_baseline(b_today, targets)
     extended = RC.rolling_level_forecast(b_today, strong, as_of)
     nxt = RC.rebased_next_day(b_next, strong)
-    _publish(spark, root, as_of, {"nowcast": now, "baseline": baseline, "next_day": nxt, "extended": extended}, f"{out}/snapshots")
-    curves = (
-        _long("level_model", levels.withColumnRenamed("b", "value"), as_of)
-        .unionByName(_long("forest", forest, as_of))
-        .unionByName(_long("weighted_nowcast", now, as_of))
-        .unionByName(_long("weighted_baseline", baseline, as_of))
-        .unionByName(_long("rolling_level", extended, as_of))
-        .unionByName(_long("rebased_next_day", nxt, as_of))
-    )
-    curves.write.mode("overwrite").parquet(f"{out}/curves")
-    trends.write.mode("overwrite").parquet(f"{out}/trends")
-    return spark.read.parquet(f"{out}/curves")
+    curves = {
+        "level_model": levels.withColumnRenamed("b", "value"),
+        "forest": forest,
+        "weighted_nowcast": now,
+        "weighted_baseline": baseline,
+        "rolling_level": extended,
+        "rebased_next_day": nxt,
+    }
+    stored = _store_curves(spark, curves, as_of, f"{out}/curves")
+    kinds = {"nowcast": "weighted_nowcast", "baseline": "weighted_baseline", "next_day": "rebased_next_day", "extended": "rolling_level"}
+    published = {name: _curve(stored, kind) for name, kind in kinds.items()}
+    blocks = store_table(T.block_volumes(T.lookback(readings, as_of)))
+    _publish(spark, root, as_of, published, f"{out}/snapshots", readings, blocks)
+    T.block_trends(blocks).write.mode("overwrite").parquet(f"{out}/trends")
+    return stored
 
 
 def narrative_report(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
