@@ -14,6 +14,7 @@ from shiftcast.models import baselines as BL
 from shiftcast.models import seasonal as SE
 from shiftcast.operators import reconcile as RC
 from shiftcast.operators import trends as T
+from shiftcast.operators.increments import run_hours
 from shiftcast.plans import forecast_jobs as FJ
 from shiftcast.plans import inputs as IN
 from shiftcast.plans import model_jobs as MJ
@@ -117,9 +118,10 @@ def _model_increments(spark: SparkSession, root: str, as_of: datetime, days: int
     """Hourly increments from the seasonal model for ``days`` days from the run date; sites
     with too little history for the model take the calendar baseline."""
     origin = today(as_of)
-    hourly = MJ.hourly_increments(spark, root)
-    coefficients = SE.fit_seasonal(hourly, "increment", origin, SE.INCREMENT_MODEL)
-    sites = hourly.where(F.col("hour_ts") < ntz_lit(origin)).select("site").distinct()
+    runs = MJ.increment_runs(spark, root)
+    hourly = run_hours(runs, "increment")
+    coefficients = SE.fit_seasonal(runs, "increment", origin, SE.INCREMENT_MODEL)
+    sites = runs.where(F.col("hour_ts") < ntz_lit(origin)).select("site").distinct()
     day_list = [(origin + timedelta(days=i)).date() for i in range(days)]
     grid = sites.select("site", F.explode(F.array(*[F.lit(d) for d in day_list])).alias("day")).select(
         "site", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), "day"
