@@ -269,7 +269,7 @@ def narrative_report(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF
             ).otherwise(F.lit(".")),
         ).alias("text"),
     )
-    trends = block_trends(spark, root, as_of)
+    trends = store_table(block_trends(spark, root, as_of))
     movers = T.notable_trends(trends).groupBy("site").agg(
         F.count(F.lit(1)).alias("n"),
         F.max_by(F.struct("weekday", "block", "pct_change"), F.abs("pct_change")).alias("top"),

@@ -22,3 +22,11 @@ def test_snapshots_are_published_from_the_stored_curves(spark, sf0001, tmp_path,
     assert not [name for name, frame in seen.items() if any("readings" in file for file in frame.inputFiles())]
     assert curves.count() == spark.read.parquet(f"{tmp_path}/curves").count() > 0
     assert spark.read.parquet(f"{tmp_path}/snapshots").count() == seen["baseline"].select("site").distinct().count()
+
+
+def test_the_report_computes_the_trends_once(spark, sf0001, monkeypatch):
+    seen = []
+    notable = run_jobs.T.notable_trends
+    monkeypatch.setattr(run_jobs.T, "notable_trends", lambda trends: seen.append(trends) or notable(trends))
+    run_jobs.narrative_report(spark, sf0001)
+    assert seen and not any("readings" in file for file in seen[0].inputFiles())
